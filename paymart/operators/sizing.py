@@ -1,0 +1,23 @@
+"""Size checks in front of broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every executor. Rate tables
+# hold a few thousand rows per year; this bound keeps a broadcast well under
+# Spark's 8 GB broadcast limit even for wide rows.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large input costs
+    little; beyond the bound the join falls back to a shuffle join, which AQE can
+    still turn into a broadcast at run time.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
