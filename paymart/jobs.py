@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import metrics
+from paymart.operators import mart_reports, metrics, rate_reports, reports
 from paymart.operators.rates import rates_to_base as _rates_to_base
 from paymart.sources import tables
 
@@ -55,3 +55,74 @@ def rates_carried_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     ops = tables.operations(spark, data_dir)
     last = metrics.last_operation_day(ops)
     return metrics.rates_carried_forward(tables.currencies(spark, data_dir), last)
+
+
+# Reports over operations alone.
+
+def _ops_report(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(tables.operations(spark, data_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _rates_report(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(tables.currencies(spark, data_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _pairs_report(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(tables.operations(spark, data_dir), tables.currencies(spark, data_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _mart_report(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(global_metrics(spark, data_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+validate_operations = _ops_report(reports.validate_operations)
+status_breakdown = _ops_report(reports.status_breakdown)
+type_currency_summary = _ops_report(reports.type_currency_summary)
+country_currency_matrix = _ops_report(reports.country_currency_matrix)
+self_transfers = _ops_report(reports.self_transfers)
+reversal_summary = _ops_report(reports.reversal_summary)
+hourly_profile = _ops_report(reports.hourly_profile)
+amount_histogram = _ops_report(reports.amount_histogram)
+new_and_returning_senders = _ops_report(reports.new_and_returning_senders)
+sender_cohort_retention = _ops_report(reports.sender_cohort_retention)
+hot_sender_share = _ops_report(reports.hot_sender_share)
+exact_duplicate_rows = _ops_report(reports.exact_duplicate_rows)
+duplicate_operation_ids = _ops_report(reports.duplicate_operation_ids)
+fan_out_senders = _ops_report(reports.fan_out_senders)
+reciprocal_transfers = _ops_report(reports.reciprocal_transfers)
+
+rate_quote_conflicts = _rates_report(rate_reports.rate_quote_conflicts)
+rate_triangulation_check = _rates_report(rate_reports.rate_triangulation_check)
+rate_day_change = _rates_report(rate_reports.rate_day_change)
+rate_volatility = _rates_report(rate_reports.rate_volatility)
+
+top_senders_daily = _pairs_report(mart_reports.top_senders_daily)
+sender_daily_activity = _pairs_report(mart_reports.sender_daily_activity)
+unconverted_operations = _pairs_report(mart_reports.unconverted_operations)
+large_transfers = _pairs_report(mart_reports.large_transfers)
+account_net_position = _pairs_report(mart_reports.account_net_position)
+account_pair_flows = _pairs_report(mart_reports.account_pair_flows)
+
+turnover_rolling_7d = _mart_report(mart_reports.turnover_rolling_7d)
+turnover_day_over_day = _mart_report(mart_reports.turnover_day_over_day)
+currency_share_of_day = _mart_report(mart_reports.currency_share_of_day)

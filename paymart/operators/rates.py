@@ -75,3 +75,29 @@ def join_daily_rate(operations: DataFrame, rates: DataFrame) -> DataFrame:
     bound Spark shuffles both sides on (day, currency_code).
     """
     return operations.join(broadcast_if_small(rates), ["day", "currency_code"], "inner")
+
+
+def daily_rate_totals(currencies: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
+    """One row per (day, currency_code) of the rate table: ``rate_rows`` matching
+    rate rows (NULL rates included) and ``rate_sum``, the exact sum of their
+    non-NULL rates (NULL if none).
+
+    Joining operations to this table instead of to the rate rows keeps each
+    operation once: ``amount * rate_sum`` equals the sum of ``amount * rate``
+    over its matching rate rows with both sides non-NULL, so reports that count
+    operations once still get the mart's turnover.
+    """
+    return (
+        daily_rates(currencies, base=base)
+        .groupBy("day", "currency_code")
+        .agg(F.count(F.lit(1)).alias("rate_rows"), F.sum("rate").alias("rate_sum"))
+    )
+
+
+def join_rate_totals(operations: DataFrame, totals: DataFrame) -> DataFrame:
+    """Left join of operations (with ``day``, ``currency_code``) to
+    :func:`daily_rate_totals`; adds ``value = amount * rate_sum`` and keeps every
+    operation once. ``rate_rows`` is NULL where no same-day rate exists."""
+    return operations.join(broadcast_if_small(totals), ["day", "currency_code"], "left").withColumn(
+        "value", F.col("amount") * F.col("rate_sum")
+    )
