@@ -9,7 +9,7 @@ for NULL (so an empty string also reads back as NULL).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, LongType, StringType, TimestampNTZType
 
@@ -18,7 +18,7 @@ from paymart.functions.columns import col_of, first_failing
 # One field followed by its comma: a quoted field (quotes doubled inside) or
 # a run of anything but commas. A comma is appended to each line so that every
 # field, the last included, ends in one.
-_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _INTEGER = r"^[+-]?[0-9]+$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -53,8 +53,14 @@ def parse_time(text: Column) -> tuple[Column, Column]:
 
 def parse_rate(text: Column, precision: int = 5, scale: int = 3) -> tuple[Column, Column]:
     """(value, bad): sign, digits and optional fraction, rounded half away from
-    zero to ``scale`` places, that fits DECIMAL(precision, scale)."""
-    exact = F.when(text.rlike(_DECIMAL), text.try_cast("decimal(38,12)"))
+    zero to ``scale`` places, that fits DECIMAL(precision, scale).
+
+    Rounding half away from zero at ``scale`` places depends only on the next
+    digit, so the text is cut to ``scale + 1`` fraction digits before the exact
+    decimal cast; no intermediate rounding can change the result.
+    """
+    cut = F.regexp_extract(text, rf"^[+-]?[0-9]+(\.[0-9]{{1,{scale + 1}}})?", 0)
+    exact = F.when(text.rlike(_DECIMAL), cut.try_cast(f"decimal(38,{scale + 1})"))
     rounded = F.round(exact, scale)
     limit = 10 ** (precision - scale)
     fits = F.abs(rounded) < F.lit(limit)
@@ -69,46 +75,64 @@ def parse_text(text: Column, max_bytes: int | None) -> tuple[Column, Column]:
     return text, F.coalesce(F.octet_length(text) > max_bytes, F.lit(False))
 
 
-def parse_typed_fields(
-    fields: Column, columns: list[tuple[str, DataType]], max_bytes: dict[str, int]
-) -> tuple[list[Column], Column, Column]:
-    """Typed values, rejected_reason and rejected_column of a field array.
+def parse_fields(
+    df: DataFrame,
+    fields: str,
+    columns: list[tuple[str, DataType]],
+    max_bytes: dict[str, int],
+    keep: list[str],
+) -> DataFrame:
+    """Typed values, rejected_reason and rejected_column from the field array
+    column ``fields`` of ``df``; the columns in ``keep`` are carried along.
 
     Reasons: 'field_count' when the number of fields differs from the schema
     (column NULL); otherwise the first column in schema order that fails:
     'bad_value' for integers, times and decimals that do not parse, 'too_long'
     for text over its byte limit. Rejected rows get NULL values.
+
+    Built in three projections (values and flags, then the verdict, then the
+    typed row) so each parse runs once per field rather than once per use.
     """
-    values, checks = [], []
+    arr = F.col(fields)
+    values, flags, reasons = [], [], {}
     for i, (name, dtype) in enumerate(columns):
-        text = fields[i]
+        text = F.get(arr, i)
         if isinstance(dtype, LongType):
             value, bad = parse_integer(text)
-            reason = "bad_value"
+            reasons[name] = "bad_value"
         elif isinstance(dtype, TimestampNTZType):
             value, bad = parse_time(text)
-            reason = "bad_value"
+            reasons[name] = "bad_value"
         elif isinstance(dtype, DecimalType):
             value, bad = parse_rate(text, dtype.precision, dtype.scale)
-            reason = "bad_value"
+            reasons[name] = "bad_value"
         elif isinstance(dtype, StringType):
             value, bad = parse_text(text, max_bytes.get(name))
-            reason = "too_long"
+            reasons[name] = "too_long"
         else:
             raise TypeError(f"no parser for {dtype}")
-        values.append((name, value))
-        checks.append((name, reason, bad))
-
-    count_ok = F.size(fields) == len(columns)
-    column = F.when(count_ok, first_failing([(n, bad) for n, _, bad in checks]))
+        values.append(value.alias(f"__v_{name}"))
+        flags.append(bad.alias(f"__b_{name}"))
+    staged = df.select(*keep, (F.size(arr) == len(columns)).alias("__count_ok"), *values, *flags)
+
+    names = [n for n, _ in columns]
+    count_ok = F.col("__count_ok")
+    column = F.when(count_ok, first_failing([(n, F.col(f"__b_{n}")) for n in names]))
+    verdict = staged.select(
+        *keep, "__count_ok", *[f"__v_{n}" for n in names], column.alias("rejected_column")
+    )
     reason_by_column = None
-    for name, reason, _ in reversed(checks):
-        branch = F.when(column == name, F.lit(reason))
+    for name in reversed(names):
+        branch = F.when(F.col("rejected_column") == name, F.lit(reasons[name]))
         reason_by_column = branch if reason_by_column is None else branch.otherwise(reason_by_column)
     reason = F.when(~count_ok, F.lit("field_count")).otherwise(reason_by_column)
-    ok = count_ok & column.isNull()
-    typed = [F.when(ok, v).alias(n) for n, v in values]
-    return typed, reason.alias("rejected_reason"), column.alias("rejected_column")
+    ok = count_ok & F.col("rejected_column").isNull()
+    return verdict.select(
+        *keep,
+        *[F.when(ok, F.col(f"__v_{n}")).alias(n) for n in names],
+        reason.alias("rejected_reason"),
+        "rejected_column",
+    )
 
 
 def _needs_quotes(text: Column) -> Column:

@@ -9,11 +9,16 @@ they read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.operators import mart_reports, metrics, rate_reports, reports
 from paymart.operators.rates import rates_to_base as _rates_to_base
-from paymart.sources import tables
+from paymart.plans import daily, maintenance
+from paymart.schemas import CURRENCIES, TRANSACTIONS
+from paymart.sources import delimited, lines, tables
+from paymart.sources.warehouse import Warehouse
 
 
 def global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +131,156 @@ account_pair_flows = _pairs_report(mart_reports.account_pair_flows)
 turnover_rolling_7d = _mart_report(mart_reports.turnover_rolling_7d)
 turnover_day_over_day = _mart_report(mart_reports.turnover_day_over_day)
 currency_share_of_day = _mart_report(mart_reports.currency_share_of_day)
+
+
+# Stateful jobs: each builds its own warehouse in a fresh folder under
+# spark.checkpoint.dir and returns what it reads back from it.
+
+EXAMPLE_DAY = dt.date(2022, 10, 9)
+RANGE_FIRST = dt.date(2022, 10, 1)
+RANGE_LAST = dt.date(2022, 10, 31)
+
+
+def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    wh = Warehouse.fresh(spark, purpose)
+    daily.create_tables(wh)
+    return wh
+
+
+def import_transactions_day(spark: SparkSession, data_dir: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
+    """Staging day ``day`` of transactions after importing it (twice: a rerun changes nothing)."""
+    wh = _warehouse(spark, "import_transactions")
+    ops = tables.operations(spark, data_dir)
+    daily.import_transactions_day(wh, ops, day)
+    daily.import_transactions_day(wh, ops, day)
+    return wh.scan(TRANSACTIONS.name, day).drop("p_day")
+
+
+def import_currencies_day(spark: SparkSession, data_dir: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
+    """Staging day ``day`` of quotes after importing it."""
+    wh = _warehouse(spark, "import_currencies")
+    daily.import_currencies_day(wh, tables.currencies(spark, data_dir), day)
+    return wh.scan(CURRENCIES.name, day).drop("p_day")
+
+
+def refresh_mart_day(spark: SparkSession, data_dir: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
+    """Mart day ``day`` rebuilt from that day's staging."""
+    wh = _warehouse(spark, "refresh_mart")
+    daily.import_transactions_day(wh, tables.operations(spark, data_dir), day)
+    daily.import_currencies_day(wh, tables.currencies(spark, data_dir), day)
+    return daily.refresh_mart_day(wh, day)
+
+
+def run_day(spark: SparkSession, data_dir: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
+    """The daily entry point for ``day``: both imports, then the mart day."""
+    wh = _warehouse(spark, "run_day")
+    return daily.run_day(wh, tables.operations(spark, data_dir), tables.currencies(spark, data_dir), day)
+
+
+def backfill_range(
+    spark: SparkSession, data_dir: str, first: dt.date = RANGE_FIRST, last: dt.date = RANGE_LAST
+) -> DataFrame:
+    """Mart rows of every day of ``first``..``last`` after a backfill."""
+    wh = _warehouse(spark, "backfill")
+    return daily.backfill_range(
+        wh, tables.operations(spark, data_dir), tables.currencies(spark, data_dir), first, last
+    )
+
+
+# Export lines and their loads.
+
+def _load_lines(spec_lines: DataFrame, spark: SparkSession, spec) -> DataFrame:
+    wh = Warehouse.fresh(spark, f"lines_{spec.name}")
+    lines.load_lines(wh, spec_lines, spec)
+    return wh.scan(lines.outcomes_table(spec)).select(*lines.output_columns(spec))
+
+
+def load_operation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every counted operations export line after loading them."""
+    return _load_lines(tables.operation_lines(spark, data_dir), spark, TRANSACTIONS)
+
+
+def load_currency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every counted quote export line after loading them."""
+    return _load_lines(tables.currency_lines(spark, data_dir), spark, CURRENCIES)
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.reject_summary(tables.operation_lines(spark, data_dir), TRANSACTIONS)
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.load_reconciliation(tables.operation_lines(spark, data_dir), TRANSACTIONS)
+
+
+def days_to_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.days_to_rebuild(tables.operation_lines(spark, data_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.duplicate_deliveries(tables.operation_lines(spark, data_dir))
+
+
+def lines_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart built from what the operation and quote export lines load."""
+    wh = _warehouse(spark, "lines_to_mart")
+    lines.load_lines(wh, tables.operation_lines(spark, data_dir), TRANSACTIONS)
+    lines.load_lines(wh, tables.currency_lines(spark, data_dir), CURRENCIES)
+    days = wh.days(TRANSACTIONS.name)
+    if days:
+        daily.refresh_mart_days(wh, days[0], days[-1])
+    return wh.scan(daily.MART).drop("p_day")
+
+
+def export_day_csv(spark: SparkSession, data_dir: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
+    """(p_day, line) read back from the files of one exported day."""
+    from paymart import workspace
+
+    folder = workspace.new_run_dir(spark, "export")
+    delimited.export_day(tables.operations(spark, data_dir), TRANSACTIONS, day, folder)
+    return delimited.read_exported(spark, folder, TRANSACTIONS)
+
+
+# Maintenance.
+
+def compact_calendar(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2023, 1, 15)) -> DataFrame:
+    """(tier, period, days, row_count) of a compacted copy of operations."""
+    from paymart import workspace
+
+    folder = workspace.new_run_dir(spark, "compact")
+    maintenance.compact_calendar(tables.operations(spark, data_dir), TRANSACTIONS, as_of, folder)
+    return maintenance.compaction_summary(spark.read.parquet(folder), TRANSACTIONS)
+
+
+STAGED_FIRST = dt.date(2022, 9, 24)
+STAGED_LAST = dt.date(2022, 10, 31)
+
+
+def _staged_operations(spark: SparkSession, data_dir: str, purpose: str) -> Warehouse:
+    wh = _warehouse(spark, purpose)
+    daily.import_days(wh, tables.operations(spark, data_dir), TRANSACTIONS, STAGED_FIRST, STAGED_LAST)
+    return wh
+
+
+def purge_days(
+    spark: SparkSession, data_dir: str, first: dt.date = dt.date(2022, 10, 10), last: dt.date = dt.date(2022, 10, 12)
+) -> DataFrame:
+    """Rows per stored staging day after purging ``first``..``last``."""
+    wh = _staged_operations(spark, data_dir, "purge")
+    tabs = [TRANSACTIONS.name, daily.rejects_table(TRANSACTIONS)]
+    maintenance.purge_days(wh, tabs, first, last)
+    return maintenance.day_counts(wh, TRANSACTIONS.name)
+
+
+def cluster_staging_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(p_day, row_count, files_sorted) after the clustered rewrite of staging."""
+    wh = _staged_operations(spark, data_dir, "cluster")
+    maintenance.cluster_layout(wh, TRANSACTIONS)
+    return maintenance.files_sorted(wh, TRANSACTIONS)
+
+
+def current_operation_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per operation_id with its latest version."""
+    wh = Warehouse.fresh(spark, "current_state")
+    maintenance.merge_versions(wh, tables.operations(spark, data_dir))
+    return maintenance.current_state(wh.scan(maintenance.VERSIONS).drop("p_day"))
