@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import mart_reports, metrics, rate_reports, reports
+from paymart.operators import graph, mart_reports, metrics, rate_reports, reports, sketches
 from paymart.operators.rates import rates_to_base as _rates_to_base
 from paymart.plans import daily, maintenance
 from paymart.schemas import CURRENCIES, TRANSACTIONS
@@ -284,3 +284,14 @@ def current_operation_state(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "current_state")
     maintenance.merge_versions(wh, tables.operations(spark, data_dir))
     return maintenance.current_state(wh.scan(maintenance.VERSIONS).drop("p_day"))
+
+
+# Sketches, samples, bursts and graphs.
+
+approx_distinct_senders = _ops_report(sketches.approx_distinct_senders)
+amount_quantiles_approx = _ops_report(sketches.amount_quantiles_approx)
+heavy_hitter_senders = _ops_report(sketches.heavy_hitter_senders)
+stratified_sample = _ops_report(sketches.stratified_sample)
+velocity_bursts = _ops_report(reports.velocity_bursts)
+account_components = _ops_report(graph.connected_components)
+account_pagerank = _ops_report(graph.pagerank)

@@ -458,3 +458,48 @@ def reciprocal_transfers(operations: DataFrame) -> DataFrame:
         "day", F.least(s, r).alias("account_a"), F.greatest(s, r).alias("account_b")
     ).agg(F.count_if(s < r).alias("ops_ab"), F.count_if(s > r).alias("ops_ba"))
     return agg.where((F.col("ops_ab") > 0) & (F.col("ops_ba") > 0))
+
+
+def _micros(ts: str):
+    """Microseconds since 1970-01-01 of a zoneless timestamp (no zone applied)."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
+
+
+def velocity_bursts(
+    operations: DataFrame, window_minutes: int = 10, min_ops: int = 10, bucket_minutes: int = 60
+) -> DataFrame:
+    """Senders whose completed operations reach ``min_ops`` within a sliding
+    window of ``window_minutes`` ([t, t + window) for each of their rows t).
+
+    A sender can hold a large part of all rows, so the window is not keyed by
+    sender alone: rows are keyed by (sender, hour bucket), and each bucket also
+    receives copies of the first ``window_minutes`` of the next bucket, which
+    are counted but not used as window starts. Every window is thus complete
+    inside one key, and the largest key holds one sender's rows of about an
+    hour and ten minutes.
+    """
+    span = window_minutes * 60_000_000
+    bucket = bucket_minutes * 60_000_000
+    rows = counted_with_day(operations).select("sender", "transaction_dt", _micros("transaction_dt").alias("us"))
+    own = rows.withColumn("bucket", F.floor(F.col("us") / bucket)).withColumn("anchor", F.lit(True))
+    spill = (
+        own.where(F.col("us") - F.col("bucket") * bucket < span)
+        .withColumn("bucket", F.col("bucket") - 1)
+        .withColumn("anchor", F.lit(False))
+    )
+    w = Window.partitionBy("sender", "bucket").orderBy("us").rangeBetween(0, span - 1)
+    counted = (
+        own.unionByName(spill)
+        .withColumn("ops", F.count(F.lit(1)).over(w))
+        .where(F.col("anchor"))
+    )
+    best = F.max(F.struct(F.col("ops"), F.bitwise_not("us").alias("inv"), F.col("transaction_dt")))
+    per_sender = counted.groupBy("sender").agg(
+        best.alias("best"), F.count_if(F.col("ops") >= min_ops).alias("bursts")
+    )
+    return per_sender.where(F.col("best.ops") >= min_ops).select(
+        "sender",
+        F.col("best.ops").alias("max_ops"),
+        F.col("best.transaction_dt").alias("burst_start"),
+        "bursts",
+    )

@@ -55,15 +55,9 @@ def export_day(
     return max_lines
 
 
-def read_exported(spark, folder: str, spec: TableSpec) -> DataFrame:
-    """(p_day, line) read back from an export folder.
-
-    Records are read with the same quoting rule (quoted fields may hold
-    commas, quotes and line breaks), then turned back into their line text;
-    fields are kept as text, so the line is exactly the one written.
-    """
+def _read_records(spark, folder: str, spec: TableSpec) -> DataFrame:
     text_schema = StructType([StructField(f.name, StringType()) for f in spec.schema.fields])
-    rows = (
+    return (
         spark.read.schema(text_schema)
         .option("header", False)
         .option("multiLine", True)
@@ -74,14 +68,23 @@ def read_exported(spark, folder: str, spec: TableSpec) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(folder)
     )
+
+
+def read_exported(spark, folder: str, spec: TableSpec) -> DataFrame:
+    """(p_day, line) read back from an export folder.
+
+    Records are read with the same quoting rule (quoted fields may hold
+    commas, quotes and line breaks), then turned back into their line text;
+    fields are kept as text, so the line is exactly the one written.
+    """
     fields = [(f.name, StringType()) for f in spec.schema.fields]
-    return rows.select(F.col("p_day"), format_line(fields).alias("line"))
+    return _read_records(spark, folder, spec).select(F.col("p_day"), format_line(fields).alias("line"))
 
 
-def file_line_counts(spark, folder: str) -> DataFrame:
-    """Records per written file, to check the per-file bound."""
+def file_line_counts(spark, folder: str, spec: TableSpec) -> DataFrame:
+    """Lines (records) per written file, to check the per-file bound."""
     return (
-        spark.read.text(folder)
+        _read_records(spark, folder, spec)
         .groupBy(F.input_file_name().alias("file"))
         .agg(F.count(F.lit(1)).alias("lines"))
     )
