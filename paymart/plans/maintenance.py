@@ -158,26 +158,32 @@ def merge_by_key(wh: Warehouse, table: str, new_rows: DataFrame, key: str = "id"
 VERSIONS = "operation_versions"
 
 
-def merge_versions(wh: Warehouse, operations: DataFrame, spec: TableSpec = TRANSACTIONS) -> None:
-    """Merge operations rows (any days, any order) into the table of distinct
-    row versions, partitioned by day (NULL times in their own partition).
+def merge_distinct(wh: Warehouse, table: str, rows: DataFrame, spec: TableSpec = TRANSACTIONS) -> None:
+    """Merge rows into a table of distinct rows partitioned by the day of the
+    spec's time column (rows without a time in their own partition).
 
-    Each day present in the input is replaced by the distinct union of its
-    stored and new versions, so merging a day again changes nothing and the
-    order of merges does not matter.
+    Each day present in ``rows`` is replaced by the distinct union of its stored
+    and new rows, so merging the same rows again changes nothing and the order
+    of merges does not matter. Only the touched days are read and rewritten.
     """
-    wh.create(VERSIONS, spec.schema)
-    new = (
-        operations.where(F.col("operation_id").isNotNull())
-        .select(*spec.columns)
-        .withColumn("p_day", day_of(spec.day_column))
-    )
+    wh.create(table, spec.schema)
+    new = rows.select(*spec.columns).withColumn("p_day", day_of(spec.day_column))
     days = [r[0] for r in new.select("p_day").distinct().collect()]
+    if not days:
+        return
     known = [d for d in days if d is not None]
-    stored = wh.scan(VERSIONS).where(F.col("p_day").isin(known) | (F.col("p_day").isNull() & F.lit(None in days)))
-    merged = stored.unionByName(new).distinct()
-    with scratch_copy(merged, "versions") as rows:
-        wh.replace_days(VERSIONS, rows)
+    touched = F.col("p_day").isin(known)
+    if None in days:
+        touched = touched | F.col("p_day").isNull()
+    merged = wh.scan(table).where(touched).unionByName(new).distinct()
+    with scratch_copy(merged, f"distinct-{table}") as copy:
+        wh.replace_days(table, copy)
+
+
+def merge_versions(wh: Warehouse, operations: DataFrame, spec: TableSpec = TRANSACTIONS) -> None:
+    """Merge operations rows (any days, any order) into the table of distinct
+    row versions of identified operations."""
+    merge_distinct(wh, VERSIONS, operations.where(F.col("operation_id").isNotNull()), spec)
 
 
 def current_state(versions: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
