@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import graph, mart_reports, metrics, rate_reports, reports, sketches
+from paymart.operators import graph, mart_reports, metrics, models, rate_reports, reports, sketches
 from paymart.operators.rates import rates_to_base as _rates_to_base
 from paymart.plans import daily, maintenance
 from paymart.schemas import CURRENCIES, TRANSACTIONS
@@ -295,3 +295,26 @@ stratified_sample = _ops_report(sketches.stratified_sample)
 velocity_bursts = _ops_report(reports.velocity_bursts)
 account_components = _ops_report(graph.connected_components)
 account_pagerank = _ops_report(graph.pagerank)
+
+
+# Learned scores.
+
+TRAIN_UNTIL = dt.date(2022, 10, 24)
+SCORE_FIRST = dt.date(2022, 10, 25)
+SCORE_LAST = dt.date(2022, 10, 31)
+
+
+def failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure probability of labelled operations of the last week, from a model
+    trained on earlier days and saved before scoring."""
+    from paymart import workspace
+
+    ops = tables.operations(spark, data_dir)
+    path = workspace.new_run_dir(spark, "failure-model")
+    models.train_failure_model(ops, TRAIN_UNTIL, path)
+    return models.score_failures(ops, path, SCORE_FIRST, SCORE_LAST)
+
+
+amount_anomaly_scores = _pairs_report(models.amount_anomaly_scores)
+sender_segments = _pairs_report(models.sender_segments)
+turnover_forecast = _mart_report(models.turnover_forecast)
