@@ -107,7 +107,11 @@ def _mart_aggregates(sender: str = "account_number_from") -> list:
 
 def global_metrics_from(converted: DataFrame) -> DataFrame:
     """Aggregate converted operations into mart rows, one per (day, currency)."""
-    agg = converted.groupBy("day", "currency_code").agg(*_mart_aggregates())
+    return mart_columns(converted.groupBy("day", "currency_code").agg(*_mart_aggregates()))
+
+
+def mart_columns(agg: DataFrame) -> DataFrame:
+    """Mart rows from (day, currency_code, total, n, k) aggregates."""
     return agg.select(
         surrogate_id("day", "currency_code").alias("id"),
         F.col("day").cast("timestamp_ntz").alias("date_update"),

@@ -22,6 +22,7 @@ from paymart.functions.columns import day_of
 from paymart.operators.rates import daily_rate_totals, join_rate_totals
 from paymart.operators.reports import counted_with_day
 from paymart.operators.sizing import broadcast_if_small
+from paymart.workspace import checkpoint_root
 
 # --- failure classifier -----------------------------------------------------
 
@@ -111,16 +112,19 @@ def amount_anomaly_scores(operations: DataFrame, currencies: DataFrame) -> DataF
         F.col("amount").isNotNull()
     )
     keys = ["sender", "currency_code"]
+    # Each sketch aggregate is checkpointed (to spark.checkpoint.dir) before
+    # its size check, so it is computed once and not again for the join.
+    checkpoint_root(operations.sparkSession)
     med = ops.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("history"),
         F.percentile_approx("amount", 0.5, 10_000).alias("median_amount"),
-    )
+    ).checkpoint()
     # One row per (sender, currency): broadcast when its size allows, so the
     # hot sender's rows are never shuffled onto one task for the join.
     dev = ops.join(broadcast_if_small(med), keys).withColumn(
         "abs_dev", F.abs(F.col("amount") - F.col("median_amount"))
     )
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("abs_dev", 0.5, 10_000).alias("mad"))
+    mad = dev.groupBy(*keys).agg(F.percentile_approx("abs_dev", 0.5, 10_000).alias("mad")).checkpoint()
     scale = F.greatest(F.col("mad") * F.lit(MAD_TO_SIGMA), F.lit(1.0))
     scored = dev.join(broadcast_if_small(mad), keys)
     return scored.select(

@@ -466,17 +466,17 @@ def _micros(ts: str):
 
 
 def velocity_bursts(
-    operations: DataFrame, window_minutes: int = 10, min_ops: int = 10, bucket_minutes: int = 60
+    operations: DataFrame, window_minutes: int = 10, min_ops: int = 10, bucket_minutes: int = 20
 ) -> DataFrame:
     """Senders whose completed operations reach ``min_ops`` within a sliding
     window of ``window_minutes`` ([t, t + window) for each of their rows t).
 
     A sender can hold a large part of all rows, so the window is not keyed by
-    sender alone: rows are keyed by (sender, hour bucket), and each bucket also
-    receives copies of the first ``window_minutes`` of the next bucket, which
-    are counted but not used as window starts. Every window is thus complete
-    inside one key, and the largest key holds one sender's rows of about an
-    hour and ten minutes.
+    sender alone: rows are keyed by (sender, bucket of ``bucket_minutes``), and
+    each bucket also receives copies of the first ``window_minutes`` of the
+    next bucket, which are counted but not used as window starts. Every window
+    is thus complete inside one key; the largest key holds one sender's rows
+    of half an hour, at the cost of copying half of the rows once.
     """
     span = window_minutes * 60_000_000
     bucket = bucket_minutes * 60_000_000

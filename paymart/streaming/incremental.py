@@ -3,15 +3,17 @@
 Every stream here reads new files of a landing folder with Structured
 Streaming and handles each micro-batch in ``foreachBatch``:
 
-1. The batch's rows are landed in a day-partitioned raw folder under the
-   stream's state folder, as partitions ``batch=<id>/p_day=<day>`` written with
-   dynamic partition overwrite. A micro-batch that is replayed after a failure
-   has the same id and rows, so it replaces its own partitions and nothing is
-   doubled.
-2. The days the batch touched are recomputed from all raw rows of those days
-   with the same batch functions as the daily jobs, and replaced in the output
-   table. Late rows, even days late, therefore update their day instead of
-   being dropped, and no event-time state has to be kept in memory.
+1. What the batch contributes is landed under the stream's state folder as
+   partitions ``batch=<id>/p_day=<day>``, written with dynamic partition
+   overwrite: the raw export lines for the line loads, and for the
+   operation marts a partial aggregate (per day, currency and sender, or per
+   window and sender), which is far smaller than the rows. A micro-batch
+   replayed after a failure has the same id and rows, so it replaces its own
+   partitions and nothing is doubled.
+2. The days the batch touched are rebuilt from the landed data of those days
+   and replaced in the output table. Late rows, even days late, therefore
+   update their day instead of being dropped, and no event-time state is
+   held in memory.
 
 Progress (source offsets and committed batches) lives in the stream's
 checkpoint folder; a stopped stream restarted with the same folders resumes
@@ -28,12 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from paymart.functions.columns import completed, day_of
-from paymart.operators.metrics import global_metrics
+from paymart.operators.metrics import converted_operations, mart_columns
 from paymart.plans import daily
-from paymart.plans.maintenance import merge_distinct
 from paymart.schemas import GLOBAL_METRICS, TRANSACTIONS, TableSpec
 from paymart.sources import lines as line_loads
 from paymart.sources.warehouse import Warehouse
+from paymart.workspace import path_exists
 
 
 class StreamFolders:
@@ -125,32 +127,72 @@ def stream_lines(
 # --- operations: marts, windows, alerts, distinct rows -------------------------
 
 
-def _stream_operations(
+def _land_partials(part: DataFrame, batch_id: int, folder: str) -> list:
+    """Write a partial aggregate carrying ``p_day`` under
+    folder/batch=<id>/p_day=<day>; return the days it touched (from the
+    partition listing, not by recomputing the batch)."""
+    (
+        part.withColumn("batch", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch", "p_day")
+        .parquet(folder)
+    )
+    spark = part.sparkSession
+    landed = spark.read.option("basePath", folder).parquet(f"{folder}/batch={batch_id}")
+    return [r[0] for r in landed.select("p_day").distinct().collect() if r[0] is not None]
+
+
+def _partials_of_days(spark: SparkSession, folder: str, schema: StructType, days: list) -> DataFrame:
+    full = StructType(schema.fields + [StructField("batch", LongType()), StructField("p_day", DateType())])
+    return spark.read.schema(full).parquet(folder).where(F.col("p_day").isin(days)).drop("batch")
+
+
+def _stream_partials(
     spark: SparkSession,
     landing: str,
     wh: Warehouse,
     folders: StreamFolders,
     table: str,
-    recompute: Callable[[DataFrame, list], DataFrame],
+    partial: Callable[[DataFrame], DataFrame],
+    final: Callable[[DataFrame], DataFrame],
     files_per_batch: int | None,
 ) -> None:
-    """Land operations and replace the touched days of ``table`` with
-    ``recompute(rows of those days, days)``; days whose result is empty are
-    cleared."""
-    schema = TRANSACTIONS.schema
+    """Land ``partial(batch)`` (carrying ``p_day``) per micro-batch, then replace
+    the touched days of ``table`` with ``final(partials of those days)``; a
+    touched day whose result is empty is cleared."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = [d for d in _land(batch, batch_id, day_of("transaction_dt"), folders.raw) if d is not None]
+        part = partial(batch)
+        days = _land_partials(part, batch_id, folders.raw)
         if not days:
             return
-        result = recompute(_raw_days(spark, folders.raw, schema, days), days)
-        with_day = result.where(F.col("p_day").isin(days))
-        wh.replace_days(table, with_day)
-        present = {r[0] for r in wh.scan(table).where(F.col("p_day").isin(days)).select("p_day").distinct().collect()}
-        produced = {r[0] for r in with_day.select("p_day").distinct().collect()}
-        wh.drop_days(table, [d for d in present if d not in produced])
+        stored = _partials_of_days(spark, folders.raw, part.drop("p_day").schema, days)
+        result = final(stored).where(F.col("p_day").isin(days))
+        wh.replace_days(table, result)
+        produced = {r[0] for r in wh.scan(table).where(F.col("p_day").isin(days)).select("p_day").distinct().collect()}
+        kept = {r[0] for r in result.select("p_day").distinct().collect()}
+        wh.drop_days(table, [d for d in produced if d not in kept])
+
+    run(spark, landing, TRANSACTIONS.schema, folders, handle, files_per_batch)
+
+
+def mart_partials(rows: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Per (day, currency, sender): joined rows ``n`` and exact turnover ``total``."""
+    conv = converted_operations(rows, currencies)
+    return (
+        conv.groupBy("day", "currency_code", F.col("account_number_from").alias("sender"))
+        .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n"))
+        .withColumn("p_day", F.col("day"))
+    )
+
 
-    run(spark, landing, schema, folders, handle, files_per_batch)
+def mart_from_partials(parts: DataFrame) -> DataFrame:
+    """Mart rows (with ``p_day``) from partial aggregates of any number of batches."""
+    agg = parts.groupBy("day", "currency_code").agg(
+        F.sum("total").alias("total"), F.sum("n").alias("n"), F.count_distinct("sender").alias("k")
+    )
+    return mart_columns(agg).withColumn("p_day", F.col("date_update").cast("date"))
 
 
 def stream_global_metrics(
@@ -164,13 +206,10 @@ def stream_global_metrics(
     """Daily per-currency mart kept current from an operations stream, with
     the quotes as a static table."""
     wh.create(daily.MART, GLOBAL_METRICS.schema)
-
-    def recompute(rows: DataFrame, days: list) -> DataFrame:
-        first, last = min(days), max(days)
-        mart = global_metrics(rows, currencies, first, last)
-        return mart.withColumn("p_day", F.col("date_update").cast("date"))
-
-    _stream_operations(spark, landing, wh, folders, daily.MART, recompute, files_per_batch)
+    _stream_partials(
+        spark, landing, wh, folders, daily.MART,
+        lambda batch: mart_partials(batch, currencies), mart_from_partials, files_per_batch,
+    )
     return wh.scan(daily.MART).drop("p_day")
 
 
@@ -182,35 +221,48 @@ def window_start(ts: str, minutes: int) -> F.Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), minute, F.lit(0))
 
 
-HOURLY_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": n, "type": t, "nullable": True, "metadata": {}}
-            for n, t in [
-                ("window_start", "timestamp_ntz"),
-                ("window_end", "timestamp_ntz"),
-                ("currency_code", "long"),
-                ("ops", "long"),
-                ("amount_raw", "long"),
-                ("senders", "long"),
-            ]
-        ],
-    }
+def _schema(fields: list[tuple[str, str]]) -> StructType:
+    return StructType.fromJson(
+        {"type": "struct", "fields": [{"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in fields]}
+    )
+
+
+HOURLY_SCHEMA = _schema(
+    [
+        ("window_start", "timestamp_ntz"),
+        ("window_end", "timestamp_ntz"),
+        ("currency_code", "long"),
+        ("ops", "long"),
+        ("amount_raw", "long"),
+        ("senders", "long"),
+    ]
 )
 
 
-def hourly_turnover(rows: DataFrame) -> DataFrame:
-    """(window_start, window_end, currency_code, ops, amount_raw, senders) per
-    hour of completed operations with a time and a currency."""
-    start = window_start("transaction_dt", 60)
+def _counted_with_time(rows: DataFrame) -> DataFrame:
+    return rows.where(completed() & F.col("transaction_dt").isNotNull())
+
+
+def hourly_partials(rows: DataFrame) -> DataFrame:
+    """Per (hour, currency, sender): rows and raw amount."""
+    return (
+        _counted_with_time(rows)
+        .where(F.col("currency_code").isNotNull())
+        .groupBy(window_start("transaction_dt", 60).alias("window_start"), "currency_code",
+                 F.col("account_number_from").alias("sender"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+        .withColumn("p_day", F.col("window_start").cast("date"))
+    )
+
+
+def hourly_from_partials(parts: DataFrame) -> DataFrame:
+    """(window_start, window_end, currency_code, ops, amount_raw, senders, p_day)."""
     return (
-        rows.where(completed() & F.col("transaction_dt").isNotNull() & F.col("currency_code").isNotNull())
-        .groupBy(start.alias("window_start"), "currency_code")
+        parts.groupBy("window_start", "currency_code")
         .agg(
-            F.count(F.lit(1)).alias("ops"),
+            F.sum("n").alias("ops"),
             F.sum("amount").alias("amount_raw"),
-            F.count_distinct("account_number_from").alias("senders"),
+            F.count_distinct("sender").alias("senders"),
         )
         .select(
             "window_start",
@@ -219,71 +271,103 @@ def hourly_turnover(rows: DataFrame) -> DataFrame:
             "ops",
             "amount_raw",
             "senders",
+            F.col("window_start").cast("date").alias("p_day"),
         )
     )
 
 
+def hourly_turnover(rows: DataFrame) -> DataFrame:
+    """(window_start, window_end, currency_code, ops, amount_raw, senders) per
+    hour of completed operations with a time and a currency, over a batch of rows."""
+    return hourly_from_partials(hourly_partials(rows)).drop("p_day")
+
+
 def stream_hourly_turnover(
     spark: SparkSession, landing: str, wh: Warehouse, folders: StreamFolders, files_per_batch: int | None = None
 ) -> DataFrame:
     """Hourly completed operations per currency, late rows updating their hour."""
     wh.create("hourly_turnover", HOURLY_SCHEMA)
+    _stream_partials(
+        spark, landing, wh, folders, "hourly_turnover", hourly_partials, hourly_from_partials, files_per_batch
+    )
+    return wh.scan("hourly_turnover").drop("p_day")
 
-    def recompute(rows: DataFrame, days: list) -> DataFrame:
-        return hourly_turnover(rows).withColumn("p_day", F.col("window_start").cast("date"))
 
-    _stream_operations(spark, landing, wh, folders, "hourly_turnover", recompute, files_per_batch)
-    return wh.scan("hourly_turnover").drop("p_day")
+ALERT_SCHEMA = _schema([("sender", "long"), ("window_start", "timestamp_ntz"), ("ops", "long")])
+ALERT_MINUTES = 10
+ALERT_MIN_OPS = 10
 
 
-ALERT_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": n, "type": t, "nullable": True, "metadata": {}}
-            for n, t in [("sender", "long"), ("window_start", "timestamp_ntz"), ("ops", "long")]
-        ],
-    }
-)
+def alert_partials(rows: DataFrame, minutes: int = ALERT_MINUTES) -> DataFrame:
+    """Per (sender, fixed window of ``minutes``): completed rows."""
+    return (
+        _counted_with_time(rows)
+        .groupBy(F.col("account_number_from").alias("sender"), window_start("transaction_dt", minutes).alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("p_day", F.col("window_start").cast("date"))
+    )
 
 
-def velocity_alerts(rows: DataFrame, minutes: int = 10, min_ops: int = 10) -> DataFrame:
-    """(sender, window_start, ops) for fixed windows of ``minutes`` holding at
-    least ``min_ops`` completed operations of the sender."""
-    start = window_start("transaction_dt", minutes)
+def alerts_from_partials(parts: DataFrame, min_ops: int = ALERT_MIN_OPS) -> DataFrame:
     return (
-        rows.where(completed() & F.col("transaction_dt").isNotNull())
-        .groupBy(F.col("account_number_from").alias("sender"), start.alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("ops"))
+        parts.groupBy("sender", "window_start")
+        .agg(F.sum("n").alias("ops"))
         .where(F.col("ops") >= min_ops)
+        .withColumn("p_day", F.col("window_start").cast("date"))
     )
 
 
+def velocity_alerts(rows: DataFrame) -> DataFrame:
+    """(sender, window_start, ops) for ten-minute windows holding at least ten
+    completed operations of the sender, over a batch of rows."""
+    return alerts_from_partials(alert_partials(rows)).drop("p_day")
+
+
 def stream_velocity_alerts(
     spark: SparkSession, landing: str, wh: Warehouse, folders: StreamFolders, files_per_batch: int | None = None
 ) -> DataFrame:
     """Alerts for senders with at least 10 completed operations in a ten-minute window."""
     wh.create("velocity_alerts", ALERT_SCHEMA)
-
-    def recompute(rows: DataFrame, days: list) -> DataFrame:
-        return velocity_alerts(rows).withColumn("p_day", F.col("window_start").cast("date"))
-
-    _stream_operations(spark, landing, wh, folders, "velocity_alerts", recompute, files_per_batch)
+    _stream_partials(
+        spark, landing, wh, folders, "velocity_alerts", alert_partials, alerts_from_partials, files_per_batch
+    )
     return wh.scan("velocity_alerts").drop("p_day")
 
 
 def stream_distinct_operations(
-    spark: SparkSession, landing: str, wh: Warehouse, folders: StreamFolders, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, output: str, folders: StreamFolders, files_per_batch: int | None = None
 ) -> DataFrame:
     """Each distinct operations row once, however late its repeats arrive.
 
-    The output table is partitioned by day; a batch merges its rows into the
-    days it touches as a distinct union, so repeats (and replays) add nothing.
+    Output files live under ``output/batch=<id>/p_day=<day>``. A batch writes
+    only its distinct rows that no earlier batch stored for the same day (a
+    null-safe anti join against the touched days of earlier batches), so the
+    output is append-only, and a replayed batch rewrites exactly its own files.
     """
-    wh.create("distinct_operations", TRANSACTIONS.schema)
+    cols = TRANSACTIONS.columns
+    full = StructType(TRANSACTIONS.schema.fields + [StructField("batch", LongType()), StructField("p_day", DateType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_distinct(wh, "distinct_operations", batch, TRANSACTIONS)
+        rows = batch.select(*cols).distinct().withColumn("p_day", day_of("transaction_dt"))
+        new = rows
+        if path_exists(spark, output):
+            days = [r[0] for r in rows.select("p_day").distinct().collect()]
+            known = [d for d in days if d is not None]
+            touched = F.col("p_day").isin(known)
+            if None in days:
+                touched = touched | F.col("p_day").isNull()
+            prior = spark.read.schema(full).parquet(output).where(touched & (F.col("batch") < batch_id))
+            match = [rows[c].eqNullSafe(prior[c]) for c in cols] + [rows["p_day"].eqNullSafe(prior["p_day"])]
+            new = rows.join(prior, match, "left_anti")
+        (
+            new.withColumn("batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch", "p_day")
+            .parquet(output)
+        )
 
     run(spark, landing, TRANSACTIONS.schema, folders, handle, files_per_batch)
-    return wh.scan("distinct_operations").drop("p_day")
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], TRANSACTIONS.schema)
+    return spark.read.schema(full).parquet(output).select(*cols)

@@ -56,7 +56,9 @@ def test_stream_global_metrics_equals_batch(spark, small_dir):
 def test_stream_distinct_operations(spark, odd_dir):
     got = _run_in_two_parts(
         spark, odd_dir, "operations",
-        lambda landing, wh, f: incremental.stream_distinct_operations(spark, landing, wh, f, files_per_batch=2),
+        lambda landing, wh, f: incremental.stream_distinct_operations(
+            spark, landing, f.root + "/distinct", f, files_per_batch=2
+        ),
     )
     _same(got, tables.operations(spark, odd_dir).distinct())
 
