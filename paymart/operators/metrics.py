@@ -288,7 +288,8 @@ def global_metrics_carried_rates(
     """Daily mart in which every completed operation takes exactly one rate:
     1.000 for the base currency, otherwise its currency's latest known rate."""
     last = last_operation_day(operations)
-    ops = counted_operations(operations)
+    # Without a day an operation has no mart row to count in.
+    ops = counted_operations(operations).where(F.col("day").isNotNull())
     if last is None:
         carried = rates_carried_forward(currencies, dt.date(1970, 1, 1), base).limit(0)
     else:
@@ -304,3 +305,45 @@ def global_metrics_carried_rates(
         .withColumn("value", F.col("amount") * F.col("rate"))
     )
     return global_metrics_from(conv)
+
+
+# DuckDB statement of the carried-forward rate table: for each calendar day
+# from the first quote day to the last operation day, each currency's latest
+# quote into 420 up to the end of that day (largest rate among ties).
+RATES_CARRIED_FORWARD_SQL = """
+WITH q AS (
+  SELECT currency_code, date_update, currency_with_div AS rate FROM currencies
+  WHERE currency_code_with = 420 AND currency_code <> 420 AND currency_code IS NOT NULL
+    AND date_update IS NOT NULL AND currency_with_div IS NOT NULL
+), days AS (
+  SELECT CAST(d AS DATE) AS day FROM range(
+    (SELECT CAST(min(date_update) AS DATE) FROM currencies),
+    (SELECT CAST(max(transaction_dt) AS DATE) + 1 FROM operations), INTERVAL 1 DAY) t(d)
+), ranked AS (
+  SELECT days.day, q.currency_code, q.rate, q.date_update,
+         row_number() OVER (PARTITION BY days.day, q.currency_code
+                            ORDER BY q.date_update DESC, q.rate DESC) AS k
+  FROM days JOIN q ON CAST(q.date_update AS DATE) <= days.day
+)
+SELECT day, currency_code, rate, date_update AS rate_time FROM ranked WHERE k = 1
+"""
+
+GLOBAL_METRICS_CARRIED_RATES_SQL = """
+WITH carried AS (""" + RATES_CARRIED_FORWARD_SQL + """), ops AS (
+  SELECT CAST(transaction_dt AS DATE) AS d, currency_code AS ccy, account_number_from AS sender, amount
+  FROM operations WHERE status = 'done' AND account_number_from > 0 AND transaction_dt IS NOT NULL
+), j AS (
+  SELECT d, ccy, sender, amount,
+         CASE WHEN ccy = 420 THEN CAST(1.000 AS DECIMAL(5,3)) ELSE c.rate END AS rate
+  FROM ops LEFT JOIN carried c ON c.day = ops.d AND c.currency_code = ops.ccy
+), g AS (
+  SELECT d, ccy, sum(amount * rate) AS total, count(*) AS n, count(DISTINCT sender) AS k
+  FROM j WHERE rate IS NOT NULL GROUP BY d, ccy
+)
+SELECT CAST('0x' || substr(md5(CAST(d AS VARCHAR) || '|' || CAST(ccy AS VARCHAR)), 1, 15) AS BIGINT) AS id,
+       CAST(d AS TIMESTAMP) AS date_update, ccy AS currency_from,
+       CAST(round(total) AS BIGINT) AS amount_total, n AS cnt_transactions,
+       CAST(((2000 * n + k) // (2 * k)) * 0.001 AS DECIMAL(9,3)) AS avg_transactions_per_account,
+       k AS cnt_accounts_make_transactions
+FROM g
+"""

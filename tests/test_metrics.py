@@ -15,6 +15,8 @@ CASES = [
     ("metrics_monthly", jobs.metrics_monthly, metrics.METRICS_MONTHLY_SQL),
     ("metrics_with_day_totals", jobs.metrics_with_day_totals, metrics.METRICS_WITH_DAY_TOTALS_SQL),
     ("global_metrics_by_country", jobs.global_metrics_by_country, metrics.GLOBAL_METRICS_BY_COUNTRY_SQL),
+    ("rates_carried_forward", jobs.rates_carried_forward, metrics.RATES_CARRIED_FORWARD_SQL),
+    ("global_metrics_carried_rates", jobs.global_metrics_carried_rates, metrics.GLOBAL_METRICS_CARRIED_RATES_SQL),
 ]
 
 
