@@ -210,3 +210,49 @@ def test_export_loads_back_unchanged(spark, odd_dir, tmp_path):
         """
     )
     assert_same_rows(parsed, rel.fetchall(), rel.columns)
+
+
+def _python_loaded(con, table, spec):
+    """Rows that load from the latest deliveries, parsed in Python."""
+    counted = con.sql(
+        f"""
+        WITH d AS (SELECT load_day, chunk_no, batch_id, max(received_at) r FROM {table} GROUP BY ALL),
+        w AS (SELECT batch_id FROM (SELECT *, row_number() OVER (PARTITION BY load_day, chunk_no
+              ORDER BY r DESC, batch_id DESC) k FROM d) WHERE k = 1)
+        SELECT line FROM {table} WHERE batch_id IN (SELECT batch_id FROM w)
+        """
+    ).fetchall()
+    rows = []
+    for (line,) in counted:
+        values, reason, _ = py_parse(line, spec)
+        if reason is None:
+            rows.append(values)
+    return rows
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_lines_to_mart_matches_python_load(spark, request, folder):
+    import pandas as pd
+
+    data = request.getfixturevalue(folder)
+    con = duck(data)
+    ops = pd.DataFrame(_python_loaded(con, "operation_lines", TRANSACTIONS), columns=TRANSACTIONS.columns)
+    cur = pd.DataFrame(_python_loaded(con, "currency_lines", CURRENCIES), columns=CURRENCIES.columns)
+    for frame, spec in ((ops, TRANSACTIONS), (cur, CURRENCIES)):
+        for f in spec.schema.fields:
+            if f.dataType.simpleString() == "bigint":
+                frame[f.name] = frame[f.name].astype("Int64")
+    mem = __import__("duckdb").connect()
+    mem.register("ops_df", ops)
+    mem.register("cur_df", cur)
+    mem.execute(
+        "CREATE VIEW operations AS SELECT operation_id, account_number_from, account_number_to, currency_code, "
+        "country, status, transaction_type, amount, CAST(transaction_dt AS TIMESTAMP) AS transaction_dt FROM ops_df"
+    )
+    mem.execute(
+        "CREATE VIEW currencies AS SELECT CAST(date_update AS TIMESTAMP) AS date_update, currency_code, "
+        "currency_code_with, CAST(currency_with_div AS DECIMAL(5,3)) AS currency_with_div FROM cur_df"
+    )
+    rel = mem.sql(GLOBAL_METRICS_SQL)
+    want = [r for r in rel.fetchall() if r[1] is not None]
+    assert_same_rows(jobs.lines_to_mart(spark, data), want, rel.columns)
