@@ -20,9 +20,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     When it is unset, a local-mode session (a single machine, as in tests) gets
     a fresh temporary folder; on a cluster the setting is required.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    root = sc.getCheckpointDir() or conf.get("spark.checkpoint.dir", None)
     if root:
+        if not sc.getCheckpointDir():
+            # DataFrame.checkpoint() writes to the context's folder: make it the named one.
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     master = conf.get("spark.master", "")
     if master.startswith("local"):
