@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import graph, mart_reports, metrics, models, rate_reports, reports, sketches
+from paymart import workspace
+from paymart.operators import graph, mart_reports, metrics, models, quality, rate_reports, reports, sketches
 from paymart.operators.rates import rates_to_base as _rates_to_base
 from paymart.plans import daily, maintenance
 from paymart.schemas import CURRENCIES, TRANSACTIONS
@@ -57,9 +58,11 @@ def global_metrics_carried_rates(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def rates_carried_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each currency's latest known rate into 420 for every day up to the last operation day."""
     ops = tables.operations(spark, data_dir)
     last = metrics.last_operation_day(ops)
-    return metrics.rates_carried_forward(tables.currencies(spark, data_dir), last)
+    carried = metrics.rates_carried_forward(tables.currencies(spark, data_dir), last or dt.date(1970, 1, 1))
+    return carried if last is not None else carried.limit(0)
 
 
 # Reports over operations alone.
@@ -189,20 +192,20 @@ def backfill_range(
 
 # Export lines and their loads.
 
-def _load_lines(spec_lines: DataFrame, spark: SparkSession, spec) -> DataFrame:
+def _load_lines(spark: SparkSession, raw: DataFrame, spec) -> DataFrame:
     wh = Warehouse.fresh(spark, f"lines_{spec.name}")
-    lines.load_lines(wh, spec_lines, spec)
+    lines.load_lines(wh, raw, spec)
     return wh.scan(lines.outcomes_table(spec)).select(*lines.output_columns(spec))
 
 
 def load_operation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every counted operations export line after loading them."""
-    return _load_lines(tables.operation_lines(spark, data_dir), spark, TRANSACTIONS)
+    return _load_lines(spark, tables.operation_lines(spark, data_dir), TRANSACTIONS)
 
 
 def load_currency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of every counted quote export line after loading them."""
-    return _load_lines(tables.currency_lines(spark, data_dir), spark, CURRENCIES)
+    return _load_lines(spark, tables.currency_lines(spark, data_dir), CURRENCIES)
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +237,6 @@ def lines_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_day_csv(spark: SparkSession, data_dir: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
     """(p_day, line) read back from the files of one exported day."""
-    from paymart import workspace
-
     folder = workspace.new_run_dir(spark, "export")
     delimited.export_day(tables.operations(spark, data_dir), TRANSACTIONS, day, folder)
     return delimited.read_exported(spark, folder, TRANSACTIONS)
@@ -245,8 +246,6 @@ def export_day_csv(spark: SparkSession, data_dir: str, day: dt.date = EXAMPLE_DA
 
 def compact_calendar(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2023, 1, 15)) -> DataFrame:
     """(tier, period, days, row_count) of a compacted copy of operations."""
-    from paymart import workspace
-
     folder = workspace.new_run_dir(spark, "compact")
     maintenance.compact_calendar(tables.operations(spark, data_dir), TRANSACTIONS, as_of, folder)
     return maintenance.compaction_summary(spark.read.parquet(folder), TRANSACTIONS)
@@ -307,8 +306,6 @@ SCORE_LAST = dt.date(2022, 10, 31)
 def failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure probability of labelled operations of the last week, from a model
     trained on earlier days and saved before scoring."""
-    from paymart import workspace
-
     ops = tables.operations(spark, data_dir)
     path = workspace.new_run_dir(spark, "failure-model")
     models.train_failure_model(ops, TRAIN_UNTIL, path)
@@ -318,3 +315,9 @@ def failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 amount_anomaly_scores = _pairs_report(models.amount_anomaly_scores)
 sender_segments = _pairs_report(models.sender_segments)
 turnover_forecast = _mart_report(models.turnover_forecast)
+
+
+def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: operations extracted, loaded and rejected by the daily import,
+    quotes loaded, and mart rows built from the loaded rows."""
+    return quality.load_row_counts(tables.operations(spark, data_dir), tables.currencies(spark, data_dir))

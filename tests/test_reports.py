@@ -9,6 +9,7 @@ from conftest import assert_same_rows, duck
 from paymart import jobs
 from paymart.operators import mart_reports as mr
 from paymart.operators import rate_reports as rr
+from paymart.operators import quality
 from paymart.operators import reports as r
 
 CASES = [
@@ -40,6 +41,7 @@ CASES = [
     ("turnover_rolling_7d", jobs.turnover_rolling_7d, mr.TURNOVER_ROLLING_7D_SQL),
     ("turnover_day_over_day", jobs.turnover_day_over_day, mr.TURNOVER_DAY_OVER_DAY_SQL),
     ("currency_share_of_day", jobs.currency_share_of_day, mr.CURRENCY_SHARE_OF_DAY_SQL),
+    ("load_row_counts", jobs.load_row_counts, quality.LOAD_ROW_COUNTS_SQL),
 ]
 
 
