@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymart import workspace
 from paymart.operators import graph, mart_reports, metrics, models, quality, rate_reports, reports, sketches
+from paymart.functions.columns import BASE_CURRENCY, completed, day_range
 from paymart.operators.rates import rates_to_base as _rates_to_base
 from paymart.plans import daily, maintenance
 from paymart.schemas import CURRENCIES, TRANSACTIONS
@@ -321,3 +322,48 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: operations extracted, loaded and rejected by the daily import,
     quotes loaded, and mart rows built from the loaded rows."""
     return quality.load_row_counts(tables.operations(spark, data_dir), tables.currencies(spark, data_dir))
+
+
+# Building blocks of the pipeline, each as a query of its own.
+
+def filter_day(spark: SparkSession, data_dir: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
+    """Operations of one day; the range reaches the scan as pushed filters."""
+    return tables.operations(spark, data_dir).where(day_range("transaction_dt", day))
+
+
+def filter_completed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed operations: status exactly 'done' and a sender above 0."""
+    return tables.operations(spark, data_dir).where(completed())
+
+
+def filter_base_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes into the base currency."""
+    cur = tables.currencies(spark, data_dir)
+    return cur.where(cur.currency_code_with == BASE_CURRENCY)
+
+
+def distinct_rate_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct quote times (full timestamps, NULL once)."""
+    return tables.currencies(spark, data_dir).select("date_update").distinct()
+
+
+def join_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed operations joined to every same-day rate row of their currency,
+    with the rate and the converted value."""
+    conv = metrics.converted_operations(tables.operations(spark, data_dir), tables.currencies(spark, data_dir))
+    return conv.select(*TRANSACTIONS.columns, "day", "rate", "value")
+
+
+def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine rows of the daily import over every stored day: the raw row,
+    the reason and the failing column."""
+    wh = _staged_operations(spark, data_dir, "quarantine")
+    return wh.scan(daily.rejects_table(TRANSACTIONS))
+
+
+def table_scan(
+    spark: SparkSession, data_dir: str, first: dt.date = dt.date(2022, 10, 9), last: dt.date = dt.date(2022, 10, 11)
+) -> DataFrame:
+    """Staged operations of ``first``..``last``, read with partition pruning."""
+    wh = _staged_operations(spark, data_dir, "scan")
+    return wh.scan(TRANSACTIONS.name, first, last)

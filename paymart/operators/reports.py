@@ -503,3 +503,22 @@ def velocity_bursts(
         F.col("best.transaction_dt").alias("burst_start"),
         "bursts",
     )
+
+
+# DuckDB statements of the pipeline's building blocks.
+FILTER_DAY_SQL = "SELECT * FROM operations WHERE CAST(transaction_dt AS DATE) = DATE '2022-10-09'"
+FILTER_COMPLETED_SQL = "SELECT * FROM operations WHERE status = 'done' AND account_number_from > 0"
+FILTER_BASE_QUOTES_SQL = "SELECT * FROM currencies WHERE currency_code_with = 420"
+DISTINCT_RATE_TIMES_SQL = "SELECT DISTINCT date_update FROM currencies"
+JOIN_DAILY_RATE_SQL = """
+WITH rates AS (
+  SELECT CAST(date_update AS DATE) AS day, currency_code, currency_with_div AS rate
+  FROM currencies WHERE currency_code_with = 420
+  UNION ALL
+  SELECT CAST(date_update AS DATE), 420, CAST(1.000 AS DECIMAL(5,3)) FROM (SELECT DISTINCT date_update FROM currencies)
+)
+SELECT o.*, CAST(o.transaction_dt AS DATE) AS day, r.rate, o.amount * r.rate AS value
+FROM operations o JOIN rates r
+  ON r.day = CAST(o.transaction_dt AS DATE) AND r.currency_code = o.currency_code
+WHERE o.status = 'done' AND o.account_number_from > 0
+"""

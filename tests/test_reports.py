@@ -42,6 +42,11 @@ CASES = [
     ("turnover_day_over_day", jobs.turnover_day_over_day, mr.TURNOVER_DAY_OVER_DAY_SQL),
     ("currency_share_of_day", jobs.currency_share_of_day, mr.CURRENCY_SHARE_OF_DAY_SQL),
     ("load_row_counts", jobs.load_row_counts, quality.LOAD_ROW_COUNTS_SQL),
+    ("filter_day", jobs.filter_day, r.FILTER_DAY_SQL),
+    ("filter_completed", jobs.filter_completed, r.FILTER_COMPLETED_SQL),
+    ("filter_base_quotes", jobs.filter_base_quotes, r.FILTER_BASE_QUOTES_SQL),
+    ("distinct_rate_times", jobs.distinct_rate_times, r.DISTINCT_RATE_TIMES_SQL),
+    ("join_daily_rate", jobs.join_daily_rate, r.JOIN_DAILY_RATE_SQL),
 ]
 
 
