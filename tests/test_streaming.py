@@ -111,3 +111,32 @@ def test_stream_lines_equal_batch_load(spark, small_dir, spec, table):
     )
     want = jobs.load_operation_lines(spark, small_dir) if spec is TRANSACTIONS else jobs.load_currency_lines(spark, small_dir)
     _same(got, want)
+
+
+def test_stream_survives_a_crash_inside_a_batch(spark, small_dir, monkeypatch):
+    """A batch that dies after landing its partial aggregates is replayed on
+    restart (same id, same rows) without doubling anything."""
+    cur = tables.currencies(spark, small_dir)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    folders = incremental.StreamFolders(tempfile.mkdtemp(prefix="stream-"))
+    wh = Warehouse.fresh(spark, "test_crash")
+    sliced = _pieces(spark, small_dir, "operations").cache()
+    for p in range(1, PIECES + 1):
+        sliced.where(F.col("__piece") == p).drop("__seq", "__piece").write.mode("append").parquet(landing)
+
+    real_land = incremental._land_partials
+    crashed = []
+
+    def land_then_crash(part, batch_id, folder):
+        days = real_land(part, batch_id, folder)
+        if batch_id == 2 and not crashed:
+            crashed.append(batch_id)
+            raise RuntimeError("executor lost")
+        return days
+
+    monkeypatch.setattr(incremental, "_land_partials", land_then_crash)
+    with pytest.raises(Exception):
+        incremental.stream_global_metrics(spark, landing, cur, wh, folders, files_per_batch=1)
+    assert crashed == [2]
+    got = incremental.stream_global_metrics(spark, landing, cur, wh, folders, files_per_batch=1)
+    _same(got, jobs.global_metrics(spark, small_dir))
