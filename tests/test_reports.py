@@ -11,6 +11,7 @@ from paymart.operators import mart_reports as mr
 from paymart.operators import rate_reports as rr
 from paymart.operators import quality
 from paymart.operators import reports as r
+from paymart.sources import lines
 
 CASES = [
     ("validate_operations", jobs.validate_operations, r.VALIDATE_OPERATIONS_SQL),
@@ -47,6 +48,8 @@ CASES = [
     ("filter_base_quotes", jobs.filter_base_quotes, r.FILTER_BASE_QUOTES_SQL),
     ("distinct_rate_times", jobs.distinct_rate_times, r.DISTINCT_RATE_TIMES_SQL),
     ("join_daily_rate", jobs.join_daily_rate, r.JOIN_DAILY_RATE_SQL),
+    ("days_to_rebuild", jobs.days_to_rebuild, lines.DAYS_TO_REBUILD_SQL),
+    ("duplicate_deliveries", jobs.duplicate_deliveries, lines.DUPLICATE_DELIVERIES_SQL),
 ]
 
 
