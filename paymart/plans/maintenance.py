@@ -172,10 +172,18 @@ def merge_distinct(wh: Warehouse, table: str, rows: DataFrame, spec: TableSpec =
     if not days:
         return
     known = [d for d in days if d is not None]
+    stored_days = set(wh.days(table))
+    has_null_day = wh.scan(table).where(F.col("p_day").isNull()).limit(1).count() > 0 if None in days else False
+    if not (stored_days.intersection(known) or has_null_day):
+        # Nothing stored for these days yet: write the new rows directly.
+        wh.replace_days(table, new.distinct())
+        return
     touched = F.col("p_day").isin(known)
     if None in days:
         touched = touched | F.col("p_day").isNull()
     merged = wh.scan(table).where(touched).unionByName(new).distinct()
+    # The table is read and overwritten in one statement, so the merge goes
+    # through a scratch copy first.
     with scratch_copy(merged, f"distinct-{table}") as copy:
         wh.replace_days(table, copy)
 
@@ -193,27 +201,33 @@ def current_state(versions: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFr
     when every time is NULL). Each column takes the value the latest versions
     share (NULL counts as a value); where they differ it is NULL and
     ``conflict`` is true. ``versions`` counts the id's distinct rows.
+
+    Agreement is tested with counts, minimum and maximum (all NULL, or no NULL
+    and minimum equal to maximum), so one plain hash aggregate does it; the
+    window and the aggregate share the shuffle by id.
     """
     key, t = "operation_id", spec.day_column
     per_id = Window.partitionBy(key)
-    latest_t = F.max(t).over(per_id)
-    ranked = (
+    latest = (
         versions.withColumn("n_versions", F.count(F.lit(1)).over(per_id))
-        .withColumn("latest_t", latest_t)
+        .withColumn("latest_t", F.max(t).over(per_id))
         .where(F.col("latest_t").isNull() | (F.col(t) == F.col("latest_t")))
     )
     others = [c for c in spec.columns if c != key]
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("n"), F.max("n_versions").alias("versions")]
     for c in others:
-        aggs.append(F.count_distinct(F.struct(c)).alias(f"k_{c}"))
-        aggs.append(F.first(c, ignorenulls=False).alias(f"v_{c}"))
-    grouped = ranked.groupBy(key).agg(F.max("n_versions").alias("versions"), *aggs)
+        aggs += [F.count(c).alias(f"nn_{c}"), F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
+    grouped = latest.groupBy(key).agg(*aggs)
+
+    def agree(c: str) -> F.Column:
+        return (F.col(f"nn_{c}") == 0) | ((F.col(f"nn_{c}") == F.col("n")) & (F.col(f"lo_{c}") == F.col(f"hi_{c}")))
+
     conflict = F.lit(False)
     for c in others:
-        conflict = conflict | (F.col(f"k_{c}") > 1)
+        conflict = conflict | ~agree(c)
     return grouped.select(
         key,
-        *[F.when(F.col(f"k_{c}") == 1, F.col(f"v_{c}")).alias(c) for c in others],
+        *[F.when(agree(c), F.col(f"lo_{c}")).alias(c) for c in others],
         conflict.alias("conflict"),
         "versions",
     )
