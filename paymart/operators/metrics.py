@@ -189,9 +189,17 @@ def metrics_with_day_totals(operations: DataFrame, currencies: DataFrame) -> Dat
     rounded once from the exact sum, not summed from rounded currency totals.
     """
     conv = converted_operations(operations, currencies)
-    agg = conv.groupingSets(
-        [["day", "currency_code"], ["day"]], "day", "currency_code"
-    ).agg(*_mart_aggregates(), F.grouping_id().alias("level"))
+    # One row per (day, currency, sender) first: the grouping sets then expand
+    # those reduced rows, not every joined operation.
+    reduced = conv.groupBy("day", "currency_code", "account_number_from").agg(
+        F.sum("value").alias("part"), F.count(F.lit(1)).alias("rows")
+    )
+    agg = reduced.groupingSets([["day", "currency_code"], ["day"]], "day", "currency_code").agg(
+        F.sum("part").alias("total"),
+        F.sum("rows").alias("n"),
+        F.count_distinct("account_number_from").alias("k"),
+        F.grouping_id().alias("level"),
+    )
     return agg.select(
         "day",
         F.when(F.col("level") == 0, F.col("currency_code")).alias("currency_from"),
@@ -224,11 +232,15 @@ FROM ops JOIN rates USING (d, ccy) GROUP BY d, country
 def global_metrics_by_country(operations: DataFrame, currencies: DataFrame) -> DataFrame:
     """The daily mart cut by country text (as stored, NULL its own group)."""
     conv = converted_operations(operations, currencies)
-    # Two distinct counts: Spark expands each row once per distinct column,
-    # still aggregating partially before the shuffle.
-    agg = conv.groupBy("day", "country").agg(
-        F.sum("value").alias("total"),
-        F.count(F.lit(1)).alias("cnt_transactions"),
+    # Two distinct counts make Spark expand its input once per distinct column;
+    # reducing to one row per (day, country, sender, currency) first keeps
+    # that expansion on the reduced rows, not on every joined operation.
+    reduced = conv.groupBy("day", "country", "account_number_from", "currency_code").agg(
+        F.sum("value").alias("part"), F.count(F.lit(1)).alias("rows")
+    )
+    agg = reduced.groupBy("day", "country").agg(
+        F.sum("part").alias("total"),
+        F.sum("rows").alias("cnt_transactions"),
         F.count_distinct("account_number_from").alias("cnt_accounts"),
         F.count_distinct("currency_code").alias("currencies"),
     )
