@@ -35,7 +35,8 @@ def calendar_tier(day: F.Column, as_of: dt.date) -> tuple[F.Column, F.Column]:
 
 
 def compact_calendar(source: DataFrame, spec: TableSpec, as_of: dt.date, folder: str) -> None:
-    """Write a copy of the rows with a time, partitioned by (tier, period).
+    """Write a copy of the rows with a time to the new folder ``folder``,
+    partitioned by (tier, period).
 
     Rows are shuffled by (tier, period) so each period is written by few
     tasks into few files; a month or year period is much larger than a day,
@@ -48,12 +49,8 @@ def compact_calendar(source: DataFrame, spec: TableSpec, as_of: dt.date, folder:
         "*", tier.alias("tier"), period.alias("period")
     )
     spread = F.pmod(F.xxhash64(*source.columns), F.lit(16))
-    (
-        rows.repartition("tier", "period", spread)
-        .write.mode("overwrite")
-        .partitionBy("tier", "period")
-        .parquet(folder)
-    )
+    # The copy goes to a new folder; an existing one is refused, never replaced.
+    rows.repartition("tier", "period", spread).write.partitionBy("tier", "period").parquet(folder)
 
 
 def compaction_summary(copy: DataFrame, spec: TableSpec) -> DataFrame:

@@ -10,7 +10,7 @@ import re
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 
 from paymart import jobs
 from paymart.operators.metrics import GLOBAL_METRICS_SQL

@@ -7,7 +7,7 @@ import datetime as dt
 import random
 
 import pytest
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from paymart import jobs, workspace

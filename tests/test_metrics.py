@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 
 from paymart import jobs
 from paymart.operators import metrics

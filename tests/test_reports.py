@@ -4,7 +4,7 @@ the same rules, on the small data folder and on the folder of odd rows."""
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 
 from paymart import jobs
 from paymart.operators import mart_reports as mr
