@@ -23,6 +23,7 @@ uninterrupted run.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,8 +130,8 @@ def stream_lines(
 
 def _land_partials(part: DataFrame, batch_id: int, folder: str) -> list:
     """Write a partial aggregate carrying ``p_day`` under
-    folder/batch=<id>/p_day=<day>; return the days it touched (from the
-    partition listing, not by recomputing the batch)."""
+    folder/batch=<id>/p_day=<day>; return the days it touched, from the
+    folder listing rather than by recomputing the batch."""
     (
         part.withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -138,9 +139,22 @@ def _land_partials(part: DataFrame, batch_id: int, folder: str) -> list:
         .partitionBy("batch", "p_day")
         .parquet(folder)
     )
-    spark = part.sparkSession
-    landed = spark.read.option("basePath", folder).parquet(f"{folder}/batch={batch_id}")
-    return [r[0] for r in landed.select("p_day").distinct().collect() if r[0] is not None]
+    return _listed_days(part.sparkSession, f"{folder}/batch={batch_id}")
+
+
+def _listed_days(spark: SparkSession, folder: str) -> list:
+    """Days of the ``p_day=<day>`` subfolders of ``folder`` (none if it is missing)."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    days = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("p_day=") and "__HIVE_DEFAULT_PARTITION__" not in name:
+            days.append(dt.date.fromisoformat(name.split("=", 1)[1]))
+    return sorted(days)
 
 
 def _partials_of_days(spark: SparkSession, folder: str, schema: StructType, days: list) -> DataFrame:
@@ -159,8 +173,12 @@ def _stream_partials(
     files_per_batch: int | None,
 ) -> None:
     """Land ``partial(batch)`` (carrying ``p_day``) per micro-batch, then replace
-    the touched days of ``table`` with ``final(partials of those days)``; a
-    touched day whose result is empty is cleared."""
+    the touched days of ``table`` with ``final(partials of those days)``.
+
+    Rows only ever arrive, so a day's result only grows: every touched day has
+    result rows at least where it had them before, and replacing the days
+    present in the result is enough.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = partial(batch)
@@ -168,11 +186,7 @@ def _stream_partials(
         if not days:
             return
         stored = _partials_of_days(spark, folders.raw, part.drop("p_day").schema, days)
-        result = final(stored).where(F.col("p_day").isin(days))
-        wh.replace_days(table, result)
-        produced = {r[0] for r in wh.scan(table).where(F.col("p_day").isin(days)).select("p_day").distinct().collect()}
-        kept = {r[0] for r in result.select("p_day").distinct().collect()}
-        wh.drop_days(table, [d for d in produced if d not in kept])
+        wh.replace_days(table, final(stored).where(F.col("p_day").isin(days)))
 
     run(spark, landing, TRANSACTIONS.schema, folders, handle, files_per_batch)
 
