@@ -71,7 +71,8 @@ def import_days(
     The extract is one range filter pushed to the source scan. Rows are
     classified once into a scratch copy; each day with source rows then has its
     staging and quarantine partitions replaced in one dynamic overwrite per
-    table. A day without source rows keeps whatever staging holds for it.
+    table; a day whose rows were all refused is emptied. A day without source
+    rows keeps whatever staging holds for it.
     """
     last = last or first
     extract = source.where(day_range(spec.day_column, first, last))
@@ -84,6 +85,8 @@ def import_days(
         good = rows.where(F.col("rejected_reason").isNull()).select(*spec.columns, "p_day")
         bad = rows.where(F.col("rejected_reason").isNotNull()).select(*QUARANTINE_COLUMNS, "p_day")
         wh.replace_days(spec.name, _layout(good, spec))
+        # A day whose source rows were all refused loads nothing: empty it.
+        wh.drop_days(spec.name, [d for d, (n, b) in counts.items() if n == b])
         # Days with source rows but no rejects must lose their old rejects too.
         clean_days = [d for d, (_, b) in counts.items() if b == 0]
         wh.drop_days(rejects_table(spec), clean_days)
