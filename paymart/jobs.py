@@ -225,17 +225,43 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.duplicate_deliveries(tables.operation_lines(spark, data_dir))
 
 
-def lines_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mart built from what the operation and quote export lines load."""
-    wh = _warehouse(spark, "lines_to_mart")
-    lines.load_lines(wh, tables.operation_lines(spark, data_dir), TRANSACTIONS)
-    lines.load_lines(wh, tables.currency_lines(spark, data_dir), CURRENCIES)
+def _load_lines_and_publish(wh: Warehouse, operation_lines: DataFrame, currency_lines: DataFrame) -> None:
+    lines.load_lines(wh, operation_lines, TRANSACTIONS)
+    lines.load_lines(wh, currency_lines, CURRENCIES)
     days = wh.days(TRANSACTIONS.name)
     if days:
         daily.refresh_mart_days(wh, days[0], days[-1])
+
+
+def lines_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart built from what the operation and quote export lines load."""
+    wh = _warehouse(spark, "lines_to_mart")
+    _load_lines_and_publish(wh, tables.operation_lines(spark, data_dir), tables.currency_lines(spark, data_dir))
     return wh.scan(daily.MART).drop("p_day")
 
 
+def mart_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows that drifted after late deliveries.
+
+    The mart is published from the lines that had arrived when each day's mart
+    ran (01:00 the next day); then every delivery is loaded into staging, as a
+    later load would, and the stored mart is compared with a recomputation
+    from that staging. The rows returned are the days the mart must rebuild,
+    with what each rebuild changes.
+    """
+    wh = _warehouse(spark, "mart_day_diff")
+    op_lines = tables.operation_lines(spark, data_dir)
+    cur_lines = tables.currency_lines(spark, data_dir)
+    _load_lines_and_publish(wh, lines.delivered_by_mart_run(op_lines), lines.delivered_by_mart_run(cur_lines))
+    lines.load_lines(wh, op_lines, TRANSACTIONS)
+    lines.load_lines(wh, cur_lines, CURRENCIES)
+    return mart_reports.mart_day_diff(
+        wh.scan(daily.MART).drop("p_day"),
+        wh.scan(TRANSACTIONS.name).drop("p_day"),
+        wh.scan(CURRENCIES.name).drop("p_day"),
+    )
+
+
 def export_day_csv(spark: SparkSession, data_dir: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
     """(p_day, line) read back from the files of one exported day."""
     folder = workspace.new_run_dir(spark, "export")

@@ -1,6 +1,7 @@
 """Reports built on the mart or on its rate join: rolling and day-over-day
 turnover, shares, top senders, sender and account flows, unconverted
-operations, the largest transfers and the mart audit.
+operations, the largest transfers, the mart audit and the drift of a stored
+mart from its staging.
 
 Reports over mart rows work on a table of (days x currencies) rows, which stays
 small whatever the size of the operations; their windows are keyed by currency
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymart.operators.metrics import GLOBAL_METRICS_SQL, MART_COLUMNS, converted_operations
+from paymart.operators.metrics import GLOBAL_METRICS_SQL, MART_COLUMNS, converted_operations, global_metrics_from
 from paymart.operators.rates import daily_rate_totals, daily_rates, join_rate_totals
 from paymart.operators.reports import counted_with_day
 from paymart.operators.sizing import broadcast_if_small
@@ -339,3 +340,67 @@ def mart_integrity_check(mart: DataFrame, columns: list[str] = MART_COLUMNS) ->
         "id", "date_update", "currency_from", F.lit("duplicate_id").alias("violation")
     )
     return nulls.unionByName(dups)
+
+
+# Measures of a mart row, in the order the drift report pairs them.
+MART_MEASURES = ["amount_total", "cnt_transactions", "avg_transactions_per_account", "cnt_accounts_make_transactions"]
+
+MART_DAY_DIFF_SQL = f"""
+WITH {_DUCK_MART.split(', m AS')[0]},
+s AS (SELECT *, true AS present FROM stored_mart),
+g AS (SELECT *, true AS present FROM gm)
+SELECT coalesce(s.date_update, g.date_update) AS date_update,
+       coalesce(s.currency_from, g.currency_from) AS currency_from,
+       CASE WHEN s.present IS NULL THEN 'added' WHEN g.present IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       s.amount_total AS stored_amount_total, g.amount_total,
+       (CASE WHEN g.present THEN g.amount_total ELSE 0 END)
+         - (CASE WHEN s.present THEN s.amount_total ELSE 0 END) AS amount_change,
+       s.cnt_transactions AS stored_cnt_transactions, g.cnt_transactions,
+       s.avg_transactions_per_account AS stored_avg_transactions_per_account, g.avg_transactions_per_account,
+       s.cnt_accounts_make_transactions AS stored_cnt_accounts_make_transactions, g.cnt_accounts_make_transactions
+FROM s FULL JOIN g ON s.date_update = g.date_update AND s.currency_from = g.currency_from
+WHERE s.present IS NULL OR g.present IS NULL
+   OR s.amount_total IS DISTINCT FROM g.amount_total
+   OR s.cnt_transactions IS DISTINCT FROM g.cnt_transactions
+   OR s.avg_transactions_per_account IS DISTINCT FROM g.avg_transactions_per_account
+   OR s.cnt_accounts_make_transactions IS DISTINCT FROM g.cnt_accounts_make_transactions
+"""
+
+
+def mart_day_diff(stored: DataFrame, operations: DataFrame, currencies: DataFrame) -> DataFrame:
+    """(day, currency) rows where a stored mart differs from the mart recomputed
+    over the given staging rows, such as after deliveries that came in after
+    the mart ran.
+
+    ``change`` is 'added' for a row only the recomputation has, 'removed' for a
+    row only the stored mart has, else 'changed'; each measure is given as
+    stored and as recomputed (NULLs compare as equal), and ``amount_change`` is
+    the recomputed minus the stored turnover, a missing row counting as 0.
+    Both marts hold one row per (day, currency), so the full join between them
+    is small whatever the size of the staging rows.
+    """
+    key = ["date_update", "currency_from"]
+    s = stored.select(*key, F.lit(True).alias("in_stored"), *[F.col(m).alias(f"stored_{m}") for m in MART_MEASURES])
+    g = global_metrics_from(converted_operations(operations, currencies)).select(
+        *key, F.lit(True).alias("in_now"), *MART_MEASURES
+    )
+    both = s.join(g, key, "full")
+    same = F.lit(True)
+    for m in MART_MEASURES:
+        same = same & F.col(f"stored_{m}").eqNullSafe(F.col(m))
+    present = F.col("in_stored").isNotNull() & F.col("in_now").isNotNull()
+
+    def amount(flag: str, col: str):
+        return F.when(F.col(flag).isNotNull(), F.col(col)).otherwise(F.lit(0))
+
+    return both.where(~(present & same)).select(
+        *key,
+        F.when(F.col("in_stored").isNull(), "added")
+        .when(F.col("in_now").isNull(), "removed")
+        .otherwise("changed")
+        .alias("change"),
+        "stored_amount_total",
+        "amount_total",
+        (amount("in_now", "amount_total") - amount("in_stored", "stored_amount_total")).alias("amount_change"),
+        *[c for m in MART_MEASURES[1:] for c in (f"stored_{m}", m)],
+    )

@@ -13,6 +13,7 @@ import pytest
 from support import assert_same_rows, duck
 
 from paymart import jobs
+from paymart.operators import mart_reports
 from paymart.operators.metrics import GLOBAL_METRICS_SQL
 from paymart.operators.quality import MartCheckError
 from paymart.plans import daily
@@ -212,14 +213,16 @@ def test_export_loads_back_unchanged(spark, odd_dir, tmp_path):
     assert_same_rows(parsed, rel.fetchall(), rel.columns)
 
 
-def _python_loaded(con, table, spec):
-    """Rows that load from the latest deliveries, parsed in Python."""
+def _python_loaded(con, table, spec, arrived="true"):
+    """Rows that load from the latest deliveries (of those that meet
+    ``arrived``), parsed in Python."""
     counted = con.sql(
         f"""
-        WITH d AS (SELECT load_day, chunk_no, batch_id, max(received_at) r FROM {table} GROUP BY ALL),
+        WITH t AS (SELECT * FROM {table} WHERE {arrived}),
+        d AS (SELECT load_day, chunk_no, batch_id, max(received_at) r FROM t GROUP BY ALL),
         w AS (SELECT batch_id FROM (SELECT *, row_number() OVER (PARTITION BY load_day, chunk_no
               ORDER BY r DESC, batch_id DESC) k FROM d) WHERE k = 1)
-        SELECT line FROM {table} WHERE batch_id IN (SELECT batch_id FROM w)
+        SELECT line FROM t WHERE batch_id IN (SELECT batch_id FROM w)
         """
     ).fetchall()
     rows = []
@@ -230,14 +233,14 @@ def _python_loaded(con, table, spec):
     return rows
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_lines_to_mart_matches_python_load(spark, request, folder):
+def _python_staging(data, arrived="true"):
+    """A DuckDB connection with views operations and currencies over the rows
+    that load from the lines, parsed in Python."""
     import pandas as pd
 
-    data = request.getfixturevalue(folder)
     con = duck(data)
-    ops = pd.DataFrame(_python_loaded(con, "operation_lines", TRANSACTIONS), columns=TRANSACTIONS.columns)
-    cur = pd.DataFrame(_python_loaded(con, "currency_lines", CURRENCIES), columns=CURRENCIES.columns)
+    ops = pd.DataFrame(_python_loaded(con, "operation_lines", TRANSACTIONS, arrived), columns=TRANSACTIONS.columns)
+    cur = pd.DataFrame(_python_loaded(con, "currency_lines", CURRENCIES, arrived), columns=CURRENCIES.columns)
     for frame, spec in ((ops, TRANSACTIONS), (cur, CURRENCIES)):
         for f in spec.schema.fields:
             if f.dataType.simpleString() == "bigint":
@@ -253,6 +256,30 @@ def test_lines_to_mart_matches_python_load(spark, request, folder):
         "CREATE VIEW currencies AS SELECT CAST(date_update AS TIMESTAMP) AS date_update, currency_code, "
         "currency_code_with, CAST(currency_with_div AS DECIMAL(5,3)) AS currency_with_div FROM cur_df"
     )
-    rel = mem.sql(GLOBAL_METRICS_SQL)
+    return mem
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_lines_to_mart_matches_python_load(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    rel = _python_staging(data).sql(GLOBAL_METRICS_SQL)
     want = [r for r in rel.fetchall() if r[1] is not None]
     assert_same_rows(jobs.lines_to_mart(spark, data), want, rel.columns)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "mid_dir"])
+def test_mart_day_diff_matches_python_loads(spark, request, folder):
+    """The stored mart holds what had arrived by 01:00 after each load day; the
+    recomputation holds every delivery."""
+    data = request.getfixturevalue(folder)
+    first = _python_staging(data, "received_at <= CAST(load_day + 1 AS TIMESTAMP) + INTERVAL 1 HOUR")
+    stored = first.sql(f"SELECT * FROM ({GLOBAL_METRICS_SQL}) WHERE date_update IS NOT NULL").arrow()
+    now = _python_staging(data)
+    now.register("stored_mart", stored)
+    rel = now.sql(f"SELECT * FROM ({mart_reports.MART_DAY_DIFF_SQL}) WHERE date_update IS NOT NULL")
+    want = rel.fetchall()
+    got = jobs.mart_day_diff(spark, data)
+    assert got.columns == rel.columns
+    assert_same_rows(got, want, rel.columns)
+    if folder == "mid_dir":
+        assert want
