@@ -267,7 +267,7 @@ def test_lines_to_mart_matches_python_load(spark, request, folder):
     assert_same_rows(jobs.lines_to_mart(spark, data), want, rel.columns)
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "mid_dir"])
+@pytest.mark.parametrize("folder", ["small_dir", "mid_dir", "odd_dir"])
 def test_mart_day_diff_matches_python_loads(spark, request, folder):
     """The stored mart holds what had arrived by 01:00 after each load day; the
     recomputation holds every delivery."""
