@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paymart import workspace
 from paymart.operators import graph, mart_reports, metrics, models, quality, rate_reports, reports, sketches
@@ -221,6 +222,16 @@ def days_to_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.days_to_rebuild(tables.operation_lines(spark, data_dir))
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export table and number of mart runs missed, the deliveries and lines
+    and the cumulative share of lines a re-run window of that many days covers."""
+    parts = [
+        lines.delivery_lateness(read(spark, data_dir)).select(F.lit(name).alias("source"), "*")
+        for name, read in (("operation_lines", tables.operation_lines), ("currency_lines", tables.currency_lines))
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.duplicate_deliveries(tables.operation_lines(spark, data_dir))
 

@@ -49,6 +49,7 @@ CASES = [
     ("distinct_rate_times", jobs.distinct_rate_times, r.DISTINCT_RATE_TIMES_SQL),
     ("join_daily_rate", jobs.join_daily_rate, r.JOIN_DAILY_RATE_SQL),
     ("days_to_rebuild", jobs.days_to_rebuild, lines.DAYS_TO_REBUILD_SQL),
+    ("delivery_lateness", jobs.delivery_lateness, lines.DELIVERY_LATENESS_SQL),
     ("duplicate_deliveries", jobs.duplicate_deliveries, lines.DUPLICATE_DELIVERIES_SQL),
 ]
 
@@ -105,3 +106,23 @@ def test_mart_day_diff_of_equal_marts_is_empty(spark, small_dir):
     ops = jobs.tables.operations(spark, small_dir)
     cur = jobs.tables.currencies(spark, small_dir)
     assert mr.mart_day_diff(jobs.global_metrics(spark, small_dir), ops, cur).count() == 0
+
+
+def test_delivery_lateness_counts_missed_runs_at_the_boundaries(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    day = dt.date(2022, 10, 3)
+    run = dt.datetime(2022, 10, 4, 1, 0, 0)
+    micro = dt.timedelta(microseconds=1)
+    received = [run - dt.timedelta(hours=5), run, run + micro, run + dt.timedelta(days=1),
+                run + dt.timedelta(days=1) + micro, None]
+    rows = [(i, day, 0, n, t, "x") for i, t in enumerate(received) for n in range(i + 1)]
+    lines_df = spark.createDataFrame(
+        rows, "batch_id BIGINT, load_day DATE, chunk_no INT, line_no INT, received_at TIMESTAMP_NTZ, line STRING"
+    )
+    got = {r.days_late: (r.deliveries, r.lines) for r in lines.delivery_lateness(lines_df).collect()}
+    assert got == {0: (2, 3), 1: (2, 7), 2: (1, 5), None: (1, 6)}
+    ordered = lines.delivery_lateness(lines_df).orderBy(F.col("days_late").asc_nulls_last()).collect()
+    assert [round(r.cum_line_share * 21) for r in ordered] == [3, 10, 15, 21]
