@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import bpe, language, minhash, mixing, quality, repeats, secrets, simhash, urls
+from paymart.llm import bpe, language, minhash, mixing, quality, repeats, search, secrets, simhash, urls
 from paymart.llm.urls import Rule
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -87,3 +87,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of each document, and the group of near-duplicates it belongs to."""
     groups = simhash.near_duplicate_groups(_table(spark, folder, "documents").select("doc_id", "text"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match best, for every fiftieth document as a query."""
+    return search.top_documents(_table(spark, folder, "documents"), F.col("doc_id") % 50 == 0)
