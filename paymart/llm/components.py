@@ -12,19 +12,23 @@ def connected(links: DataFrame) -> DataFrame:
     """(node, root) for every node of the links (a, b): root is the smallest node
     that can be reached from it. Nodes without a link to another one don't occur.
 
-    Every round gives a node the smallest root among its own and its neighbours',
-    then the root of that root, so chains shrink quickly. Rounds go on until none
-    changes anything. Each is checkpointed, so a lost executor costs one round.
+    Every round merges each node into the smallest of its neighbours and itself,
+    and keeps the links between what is left. A dense group shrinks to a few links
+    at once, so its links are read once and not in every round. Each round is
+    checkpointed, so a lost executor costs one round.
     """
     checkpoint_root(links.sparkSession)
-    pairs = links.where(F.col("a") != F.col("b")).select("a", "b")
-    both = pairs.union(pairs.select("b", "a")).distinct().checkpoint()
-    roots = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root")).checkpoint()
-    while True:
-        offered = both.join(roots.select(F.col("node").alias("b"), "root"), "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("offer"))
-        nearer = roots.join(offered, "node").select("node", F.col("root").alias("old"), F.least("root", "offer").alias("near"))
-        onward = nearer.select(F.col("node").alias("near"), F.col("near").alias("far"))
-        step = nearer.join(onward, "near").select("node", "old", F.least("near", "far").alias("root")).checkpoint()
-        if step.where(F.col("old") != F.col("root")).isEmpty():
-            return step.select("node", "root")
-        roots = step.select("node", "root")
+    left = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    roots = None
+    while roots is None or not left.isEmpty():
+        ends = left.select(F.col("a").alias("node"), F.col("a").alias("into")).union(left.select("b", "a"))
+        merged = ends.groupBy("node").agg(F.min("into").alias("into")).checkpoint()
+        if roots is None:
+            roots = merged.select("node", F.col("into").alias("root"))
+        else:
+            step = merged.select(F.col("node").alias("root"), "into")
+            roots = roots.join(step, "root", "left").select("node", F.coalesce("into", "root").alias("root")).checkpoint()
+        first = merged.select(F.col("node").alias("a"), F.col("into").alias("x"))
+        second = merged.select(F.col("node").alias("b"), F.col("into").alias("y"))
+        left = left.join(first, "a").join(second, "b").where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint()
+    return roots
