@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from paymart.llm.buffers import blocks, small_batches
+from paymart.llm.buffers import blocks, set_columns, small_batches
 
 #: How byte-level vocabularies split a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -118,7 +118,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         codec = _codec(shared.value)
         for batch in small_batches(batches, most_bytes=4 << 20):
             ids = pa.array([np.array(x, np.int32) for x in codec.encode(batch.column("text"))], pa.list_(pa.int32()))
-            yield batch.append_column("token_ids", ids)
+            yield set_columns(batch, token_ids=ids)
 
     return docs.mapInArrow(run, docs.withColumn("token_ids", F.lit(None).cast("array<int>")).schema)
 
@@ -132,7 +132,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 texts = [codec.decode(x or []) for x in part.column("token_ids").to_pylist()]
-                yield part.append_column("decoded", pa.array(texts, pa.string()))
+                yield set_columns(part, decoded=pa.array(texts, pa.string()))
 
     return encoded.mapInArrow(run, encoded.withColumn("decoded", F.lit(None).cast("string")).schema)
 

@@ -127,9 +127,11 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most_
             row = end
 
 
-def with_columns(batch: pa.RecordBatch, keep: list[str], **columns: pa.Array) -> pa.RecordBatch:
-    """The kept columns of a batch and new ones, as a batch."""
-    return pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + list(columns.values()), [*keep, *columns])
+def set_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    """A batch with new columns, which take the place of those with the same names, as ``withColumn`` does."""
+    names = [next((c for c in columns if c.lower() == n.lower()), n) for n in batch.schema.names]
+    own = dict(zip(names, batch.columns)) | columns
+    return pa.RecordBatch.from_arrays(list(own.values()), list(own))
 
 
 def mapped(function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

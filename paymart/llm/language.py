@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.buffers import Block, blocks, small_batches
+from paymart.llm.buffers import Block, blocks, set_columns, small_batches
 
 #: ISO 639-1 codes of languages by family.
 FAMILIES = {
@@ -152,6 +152,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             language, score = (np.concatenate(part) for part in zip(*found))
             silent = ~np.array([_has_letter(t) for t in batch.column("text").to_pylist()], bool)
             language[silent], score[silent] = UNKNOWN, 0
-            yield batch.append_column("lang_pred", pa.array(language, pa.string())).append_column("score", pa.array(score.astype(float)))
+            yield set_columns(batch, lang_pred=pa.array(language, pa.string()), score=pa.array(score.astype(float)))
 
     return docs.mapInArrow(run, docs.withColumns({"lang_pred": F.lit(None).cast("string"), "score": F.lit(0.0)}).schema)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.buffers import Block, blocks, small_batches
+from paymart.llm.buffers import Block, blocks, set_columns, small_batches
 
 PASSAGE_WORDS = 80
 PAIR_CODES = 240
@@ -141,12 +141,26 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
     return AttentionModel().fit([np.frombuffer(b, np.float16).reshape(-1, FEATURES).astype(np.float32) for b in rows["bag"].to_pylist()], marks)
 
 
+def _scored(model: AttentionModel, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for batch in small_batches(batches):
+        yield batch, np.concatenate([model.scores(*passages(block)) for block in blocks(batch.column("text"))])
+
+
 def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
     """``docs`` with ``score``: 0 to 1, higher where a good document is likelier."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found = [model.scores(*passages(block)) for block in blocks(batch.column("text"))]
-            yield batch.append_column("score", pa.array(np.concatenate(found).astype(float)))
+        for batch, scores in _scored(model, batches):
+            yield set_columns(batch, score=pa.array(scores.astype(float)))
 
     return docs.mapInArrow(run, docs.withColumn("score", F.lit(0.0)).schema)
+
+
+def keep_good(docs: DataFrame, model: AttentionModel, least: float = 0.5) -> DataFrame:
+    """The documents with at least the given score, with their own columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, scores in _scored(model, batches):
+            yield batch.filter(pa.array(scores >= least))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -14,6 +14,7 @@ finds the same links' groups with work in proportion to their number.
 Odd input: a null or wordless text has fingerprint 0 and is linked like any
 other. Repeated rows and null ids each keep their row in the result. A component
 without any id has a null component id. An empty table gives an empty result.
+Columns of the input with the name of a result column give way to it.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The columns of ``docs`` other than text, and ``simhash`` (its 64 bits as a signed long)."""
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c.lower() not in ("text", "simhash")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -149,7 +150,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     """The columns of ``docs`` other than text, ``simhash``, ``component_id`` (the
     smallest doc_id in the group) and ``group_print`` (a number of the group)."""
     checkpoint_root(docs.sparkSession)
-    marked = fingerprints(docs, shingle_words).checkpoint()
+    marked = fingerprints(docs.drop("group_print", "component_id"), shingle_words).checkpoint()
     prints = marked.groupBy(F.col("simhash").alias("print")).agg(F.min("doc_id").alias("first_id")).checkpoint()
     roots = connected(links(prints, most_bits, segments, crowd))
     grouped = prints.join(roots, F.col("print") == F.col("node"), "left").select("print", "first_id", F.coalesce("root", "print").alias("group_print"))
@@ -161,8 +162,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 def keep_one_per_group(docs: DataFrame, **settings: int) -> DataFrame:
     """The documents without near-duplicates: one of each group stays, that with
     the smallest id. Documents without an id stay only if none of the group has one."""
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))), "_hash": F.xxhash64("text")})
-    groups = near_duplicate_groups(keyed.select("doc_id", "_id", "_hash", "text"), **settings)
-    order = F.struct(F.col("doc_id").isNull(), "_id", "_hash")
-    first = groups.groupBy("group_print").agg(F.min(order).alias("first")).select("first._id", "first._hash")
-    return keyed.join(first, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    keyed = docs.select(F.struct("*").alias("own"), F.col("doc_id").isNull().alias("no_id"), number.alias("number"), F.xxhash64("text").alias("hash"))
+    groups = near_duplicate_groups(keyed.select("own.doc_id", "no_id", "number", "hash", "own.text"), **settings)
+    first = groups.groupBy("group_print").agg(F.min(F.struct("no_id", "number", "hash")).alias("first")).select("first.*")
+    return keyed.join(first, ["no_id", "number", "hash"], "left_semi").dropDuplicates(["no_id", "number", "hash"]).select("own.*")
