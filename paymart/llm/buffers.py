@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 #: Bytes of text handled at once. A longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
@@ -42,6 +43,11 @@ def _power_tables(step: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[step]
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The integers from each start on, as many as its count, one range after another."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
 def scramble(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values that spreads every input bit over the result."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -127,6 +133,14 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most_
             row = end
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def set_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     """A batch with new columns, which take the place of those with the same names, as ``withColumn`` does."""
     names = [next((c for c in columns if c.lower() == n.lower()), n) for n in batch.schema.names]

@@ -80,7 +80,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked."""
-    return urls.judge(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return urls.judge(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ The machines are trained on a bounded sample of labelled texts for each
 language; every text is classified.
 
 Odd input: a null text or one without a letter is ``und``. Texts whose label is
-null are not learned from. A language without a known family is one of its own.
+null are not learned from; copies are learned from once. A language without a known family is one of its own.
 """
 
 from __future__ import annotations
@@ -50,14 +50,15 @@ def counts(block: Block) -> np.ndarray:
     data = block.data
     out = np.zeros((block.n_texts, CODES), np.float32)
     if len(data) > 2:
-        text = np.repeat(np.arange(block.n_texts), np.diff(block.text_offsets))[:-2] * CODES
+        text = np.repeat(np.arange(block.n_texts) * CODES, np.diff(block.text_offsets))
+        inside = text[:-2] == text[2:]
         # Small and capital letters count alike; so do all white space and digits.
         lowered = np.where((data >= 65) & (data <= 90), data + np.uint8(32), np.where((data >= 48) & (data <= 57), np.uint8(48), np.where(data < 33, np.uint8(32), data)))
         pairs = lowered[:-1].astype(np.uint16) * np.uint16(256) + lowered[1:]
         two = _TABLES[0][pairs[:-1]]
         three = _TABLES[1][pairs[:-1] ^ (lowered[2:].astype(np.uint16) * np.uint16(40503))]
-        size = out.size
-        out[:] = (np.bincount(text + two, minlength=size) + np.bincount(text + three, minlength=size)).reshape(out.shape)
+        text, size = text[:-2][inside], out.size
+        out[:] = (np.bincount(text + two[inside], minlength=size) + np.bincount(text + three[inside], minlength=size)).reshape(out.shape)
     return np.sqrt(out / np.maximum(out.sum(axis=1, keepdims=True), 1))
 
 
@@ -127,14 +128,14 @@ def train(docs: DataFrame, learn_from: Column | None = None, sample: int = SAMPL
     if not shares:
         return LanguageModel(np.zeros((0, CODES), np.float32), np.zeros(0, object))
     limit = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < limit * 1_000_000)
+    drawn = usable.where(F.pmod(F.xxhash64("doc_id", "text", F.lit("language")), F.lit(1_000_000)) < limit * 1_000_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [row.astype(np.float16).tobytes() for block in blocks(batch.column("text")) for row in counts(block)]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "x"])
 
-    rows = drawn.select("lang", "text").mapInArrow(run, "lang string, x binary").toArrow()
+    rows = drawn.select("lang", "text").distinct().mapInArrow(run, "lang string, x binary").toArrow()
     order = sorted(zip(rows["lang"].to_pylist(), rows["x"].to_pylist()))
     return LanguageModel(np.array([np.frombuffer(x, np.float16) for _, x in order], np.float32), np.array([v for v, _ in order], object))
 

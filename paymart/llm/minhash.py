@@ -14,7 +14,7 @@ shingle has one shingle of all its words. Equal texts have equal fingerprints.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from paymart.llm.buffers import blocks, mapped, scramble
 from paymart.llm.components import connected
+from paymart.llm.neighbours import beside_next
 from paymart.workspace import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -77,8 +78,9 @@ def near_duplicate_classes(docs: DataFrame, least_similarity: float = LEAST_SIMI
     proportion to its size.
     """
     checkpoint_root(docs.sparkSession)
-    kept = [c for c in docs.columns if c != "text"]
-    keyed = docs.withColumn("copy", F.xxhash64(F.coalesce("text", F.lit(""))))
+    kept = [c for c in docs.columns if c.lower() not in ("text", "class_id")]
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.select(F.struct(*kept).alias("own"), text.alias("text"), F.xxhash64(text).alias("copy"))
     rows = PERMUTATIONS // BANDS
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -102,9 +104,9 @@ def near_duplicate_classes(docs: DataFrame, least_similarity: float = LEAST_SIMI
     others = apart.select("band", "code", F.col("copy").alias("b"), F.col("root").alias("other"))
     rest = apart.withColumnRenamed("copy", "a").join(others, ["band", "code"]).where("root < other").select("a", "b")
     roots = connected(first.union(_verified(rest, sets, least_similarity)))
-    ids = keyed.select(*kept, "copy").join(roots, F.col("copy") == F.col("node"), "left").withColumn("_class", F.coalesce("root", "copy")).drop("node", "root", "copy")
-    smallest = ids.groupBy("_class").agg(F.min("doc_id").alias("class_id"))
-    return ids.join(smallest, "_class").select(*kept, "class_id")
+    ids = keyed.select("own", "copy").join(roots, F.col("copy") == F.col("node"), "left").select("own", F.coalesce("root", "copy").alias("class"))
+    smallest = ids.groupBy("class").agg(F.min("own.doc_id").alias("class_id"))
+    return ids.join(smallest, "class").select("own.*", "class_id")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, least_similarity: float) -> DataFrame:
@@ -127,14 +129,10 @@ def fingerprints_with_next(docs: DataFrame) -> DataFrame:
     fingerprint, edited_fingerprint, near_edited and near_next. It shows how the
     likeness of fingerprints follows edits of known size.
     """
-    from paymart.llm.neighbours import beside_next
-
     return beside_next(docs.select("doc_id", "text"), _compare_with_next, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
 
 
 def _compare_with_next(ids: pa.Array, texts: list[str], following: list[str]) -> pa.RecordBatch:
-    from hashlib import sha256
-
     edited = [t[: len(t) - len(t) // 3] + n[: len(t) // 3] for t, n in zip(texts, following)]
     own, changed = signatures(pa.array(texts, pa.large_string())), signatures(pa.array(edited, pa.large_string()))
     after = np.concatenate((own[1:], signatures(pa.array(following[-1:], pa.large_string()))))

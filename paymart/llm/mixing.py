@@ -24,7 +24,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.buffers import Block, blocks, small_batches
+from paymart.llm.buffers import Block, blocks, free_name, small_batches
 from paymart.workspace import checkpoint_root
 
 TOPICS = 8
@@ -143,7 +143,7 @@ def plan_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None
 def sample_mix(docs: DataFrame, mix: Mix, seed: int = 0, report: bool = False) -> DataFrame:
     """The documents that stay, with all their columns; with ``report`` instead doc_id,
     source, lang, topic, n_words, and ``chance``, by which each was drawn."""
-    names = docs.columns
+    names, place = docs.columns, free_name(docs, "drawn")
     drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,11 +151,11 @@ def sample_mix(docs: DataFrame, mix: Mix, seed: int = 0, report: bool = False) -
             found = [(np.diff(b.word_offsets), mix.topics(word_use(b))) for b in blocks(batch.column("text"))]
             n, topic = (np.concatenate(x) for x in zip(*found))
             chance = np.array([mix.chance(s, v, t) for s, v, t in zip(batch.column("source").to_pylist(), batch.column("lang").to_pylist(), topic.tolist())])
-            keep = pa.array(np.asarray(batch.column("_drawn")) < chance)
+            keep = pa.array(np.asarray(batch.column(place)) < chance)
             columns = {c: batch.column(c) for c in (("doc_id", "source", "lang") if report else names)}
             if report:
                 columns |= {"topic": pa.array(topic.astype(np.int32)), "n_words": pa.array(n, pa.int64()), "chance": pa.array(chance)}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns)).filter(keep)
 
     schema = docs.select("doc_id", "source", "lang", F.lit(0).alias("topic"), F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("chance")).schema if report else docs.schema
-    return docs.withColumn("_drawn", drawn).mapInArrow(run, schema)
+    return docs.withColumn(place, drawn).mapInArrow(run, schema)

@@ -30,19 +30,19 @@ def beside_next(docs: DataFrame, compare: Callable[[pa.Array, list[str], list[st
     place = F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300))
     placed = docs.withColumn("_place", place)
     cuts = placed.approxQuantile("_place", [i / ranges for i in range(1, ranges)], 0.25 / ranges)
+    if not cuts:
+        return spark.createDataFrame([], schema)
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="_place", outputCol="_range").transform(placed)
     firsts = {r["_range"]: r["_first"] for r in ranged.groupBy("_range").agg(F.max("_place").alias("_first")).collect()}
     order = sorted(firsts, reverse=True)
     # The first place of each range is wanted at the end of the range before it.
     before = {firsts[r]: order[i - 1] for i, r in enumerate(order)}
-    if not before:
-        return spark.createDataFrame([], schema)
     lookup = F.create_map(*(F.lit(x) for pair in before.items() for x in pair))
     copies = F.array(F.struct(F.col("_range").alias("r"), F.lit(False).alias("extra")), F.struct(lookup[F.col("_place")].alias("r"), F.lit(True).alias("extra")))
     dealt = ranged.select("doc_id", "text", "_place", F.explode(F.filter(copies, lambda c: c["r"].isNotNull())).alias("_to"))
-    dealt = dealt.select("doc_id", "text", F.col("_to.r").alias("r"), F.col("_to.extra").alias("extra"), "_place").repartition(partitions, "r")
-    in_order = dealt.sortWithinPartitions(F.desc("r"), "extra", F.desc("_place"), F.xxhash64("text"))
+    dealt = dealt.select("doc_id", "text", F.col("_to.r").alias("r"), F.col("_to.extra").alias("extra")).repartition(partitions, "r")
+    in_order = dealt.sortWithinPartitions(F.desc("r"), "extra", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: tuple | None = None  # the last row, whose next text is not known yet

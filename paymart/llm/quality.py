@@ -10,7 +10,8 @@ many of its words are new in it. The layers are trained together from document
 labels on a bounded sample of labelled documents; every document is scored.
 
 Odd input: a null or wordless text is a single passage without content and gets
-the score learned for such. Labels that are null are not learned from.
+the score learned for such. Labels that are null are not learned from; of several
+labels or texts of one id, one is. A column ``score`` of the input gives way.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.buffers import Block, blocks, set_columns, small_batches
+from paymart.llm.buffers import Block, blocks, ranges, set_columns, small_batches
 
 PASSAGE_WORDS = 80
 PAIR_CODES = 240
@@ -48,11 +49,11 @@ def passages(block: Block) -> tuple[np.ndarray, np.ndarray]:
     text_of_word = np.repeat(np.arange(block.n_texts), n_words)
     passage = offsets[text_of_word] + (np.arange(len(text_of_word)) - block.word_offsets[text_of_word]) // PASSAGE_WORDS
     first = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))
-    starts = block.word_starts[first]
-    ends = np.append(starts[1:], len(block.data))
-    data = block.data
-    pairs = _PAIR_TABLE[data[:-1].astype(np.uint16) * np.uint16(256) + data[1:]] if len(data) > 1 else np.zeros(0, np.int64)
-    of_pair = np.repeat(passage[first], np.diff(np.append(starts, len(data))))[: len(pairs)] if starts[0] == 0 else np.repeat(np.append(passage[first[:1]], passage[first]), np.concatenate(([starts[0]], ends - starts)))[: len(pairs)]
+    last = np.append(first[1:], len(passage)) - 1
+    size = block.word_ends[last] - block.word_starts[first] - 1
+    at = ranges(block.word_starts[first], size)
+    pairs = _PAIR_TABLE[block.data[at].astype(np.uint16) * np.uint16(256) + block.data[at + 1]]
+    of_pair = np.repeat(passage[first], size)
     seen = np.bincount(of_pair * PAIR_CODES + pairs, minlength=n * PAIR_CODES).reshape(n, PAIR_CODES)
     out[:, :PAIR_CODES] = np.sqrt(seen / np.maximum(seen.sum(axis=1, keepdims=True), 1)) * 4
     words = np.bincount(passage, minlength=n)
@@ -124,7 +125,7 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
     ``learn_from`` is a condition on doc_id for the documents to use. Of those, about
     ``sample`` are drawn by a hash of their id, which bounds what the driver holds.
     """
-    usable = labels.where(F.col("quality").isin(0, 1) & (F.lit(True) if learn_from is None else learn_from)).select("doc_id", F.col("quality").cast("int").alias("quality"))
+    usable = labels.where(F.col("quality").isin(0, 1) & (F.lit(True) if learn_from is None else learn_from)).groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
     share = sample / max(usable.count(), 1)
     drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
@@ -133,7 +134,8 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
             bags = [x[a:b].astype(np.float16).tobytes() for block in blocks(batch.column("text")) for x, o in [passages(block)] for a, b in zip(o[:-1], o[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(bags, pa.binary())], ["doc_id", "quality", "bag"])
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "quality", "text").mapInArrow(run, "doc_id long, quality int, bag binary").toArrow()
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    rows = texts.mapInArrow(run, "doc_id long, quality int, bag binary").toArrow()
     rows = rows.take(np.lexsort([[crc32(b) for b in rows["bag"].to_pylist()], np.asarray(rows["doc_id"])])) if rows.num_rows else rows
     marks = np.array(rows["quality"].to_pylist(), np.int64)
     if not len(marks):

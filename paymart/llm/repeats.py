@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.buffers import Block, Sequences, blocks, small_batches
+from paymart.llm.buffers import Block, Sequences, blocks, ranges, small_batches
 from paymart.workspace import checkpoint_root, new_run_dir
 
 WINDOW_WORDS = 35
@@ -37,11 +37,6 @@ SEED_WORDS = 8
 _STRETCHES = "row long, start int, n int, seed long, whole long, within int"
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The integers from each start on, as many as its count, one range after another."""
-    return np.arange(counts.sum()) + np.repeat(starts - np.concatenate(([0], np.cumsum(counts)[:-1])), counts)
-
-
 def _least_of_next(values: np.ndarray, width: int) -> np.ndarray:
     """At each place, the smallest of ``width`` values from there on."""
     done = 1
@@ -58,7 +53,7 @@ def _stretches(block: Block, window: int) -> dict[str, np.ndarray]:
     ``within`` tells of repeats inside a stretch: 0 none, 1 some of its windows, 2 all.
     """
     counts = np.maximum(np.diff(block.word_offsets) - window + 1, 0)
-    at = _ranges(block.word_offsets[:-1], counts)
+    at = ranges(block.word_offsets[:-1], counts)
     if not len(at):
         return {}
     words = Sequences(block.word_hashes())
@@ -69,7 +64,7 @@ def _stretches(block: Block, window: int) -> dict[str, np.ndarray]:
     n = np.diff(np.append(first, len(at)))
     start, seed = at[first], least[first]
     inner = n + window - SEED_WORDS
-    same = runs[_ranges(start, inner)] == np.repeat(seed, inner)
+    same = runs[ranges(start, inner)] == np.repeat(seed, inner)
     again = np.add.reduceat(same, np.concatenate(([0], np.cumsum(inner)[:-1]))) > 1
     within = np.zeros(len(n), np.int32)
     for i in np.flatnonzero(again & (n > 1)):
@@ -102,7 +97,7 @@ def _find_windows(window: int):
             for block in blocks(batch.column("text")):
                 listed = [(i, s["start"], s["n"]) for i in range(block.n_texts) for s in stretches[block.first_row + i]]
                 text, start, n = np.array(listed, np.int64).T
-                own = _ranges(start, n)
+                own = ranges(start, n)
                 at = own + np.repeat(block.word_offsets[text], n)
                 hashes = block.word_hashes()
                 one, two = (Sequences(h).hashes(at, at + window).view(np.int64) for h in (hashes, hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5)))

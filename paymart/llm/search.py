@@ -11,7 +11,8 @@ Words are lower-cased in A-Z. Every distinct word of a query counts once.
 
 Odd input: a null or wordless query finds nothing. Documents without a word of
 the query are not found. Ties go to the smaller doc_id; documents without an id
-are searched and come last among ties.
+are searched and come last among ties. Repeated rows are found as often as they
+occur; as queries, rows of one id are one query with the words of all.
 """
 
 from __future__ import annotations
@@ -20,16 +21,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.buffers import blocks, small_batches
+from paymart.llm.buffers import blocks, ranges, small_batches
 from paymart.workspace import checkpoint_root
 
 K1, B = 1.2, 0.75
 TOP = 10
 BLOCK_DOCS = 64
-SHARD_DOCS = 16_384
+#: Words in a shard, and queries that one task runs over it: about as many, which bounds its memory.
+SHARD_WORDS = 5_000_000
 QUERIES_AT_ONCE = 16_384
 
 
@@ -75,7 +77,7 @@ class Shard:
         here[here] = self.words[at[here]] == words[here]
         entry, idf = at[here], idf[here]
         n = self.entries[entry + 1] - self.entries[entry]
-        entries, idf = _spread(self.entries[entry], n), np.repeat(idf, n)
+        entries, idf = ranges(self.entries[entry], n), np.repeat(idf, n)
         bound = np.bincount(self.block[entries], self.most[entries] * idf, self.n_blocks)
         entries_by_block = np.argsort(self.block[entries], kind="stable")
         first = np.searchsorted(self.block[entries][entries_by_block], np.arange(self.n_blocks + 1))
@@ -85,9 +87,9 @@ class Shard:
             some = order[done : done + step]
             some = some[bound[some] >= floor * (1 - 1e-9)]
             done, step = done + step, step * 2
-            chosen = entries_by_block[_spread(first[some], first[some + 1] - first[some])]
+            chosen = entries_by_block[ranges(first[some], first[some + 1] - first[some])]
             size = self.at[entries[chosen] + 1] - self.at[entries[chosen]]
-            postings = _spread(self.at[entries[chosen]], size)
+            postings = ranges(self.at[entries[chosen]], size)
             total = np.bincount(self.doc[postings], self.weight[postings] * np.repeat(idf[chosen], size))
             new = np.flatnonzero(total > floor * (1 - 1e-9))
             docs, scores = np.append(docs, new), np.append(scores, total[new].round(9))
@@ -97,10 +99,6 @@ class Shard:
         return list(zip(docs.tolist(), scores.tolist()))
 
 
-def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
-
-
 def top_documents(docs: DataFrame, queries: Column, k: int = TOP) -> DataFrame:
     """query_id, rank, doc_id and score of the best ``k`` documents for each document
     of ``docs`` (doc_id, text) that the condition ``queries`` chooses."""
@@ -127,7 +125,7 @@ def top_documents(docs: DataFrame, queries: Column, k: int = TOP) -> DataFrame:
     n_docs, mean_length = whole[0] or 0, (whole[1] or 0) / max(whole[0] or 1, 1)
     idf = F.log1p((F.lit(n_docs) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weighed = asked.join(known.where("word != 0").select("word", idf.alias("idf")), "word").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("word", "idf"))).alias("words")).checkpoint()
-    shards, parts = max(-(-n_docs // SHARD_DOCS), 1), max(-(-weighed.count() // QUERIES_AT_ONCE), 1)
+    shards, parts = max(-(-(whole[1] or 0) // SHARD_WORDS), 1), max(-(-weighed.count() // QUERIES_AT_ONCE), 1)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")).withColumn("part", every(parts))
     sent = weighed.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")).withColumn("shard", every(shards))
@@ -137,12 +135,14 @@ def top_documents(docs: DataFrame, queries: Column, k: int = TOP) -> DataFrame:
         shard = Shard(texts["text"].combine_chunks(), mean_length)
         ranks = np.array([2**63 - 1 if i is None else i for i in ids], np.int64)
         found = []
-        for query, words in zip(wanted["query_id"].to_pylist(), wanted["words"]):
+        for words in wanted["words"]:
             fields = words.values
-            found += [(query, ids[d], s) for d, s in shard.best(np.asarray(fields.field("word")), np.asarray(fields.field("idf")), ranks, k)]
-        query, doc, score = zip(*found) if found else ((), (), ())
-        return pa.table({"query_id": pa.array(query, pa.int64()), "doc_id": pa.array(doc, pa.int64()), "score": pa.array(score, pa.float64())})
-
-    found = dealt.groupBy("shard", "part").cogroup(sent.groupBy("shard", "part")).applyInArrow(search, "query_id long, doc_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+            best = shard.best(np.asarray(fields.field("word")), np.asarray(fields.field("idf")), ranks, k)
+            found.append([{"below": -s, "no_id": ids[d] is None, "doc_id": ids[d]} for d, s in best])
+        kind = pa.list_(pa.struct([("below", pa.float64()), ("no_id", pa.bool_()), ("doc_id", pa.int64())]))
+        return pa.table({"query_id": wanted["query_id"], "best": pa.array(found, kind)})
+
+    found = dealt.groupBy("shard", "part").cogroup(sent.groupBy("shard", "part")).applyInArrow(search, "query_id long, best array<struct<below:double,no_id:boolean,doc_id:long>>")
+    merged = found.groupBy("query_id").agg(F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best"))
+    ranked = merged.select("query_id", F.posexplode("best").alias("at", "hit"))
+    return ranked.select("query_id", (F.col("at") + 1).alias("rank"), "hit.doc_id", (-F.col("hit.below")).alias("score"))

@@ -13,7 +13,8 @@ length. The Benjamini-Hochberg rule over the strings of all documents then
 bounds the share of false finds, so short strings need stronger evidence.
 
 Odd input: a null text counts as empty and holds nothing. Spans are in code
-points, with the end exclusive.
+points, with the end exclusive. Columns of the input with the name of a result
+column give way to it.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ LEAST_VALUE = 8
 #: A truly random string fails each of the three tests this seldom.
 STRUCTURE_LEVEL = 0.001
 #: The share of false finds among the strings found by their randomness.
-FALSE_SHARE = 0.001
+FALSE_SHARE = 0.01
 #: How often neighbouring characters of ordinary names differ in kind, at most.
 ORDINARY_CHANGES = 0.12
 ALPHABETS = {
@@ -116,7 +117,7 @@ _FOUND = "known array<struct<kind:string,start:int,end:int>>, tested array<struc
 
 def scan(docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` other than text, with the known spans and the tested strings of each text."""
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c.lower() not in ("text", "known", "tested")]
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     tests = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("p", pa.float64())]))
 

@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,26 +87,24 @@ def judge(pages: DataFrame, rules: list[Rule], sample: int = SAMPLE) -> DataFram
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``p_block``, the
     classifier's probability that an address is to be blocked."""
     checkpoint_root(pages.sparkSession)
-    ruled = apply_rules(split_url(pages), rules)
+    kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict", "p_block")]
+    ruled = apply_rules(split_url(pages.select(F.struct(*kept).alias("own"), "url")), rules)
     suffix = F.substring_index("host", ".", -1)
     # One row per host ending, from all labelled addresses.
     seen = ruled.where("ruled is not null").groupBy(suffix.alias("suffix"), "ruled").count()
     blocked = F.sum(F.when(F.col("ruled") == "block", F.col("count")).otherwise(0))
     suffixes = seen.groupBy("suffix").agg(((blocked + 1) / (F.sum("count") + 2)).alias("f_suffix"), F.log1p(F.sum("count")).alias("f_suffix_seen"))
-    described, names = _features(ruled)
-    described = described.withColumn("suffix", suffix).join(suffixes, "suffix", "left").fillna({"f_suffix": 0.5, "f_suffix_seen": 0.0}).drop("suffix")
-    names += ["f_suffix", "f_suffix_seen"]
-    result = [*pages.columns, "host", "path", "rule"]
+    result = lambda verdict, p_block: ["own.*", "host", "path", "rule", F.coalesce("ruled", verdict).alias("verdict"), p_block.alias("p_block")]
     totals = {r["ruled"]: r["n"] for r in seen.groupBy("ruled").agg(F.sum("count").alias("n")).collect()}
     if len(totals) < 2:
         only = next(iter(totals), "allow")
-        return ruled.select(*result, F.coalesce("ruled", F.lit(only)).alias("verdict"), F.lit(float(only == "block")).alias("p_block"))
-    vectors = VectorAssembler(inputCols=names, outputCol="_x")
+        return ruled.select(*result(F.lit(only), F.lit(float(only == "block"))))
+    described, names = _features(ruled)
+    described = described.withColumn("suffix", suffix).join(suffixes, "suffix", "left").fillna({"f_suffix": 0.5, "f_suffix_seen": 0.0})
+    vectors = VectorAssembler(inputCols=[*names, "f_suffix", "f_suffix_seen"], outputCol="x")
     drawn = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < sample / sum(totals.values()) * 1_000_000
-    learned = vectors.transform(described.where(F.col("ruled").isNotNull() & drawn)).select("_x", (F.col("ruled") == "block").cast("double").alias("_y"))
-    model = GBTClassifier(featuresCol="_x", labelCol="_y", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(learned.checkpoint())
-    model.setProbabilityCol("_p")
-    from pyspark.ml.functions import vector_to_array
-
-    judged = model.transform(vectors.transform(described)).withColumn("p_block", vector_to_array("_p")[1])
-    return judged.select(*result, F.coalesce("ruled", F.when(F.col("p_block") >= 0.5, "block").otherwise("allow")).alias("verdict"), "p_block")
+    labelled = described.where(F.col("ruled").isNotNull() & drawn).dropDuplicates(["url"])
+    learned = vectors.transform(labelled).select("x", (F.col("ruled") == "block").cast("double").alias("y"))
+    model = GBTClassifier(featuresCol="x", labelCol="y", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(learned.checkpoint())
+    p_block = vector_to_array(model.getProbabilityCol())[1]
+    return model.transform(vectors.transform(described)).select(*result(F.when(p_block >= 0.5, "block").otherwise("allow"), p_block))
