@@ -7,6 +7,7 @@ whole-stage code generation; nothing here calls back into Python per row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -38,14 +39,17 @@ def day_of(ts: str | Column) -> Column:
 def ntz(value: dt.date | dt.datetime | str) -> Column:
     """A TIMESTAMP_NTZ literal (Python datetimes would become zoned literals)."""
     if isinstance(value, dt.datetime):
-        text = value.strftime("%Y-%m-%d %H:%M:%S")
-    elif isinstance(value, dt.date):
-        text = value.strftime("%Y-%m-%d 00:00:00")
+        text = value.isoformat(" ", "seconds")
     else:
-        text = value
+        text = value.isoformat() if isinstance(value, dt.date) else value
     return F.lit(text).cast("timestamp_ntz")
 
 
+def day_literal(day: dt.date) -> Column:
+    """A DATE literal of any year (Python dates before the year 1000 would lose their zeros)."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def day_range(ts: str | Column, first: dt.date, last: dt.date | None = None) -> Column:
     """Half-open timestamp range covering the days first..last.
 
@@ -54,7 +58,15 @@ def day_range(ts: str | Column, first: dt.date, last: dt.date | None = None) ->
     """
     last = last or first
     c = col_of(ts)
-    return (c >= ntz(first)) & (c < ntz(last + dt.timedelta(days=1)))
+    start = c >= ntz(first)
+    return start if last == dt.date.max else start & (c < ntz(last + dt.timedelta(days=1)))
+
+
+def on_days(day: str | Column, days: Iterable[dt.date | None]) -> Column:
+    """Whether a day is one of the given ones; None among them stands for rows without a day."""
+    days = set(days)
+    known = F.coalesce(col_of(day).isin([day_literal(d) for d in sorted(days - {None})]), F.lit(False))
+    return known | col_of(day).isNull() if None in days else known
 
 
 def whole_seconds(ts: str | Column) -> Column:
@@ -96,10 +108,6 @@ def per_account_ratio(count: str, accounts: str, precision: int = 9) -> Column:
     )
 
 
-def utf8_bytes(c: str | Column) -> Column:
-    return F.octet_length(col_of(c))
-
-
 def first_failing(checks: list[tuple[str, Column]]) -> Column:
     """Name of the first column whose check is true, in the given order, else NULL."""
     expr = None

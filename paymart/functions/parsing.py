@@ -19,9 +19,10 @@ from paymart.functions.columns import col_of, first_failing
 # a run of anything but commas. A comma is appended to each line so that every
 # field, the last included, ends in one.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_INTEGER = r"^[+-]?[0-9]+$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# \z, unlike $, does not match before a final line break. There is no year 0.
+_INTEGER = r"^[+-]?[0-9]+\z"
+_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _unquote(field: Column) -> Column:
@@ -141,13 +142,7 @@ def _needs_quotes(text: Column) -> Column:
 
 def format_field(value: Column, dtype: DataType) -> Column:
     """Text of one field; NULL and the empty string become an empty field."""
-    if isinstance(dtype, TimestampNTZType):
-        micros = F.regexp_replace(F.date_format(value, "SSSSSS"), "0+$", "")
-        text = F.concat(
-            F.date_format(value, "yyyy-MM-dd HH:mm:ss"),
-            F.when(micros != "", F.concat(F.lit("."), micros)).otherwise(F.lit("")),
-        )
-    elif isinstance(dtype, StringType):
+    if isinstance(dtype, StringType):
         quoted = F.concat(F.lit('"'), F.regexp_replace(value, '"', '""'), F.lit('"'))
         text = F.when(_needs_quotes(value), quoted).otherwise(value)
     else:

@@ -153,11 +153,9 @@ def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 
 def import_transactions_day(spark: SparkSession, data_dir: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
-    """Staging day ``day`` of transactions after importing it (twice: a rerun changes nothing)."""
+    """Staging day ``day`` of transactions after importing it."""
     wh = _warehouse(spark, "import_transactions")
-    ops = tables.operations(spark, data_dir)
-    daily.import_transactions_day(wh, ops, day)
-    daily.import_transactions_day(wh, ops, day)
+    daily.import_transactions_day(wh, tables.operations(spark, data_dir), day)
     return wh.scan(TRANSACTIONS.name, day).drop("p_day")
 
 
@@ -239,9 +237,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_lines_and_publish(wh: Warehouse, operation_lines: DataFrame, currency_lines: DataFrame) -> None:
     lines.load_lines(wh, operation_lines, TRANSACTIONS)
     lines.load_lines(wh, currency_lines, CURRENCIES)
-    days = wh.days(TRANSACTIONS.name)
-    if days:
-        daily.refresh_mart_days(wh, days[0], days[-1])
+    daily.rebuild_mart_days(wh, wh.days(TRANSACTIONS.name))
 
 
 def lines_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,6 +247,16 @@ def lines_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.scan(daily.MART).drop("p_day")
 
 
+def catch_up_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart after late deliveries: built from the lines that had arrived when
+    each day's mart ran, then caught up on just the days the others touch."""
+    wh = _warehouse(spark, "catch_up")
+    both = [tables.operation_lines(spark, data_dir), tables.currency_lines(spark, data_dir)]
+    _load_lines_and_publish(wh, *map(lines.delivered_by_mart_run, both))
+    daily.load_late_lines(wh, *map(lines.delivered_late, both))
+    return wh.scan(daily.MART).drop("p_day")
+
+
 def mart_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart rows that drifted after late deliveries.
 
@@ -280,8 +286,27 @@ def export_day_csv(spark: SparkSession, data_dir: str, day: dt.date = EXAMPLE_DA
     return delimited.read_exported(spark, folder, TRANSACTIONS)
 
 
+def late_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, operations that arrived after rows of a later day, by days late."""
+    return reports.late_operations(tables.read_table(spark, data_dir, "operation_arrivals"))
+
+
 # Maintenance.
 
+def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of staging and mart tables filled with every day, before and after a reset."""
+    wh = _warehouse(spark, "reset")
+    daily.import_days(wh, tables.operations(spark, data_dir), TRANSACTIONS)
+    daily.import_days(wh, tables.currencies(spark, data_dir), CURRENCIES)
+    mart = metrics.global_metrics(wh.scan(TRANSACTIONS.name).drop("p_day"), wh.scan(CURRENCIES.name).drop("p_day"))
+    wh.replace_days(daily.MART, mart.withColumn("p_day", F.col("date_update").cast("date")))
+    names = [TRANSACTIONS.name, CURRENCIES.name, daily.MART]
+    before = [wh.scan(t).count() for t in names]
+    daily.reset_tables(wh)
+    rows = [(t, n, wh.scan(t).count()) for t, n in zip(names, before)]
+    return spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long")
+
+
 def compact_calendar(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2023, 1, 15)) -> DataFrame:
     """(tier, period, days, row_count) of a compacted copy of operations."""
     folder = workspace.new_run_dir(spark, "compact")
@@ -394,7 +419,8 @@ def join_daily_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine rows of the daily import over every stored day: the raw row,
     the reason and the failing column."""
-    wh = _staged_operations(spark, data_dir, "quarantine")
+    wh = _warehouse(spark, "quarantine")
+    daily.import_days(wh, tables.operations(spark, data_dir), TRANSACTIONS)
     return wh.scan(daily.rejects_table(TRANSACTIONS))
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from paymart.operators.metrics import GLOBAL_METRICS_SQL, MART_COLUMNS, converted_operations, global_metrics_from
 from paymart.operators.rates import daily_rate_totals, daily_rates, join_rate_totals
 from paymart.operators.reports import counted_with_day
-from paymart.operators.sizing import broadcast_if_small
 
 # DuckDB CTEs shared by the statements below: the rate table by day (`rates`),
 # counted operations with a day (`cnt`) and their same-day rate pairs (`pairs`).
@@ -198,7 +197,7 @@ def unconverted_operations(operations: DataFrame, currencies: DataFrame) -> Data
     """Completed operations with no same-day rate row, per day and currency."""
     keys = daily_rates(currencies).select("day", "currency_code").distinct()
     ops = counted_with_day(operations).where(F.col("currency_code").isNotNull())
-    missing = ops.join(broadcast_if_small(keys), ["day", "currency_code"], "left_anti")
+    missing = ops.join(F.broadcast(keys), ["day", "currency_code"], "left_anti")
     return missing.groupBy("day", "currency_code").agg(
         F.count(F.lit(1)).alias("operations"),
         F.count_distinct("sender").alias("senders"),

@@ -31,7 +31,6 @@ from paymart.functions.columns import (
     surrogate_id,
 )
 from paymart.operators.rates import daily_rates, join_daily_rate
-from paymart.operators.sizing import broadcast_if_small
 
 MART_COLUMNS = [
     "id",
@@ -307,7 +306,7 @@ def global_metrics_carried_rates(
     else:
         carried = rates_carried_forward(currencies, last, base)
     carried = carried.select("day", "currency_code", F.col("rate").alias("carried_rate"))
-    joined = ops.join(broadcast_if_small(carried), ["day", "currency_code"], "left")
+    joined = ops.join(F.broadcast(carried), ["day", "currency_code"], "left")
     rate = F.when(F.col("currency_code") == base, F.lit(Decimal("1.000")).cast("decimal(5,3)")).otherwise(
         F.col("carried_rate")
     )

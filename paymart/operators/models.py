@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from paymart.functions.columns import day_of
 from paymart.operators.rates import daily_rate_totals, join_rate_totals
 from paymart.operators.reports import counted_with_day
-from paymart.operators.sizing import broadcast_if_small
 from paymart.workspace import checkpoint_root
 
 # --- failure classifier -----------------------------------------------------
@@ -111,22 +110,18 @@ def amount_anomaly_scores(operations: DataFrame, currencies: DataFrame) -> DataF
     ops = join_rate_totals(counted_with_day(operations), daily_rate_totals(currencies)).where(
         F.col("amount").isNotNull()
     )
-    keys = ["sender", "currency_code"]
-    # Each sketch aggregate is checkpointed (to spark.checkpoint.dir) before
-    # its size check, so it is computed once and not again for the join.
-    checkpoint_root(operations.sparkSession)
-    med = ops.groupBy(*keys).agg(
+    # One key for both, so that rows without a currency form a pair of their own.
+    ops = ops.withColumn("pair", F.struct("sender", "currency_code"))
+    med = ops.groupBy("pair").agg(
         F.count(F.lit(1)).alias("history"),
         F.percentile_approx("amount", 0.5, 10_000).alias("median_amount"),
-    ).checkpoint()
-    # One row per (sender, currency): broadcast when its size allows, so the
-    # hot sender's rows are never shuffled onto one task for the join.
-    dev = ops.join(broadcast_if_small(med), keys).withColumn(
-        "abs_dev", F.abs(F.col("amount") - F.col("median_amount"))
     )
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("abs_dev", 0.5, 10_000).alias("mad")).checkpoint()
+    # Spark broadcasts the pairs if they are few, and splits a hot pair's rows if they are not.
+    checkpoint_root(operations.sparkSession)
+    dev = ops.join(med, "pair").withColumn("abs_dev", F.abs(F.col("amount") - F.col("median_amount"))).checkpoint()
+    mad = dev.groupBy("pair").agg(F.percentile_approx("abs_dev", 0.5, 10_000).alias("mad"))
     scale = F.greatest(F.col("mad") * F.lit(MAD_TO_SIGMA), F.lit(1.0))
-    scored = dev.join(broadcast_if_small(mad), keys)
+    scored = dev.join(mad, "pair")
     return scored.select(
         "operation_id",
         "sender",
@@ -146,8 +141,9 @@ def amount_anomaly_scores(operations: DataFrame, currencies: DataFrame) -> DataF
 
 def turnover_forecast(mart: DataFrame, horizon: int = 7, level_days: int = 7) -> DataFrame:
     """Per currency, a forecast of daily turnover for the ``horizon`` days after
-    the last mart day: the mean of the last ``level_days`` days times a
-    day-of-week factor (mean of that weekday over the mean of all days).
+    the last mart day: the mean over the last ``level_days`` days, in which a day
+    without operations counts as 0, times a day-of-week factor (mean of that
+    weekday over the mean of all days). All currencies get the same days.
 
     The mart has one row per day and currency, so every step here works on a
     table of days x currencies rows.
@@ -157,11 +153,11 @@ def turnover_forecast(mart: DataFrame, horizon: int = 7, level_days: int = 7) ->
         "currency_from",
         F.col("amount_total").cast("double").alias("amount"),
     ).where(F.col("amount").isNotNull())
-    last_day = F.max("day").over(Window.partitionBy("currency_from"))
-    with_last = daily.withColumn("last_day", last_day)
-    level = with_last.where(F.datediff("last_day", "day") < level_days).groupBy("currency_from", "last_day").agg(
-        F.avg("amount").alias("level"), F.count(F.lit(1)).alias("level_days")
-    )
+    last_day = daily.agg(F.max("day")).first()[0] or dt.date(1970, 1, 1)
+    recent = F.col("day") > F.date_sub(F.lit(last_day), level_days)
+    # Days on which no currency has a mart row, for want of quotes, tell nothing about turnover.
+    n_days = max(daily.where(recent).select("day").distinct().count(), 1)
+    level = daily.groupBy("currency_from").agg((F.sum(F.when(recent, F.col("amount")).otherwise(0.0)) / n_days).alias("level"))
     overall = daily.groupBy("currency_from").agg(
         F.avg("amount").alias("mean_all"), F.count(F.lit(1)).alias("history_days")
     )
@@ -171,7 +167,7 @@ def turnover_forecast(mart: DataFrame, horizon: int = 7, level_days: int = 7) ->
     horizon_days = level.select(
         "currency_from",
         "level",
-        F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon))).alias("day"),
+        F.explode(F.sequence(F.date_add(F.lit(last_day), 1), F.date_add(F.lit(last_day), horizon))).alias("day"),
     ).withColumn("weekday", F.dayofweek("day"))
     joined = horizon_days.join(overall, "currency_from").join(weekday, ["currency_from", "weekday"], "left")
     factor = F.when(
@@ -196,14 +192,24 @@ def sender_profiles(operations: DataFrame, currencies: DataFrame) -> DataFrame:
     """Per sender: volume, base-currency turnover, currencies, typical amount,
     share of night-time and of negative operations, and active days."""
     ops = join_rate_totals(counted_with_day(operations), daily_rate_totals(currencies))
-    hour = F.hour("transaction_dt")
-    agg = ops.groupBy("sender").agg(
-        F.count(F.lit(1)).alias("ops"),
-        F.sum(F.abs(F.col("value"))).cast("double").alias("turnover"),
+    hour, amount = F.hour("transaction_dt"), F.col("amount")
+    # Few rows are left per sender before its currencies and days are counted.
+    daily = ops.groupBy("sender", "currency_code", "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.abs(F.col("value"))).alias("turnover"),
+        F.sum(F.log1p(F.abs(amount.cast("double")))).alias("log_amounts"),
+        F.count("amount").alias("amounts"),
+        F.count_if(amount < 0).alias("negative"),
+        F.count_if((hour < 6) | (hour >= 22)).alias("night"),
+        F.count("transaction_dt").alias("timed"),
+    )
+    agg = daily.groupBy("sender").agg(
+        F.sum("n").alias("ops"),
+        F.sum("turnover").cast("double").alias("turnover"),
         F.count_distinct("currency_code").alias("currencies"),
-        F.avg(F.log1p(F.abs(F.col("amount").cast("double")))).alias("mean_log_amount"),
-        F.avg(((hour < 6) | (hour >= 22)).cast("double")).alias("night_share"),
-        F.avg((F.col("amount") < 0).cast("double")).alias("negative_share"),
+        F.try_divide(F.sum("log_amounts"), F.sum("amounts")).alias("mean_log_amount"),
+        F.try_divide(F.sum("night"), F.sum("timed")).alias("night_share"),
+        F.try_divide(F.sum("negative"), F.sum("amounts")).alias("negative_share"),
         F.count_distinct("day").alias("active_days"),
     )
     return agg.select(
@@ -213,7 +219,7 @@ def sender_profiles(operations: DataFrame, currencies: DataFrame) -> DataFrame:
         F.log1p(F.coalesce(F.col("turnover"), F.lit(0.0))).alias("log_turnover"),
         F.col("currencies").cast("double").alias("currencies"),
         F.coalesce(F.col("mean_log_amount"), F.lit(0.0)).alias("mean_log_amount"),
-        "night_share",
+        F.coalesce(F.col("night_share"), F.lit(0.0)).alias("night_share"),
         F.coalesce(F.col("negative_share"), F.lit(0.0)).alias("negative_share"),
         F.col("active_days").cast("double").alias("active_days"),
     )
@@ -221,7 +227,8 @@ def sender_profiles(operations: DataFrame, currencies: DataFrame) -> DataFrame:
 
 def sender_segments(operations: DataFrame, currencies: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """Senders clustered with k-means on standardised behaviour features."""
-    profiles = sender_profiles(operations, currencies)
+    checkpoint_root(operations.sparkSession)
+    profiles = sender_profiles(operations, currencies).checkpoint()
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")

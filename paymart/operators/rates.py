@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.columns import BASE_CURRENCY, day_of, day_range
-from paymart.operators.sizing import broadcast_if_small
 
 # Quotes into the base currency plus one identity quote per distinct quote time.
 RATES_TO_BASE_SQL = """
@@ -71,10 +70,10 @@ def join_daily_rate(operations: DataFrame, rates: DataFrame) -> DataFrame:
     """Inner join of operations (with ``day`` and ``currency_code``) to day rates.
 
     No match drops the operation; several rate rows repeat it, once per row.
-    The rate side is broadcast only after its row count is checked; beyond the
-    bound Spark shuffles both sides on (day, currency_code).
+    The rate side is broadcast: it has the quotes into one currency, so its size
+    is bounded by days and currencies and does not follow the operations.
     """
-    return operations.join(broadcast_if_small(rates), ["day", "currency_code"], "inner")
+    return operations.join(F.broadcast(rates), ["day", "currency_code"], "inner")
 
 
 def daily_rate_totals(currencies: DataFrame, base: int = BASE_CURRENCY) -> DataFrame:
@@ -98,6 +97,6 @@ def join_rate_totals(operations: DataFrame, totals: DataFrame) -> DataFrame:
     """Left join of operations (with ``day``, ``currency_code``) to
     :func:`daily_rate_totals`; adds ``value = amount * rate_sum`` and keeps every
     operation once. ``rate_rows`` is NULL where no same-day rate exists."""
-    return operations.join(broadcast_if_small(totals), ["day", "currency_code"], "left").withColumn(
+    return operations.join(F.broadcast(totals), ["day", "currency_code"], "left").withColumn(
         "value", F.col("amount") * F.col("rate_sum")
     )

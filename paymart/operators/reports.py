@@ -522,3 +522,46 @@ FROM operations o JOIN rates r
   ON r.day = CAST(o.transaction_dt AS DATE) AND r.currency_code = o.currency_code
 WHERE o.status = 'done' AND o.account_number_from > 0
 """
+
+
+# --- late arrivals -----------------------------------------------------------
+
+# DuckDB statement of the late arrivals per day and days late.
+LATE_OPERATIONS_SQL = """
+WITH a AS (
+  SELECT *, CAST(transaction_dt AS DATE) AS day FROM operation_arrivals
+  WHERE CAST(transaction_dt AS DATE) <= CAST(arrived_at AS DATE)
+), f AS (SELECT day, min(arrived_at) AS first_at FROM a GROUP BY day),
+l AS (SELECT a.*, (SELECT max(f.day) FROM f WHERE f.day > a.day AND f.first_at < a.arrived_at) AS latest FROM a)
+SELECT day, CAST(latest - day AS INTEGER) AS days_late, count(*) AS operations,
+       count(*) FILTER (WHERE status = 'done' AND account_number_from > 0) AS completed,
+       any_value(n) AS day_operations
+FROM l JOIN (SELECT day, count(*) AS n FROM a GROUP BY day) USING (day)
+WHERE latest IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def late_operations(arrivals: DataFrame) -> DataFrame:
+    """Per day and days late: operations that arrived after some row of a later
+    day, to size how many days back the nightly mart must re-run.
+
+    Rows dated after their arrival have a wrong clock and are left out. What a row
+    is compared with is the latest day that had begun to arrive before it. That is
+    a step function of time with one step per day, cut at midnight so that rows
+    find their step by the date they arrived.
+    """
+    rows = arrivals.withColumn("day", F.to_date("transaction_dt")).where(F.col("day") <= F.to_date("arrived_at"))
+    firsts = rows.groupBy("day").agg(F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"))
+    in_turn = Window.orderBy("first_at", "day")
+    steps = firsts.select(
+        "first_at",
+        F.max("day").over(in_turn).alias("begun"),
+        F.coalesce(F.lead("first_at").over(in_turn), F.max("last_at").over(Window.partitionBy())).alias("until"),
+    )
+    steps = steps.withColumn("date", F.explode(F.sequence(F.to_date("first_at"), F.to_date("until"))))
+    here = (F.to_date("arrived_at") == F.col("date")) & (F.col("arrived_at") > F.col("first_at")) & (F.col("arrived_at") <= F.col("until"))
+    late = rows.join(F.broadcast(steps), here).where(F.col("begun") > F.col("day"))
+    counted = late.groupBy("day", F.datediff("begun", "day").alias("days_late")).agg(
+        F.count(F.lit(1)).alias("operations"), F.count_if(completed()).alias("completed")
+    )
+    return counted.join(rows.groupBy("day").agg(F.count(F.lit(1)).alias("day_operations")), "day")

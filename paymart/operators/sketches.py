@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.operators.reports import counted_with_day
-from paymart.operators.sizing import broadcast_if_small
 
 # Relative standard deviation of the HyperLogLog++ estimate. A bound of 5 %
 # on every row is five standard deviations at 1 %.
@@ -77,7 +76,7 @@ def heavy_hitter_senders(operations: DataFrame, min_share: float = 0.01) -> Data
     )
     per_day = per_sender.groupBy("day").agg(F.sum("est_ops").alias("day_ops"))
     return (
-        per_sender.join(broadcast_if_small(per_day), "day")
+        per_sender.join(F.broadcast(per_day), "day")
         .where(F.col("est_ops") >= F.col("day_ops") * F.lit(min_share))
         .select("day", "sender", "est_ops", "day_ops")
     )
@@ -93,12 +92,12 @@ def stratified_sample(
     """Rows of each stratum kept with probability ``fraction``; strata with
     fewer than ``keep_below`` rows are kept whole (NULL is its own stratum).
 
-    The stratum sizes are one small aggregate, broadcast after a size check;
+    The stratum sizes are one aggregate, which Spark broadcasts if it is small;
     each row is then kept or dropped on its own, so nothing is gathered.
     """
     sizes = operations.groupBy(stratum).agg(F.count(F.lit(1)).alias("__n"))
     joined = operations.join(
-        broadcast_if_small(sizes), operations[stratum].eqNullSafe(sizes[stratum]), "inner"
+        sizes, operations[stratum].eqNullSafe(sizes[stratum]), "inner"
     ).drop(sizes[stratum])
     keep = (F.col("__n") < keep_below) | (F.rand(seed) < F.lit(fraction))
     return joined.where(keep).select(*operations.columns)

@@ -11,15 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.columns import BASE_CURRENCY, day_of, day_range
+from paymart.functions.columns import BASE_CURRENCY, day_literal, day_of, day_range, on_days
 from paymart.operators.metrics import global_metrics
 from paymart.operators.quality import QUARANTINE_COLUMNS, MartCheckError, classify, violations_by_day
 from paymart.schemas import CURRENCIES, GLOBAL_METRICS, REJECTS_SCHEMA, TRANSACTIONS, TableSpec
+from paymart.sources import layout
+from paymart.sources.lines import load_lines
 from paymart.sources.warehouse import Warehouse, scratch_copy
 
 log = logging.getLogger(__name__)
@@ -49,13 +52,6 @@ class DayReport:
     inserted: int = 0
 
 
-def _layout(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Spread rows over files by the spec's hash keys and sort each file."""
-    if spec.hash_keys:
-        df = df.repartition(*spec.hash_keys)
-    return df.sortWithinPartitions("p_day", *spec.sort_keys)
-
-
 def _split_counts(classified: DataFrame, by: str) -> dict:
     rows = classified.groupBy(by).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("rejected_reason").isNotNull()).alias("bad")
@@ -64,9 +60,10 @@ def _split_counts(classified: DataFrame, by: str) -> dict:
 
 
 def import_days(
-    wh: Warehouse, source: DataFrame, spec: TableSpec, first: dt.date, last: dt.date | None = None
+    wh: Warehouse, source: DataFrame, spec: TableSpec, first: dt.date | None = None, last: dt.date | None = None
 ) -> list[DayReport]:
-    """Copy days ``first``..``last`` of ``source`` into staging ``spec.name``.
+    """Copy days ``first``..``last`` of ``source`` into staging ``spec.name``;
+    without ``first``, every day that has rows.
 
     The extract is one range filter pushed to the source scan. Rows are
     classified once into a scratch copy; each day with source rows then has its
@@ -75,7 +72,7 @@ def import_days(
     rows keeps whatever staging holds for it.
     """
     last = last or first
-    extract = source.where(day_range(spec.day_column, first, last))
+    extract = source.where(day_range(spec.day_column, first, last) if first else F.col(spec.day_column).isNotNull())
     classified = classify(extract, spec).withColumn("p_day", day_of(spec.day_column))
     with scratch_copy(classified, f"import-{spec.name}") as rows:
         counts = _split_counts(rows, "p_day")
@@ -84,7 +81,7 @@ def import_days(
             return []
         good = rows.where(F.col("rejected_reason").isNull()).select(*spec.columns, "p_day")
         bad = rows.where(F.col("rejected_reason").isNotNull()).select(*QUARANTINE_COLUMNS, "p_day")
-        wh.replace_days(spec.name, _layout(good, spec))
+        wh.replace_days(spec.name, layout.by_day(good, spec, {d: n - b for d, (n, b) in counts.items()}))
         # A day whose source rows were all refused loads nothing: empty it.
         wh.drop_days(spec.name, [d for d, (n, b) in counts.items() if n == b])
         # Days with source rows but no rejects must lose their old rejects too.
@@ -108,40 +105,65 @@ def import_currencies_day(wh: Warehouse, currencies: DataFrame, day: dt.date) ->
     return import_days(wh, currencies, CURRENCIES, day)
 
 
-def _publish_mart(wh: Warehouse, result: DataFrame, first: dt.date, last: dt.date) -> dict[dt.date, int]:
+def _publish_mart(wh: Warehouse, result: DataFrame, days: list[dt.date]) -> dict[dt.date, int]:
     """Check the computed mart days and publish them in date order.
 
     Each day is checked on its own (non-NULL columns, unique id); the days
     before the first failing day are published, then the failure is raised
-    naming that day, whose stored rows stay as they were. A day of the range
+    naming that day, whose stored rows stay as they were. A day of ``days``
     with no result rows is cleared.
     """
     with scratch_copy(result.withColumn("p_day", F.col("date_update").cast("date")), "mart") as rows:
         checks = violations_by_day(rows)
         failed = next(((d, checks[d][1]) for d in sorted(checks) if checks[d][1]), None)
-        stop = failed[0] if failed else last + dt.timedelta(days=1)
-        wh.replace_days(MART, rows.where(F.col("p_day") < F.lit(stop)))
-        end = min(stop, last + dt.timedelta(days=1))
-        all_days = [first + dt.timedelta(days=i) for i in range((end - first).days)]
-        wh.drop_days(MART, [d for d in all_days if d not in checks])
+        wh.replace_days(MART, rows.where(F.col("p_day") < day_literal(failed[0])) if failed else rows)
+        wh.drop_days(MART, [d for d in days if d not in checks and (not failed or d < failed[0])])
     if failed:
         raise MartCheckError(f"mart day {failed[0]} fails its checks {failed[1]}; it keeps its stored rows")
     return {d: n for d, (n, _) in checks.items()}
 
 
-def refresh_mart_days(
-    wh: Warehouse, first: dt.date, last: dt.date | None = None, base: int = BASE_CURRENCY
-) -> dict[dt.date, int]:
-    """Rebuild mart days ``first``..``last`` from staging; returns rows inserted per day."""
-    last = last or first
-    ops = wh.scan(TRANSACTIONS.name, first, last)
-    cur = wh.scan(CURRENCIES.name, first, last)
-    inserted = _publish_mart(wh, global_metrics(ops, cur, base=base), first, last)
+def rebuild_mart_days(wh: Warehouse, days: Iterable[dt.date | None], base: int = BASE_CURRENCY) -> dict[dt.date, int]:
+    """Rebuild just the given mart days from staging; returns rows inserted per
+    day. None, the rows without a day, has no mart day."""
+    days = sorted(set(days) - {None})
+    ops, cur = (wh.scan(t.name).where(on_days("p_day", days)) for t in (TRANSACTIONS, CURRENCIES))
+    inserted = _publish_mart(wh, global_metrics(ops, cur, base=base), days)
     for day, n in sorted(inserted.items()):
         log.info("mart %s: inserted %d", day, n)
     return inserted
 
 
+def refresh_mart_days(
+    wh: Warehouse, first: dt.date, last: dt.date | None = None, base: int = BASE_CURRENCY
+) -> dict[dt.date, int]:
+    """Rebuild mart days ``first``..``last``: those that staging or the mart holds."""
+    stored = {*wh.days(TRANSACTIONS.name), *wh.days(MART)}
+    return rebuild_mart_days(wh, [d for d in stored if first <= d <= (last or first)], base)
+
+
+def load_late_lines(wh: Warehouse, operation_lines: DataFrame, currency_lines: DataFrame) -> list[dt.date]:
+    """Load export lines that arrived after their day's mart was built, then
+    rebuild only the mart days they touch; returns those days.
+
+    Touched are the lines' load days and every day on which rows of their chunks
+    stood in staging before or stand there now.
+    """
+    touched: set[dt.date | None] = set()
+    for lines, spec in ((operation_lines, TRANSACTIONS), (currency_lines, CURRENCIES)):
+        report = load_lines(wh, lines, spec)
+        touched.update(report.touched, (r["load_day"] for r in report.days))
+    rebuild_mart_days(wh, touched)
+    return sorted(touched - {None})
+
+
+def reset_tables(wh: Warehouse) -> None:
+    """Empty staging and the mart for a full reload: drop the tables with all
+    their rows and create them anew. No other step calls this."""
+    for spec in (TRANSACTIONS, CURRENCIES, GLOBAL_METRICS):
+        wh.reset(spec.name, spec.schema)
+
+
 def refresh_mart_day(wh: Warehouse, day: dt.date, base: int = BASE_CURRENCY) -> DataFrame:
     """Rebuild mart day ``day`` and return its stored rows."""
     refresh_mart_days(wh, day, day, base)

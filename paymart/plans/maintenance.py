@@ -13,8 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paymart.functions.columns import day_of
+from paymart.functions.columns import day_of, on_days
 from paymart.schemas import TRANSACTIONS, TableSpec
+from paymart.sources import layout
 from paymart.sources.warehouse import Warehouse, scratch_copy
 
 # --- calendar compaction ---------------------------------------------------
@@ -38,19 +39,18 @@ def compact_calendar(source: DataFrame, spec: TableSpec, as_of: dt.date, folder:
     """Write a copy of the rows with a time to the new folder ``folder``,
     partitioned by (tier, period).
 
-    Rows are shuffled by (tier, period) so each period is written by few
-    tasks into few files; a month or year period is much larger than a day,
-    so every period is also spread over 16 writers by a hash of the whole row
-    (deterministic, so a retried task writes the same rows).
+    Each period is written into as many files as its rows ask for. Rows are dealt
+    to them by a hash of the whole row, so a retried task writes the same rows.
     """
     day = day_of(spec.day_column)
     tier, period = calendar_tier(day, as_of)
     rows = source.where(F.col(spec.day_column).isNotNull()).select(
         "*", tier.alias("tier"), period.alias("period")
     )
-    spread = F.pmod(F.xxhash64(*source.columns), F.lit(16))
+    sizes = {r["period"]: r["count"] for r in rows.groupBy("period").count().collect()}
     # The copy goes to a new folder; an existing one is refused, never replaced.
-    rows.repartition("tier", "period", spread).write.partitionBy("tier", "period").parquet(folder)
+    dealt = rows.repartition("tier", "period", layout.file_number(rows, "period", sizes, []))
+    dealt.write.partitionBy("tier", "period").parquet(folder)
 
 
 def compaction_summary(copy: DataFrame, spec: TableSpec) -> DataFrame:
@@ -78,15 +78,12 @@ def cluster_layout(wh: Warehouse, spec: TableSpec = TRANSACTIONS) -> None:
     """Rewrite a staging table: rows of a day spread over files by the spec's
     hash keys and each file sorted by (time, id), NULL ids first.
 
-    The sorted rows go to a scratch copy first, because a table cannot be
-    overwritten while it is being read; then every stored day is replaced.
+    The rows go to a scratch copy first, because a table cannot be overwritten
+    while it is being read; they are sorted as they are written back.
     """
-    rows = wh.scan(spec.name)
-    laid_out = rows.repartition(*spec.hash_keys).sortWithinPartitions(
-        "p_day", *[F.asc_nulls_first(k) for k in spec.sort_keys]
-    )
-    with scratch_copy(laid_out, f"cluster-{spec.name}") as copy:
-        wh.replace_days(spec.name, copy)
+    with scratch_copy(wh.scan(spec.name), f"cluster-{spec.name}") as copy:
+        sizes = {r["p_day"]: r["count"] for r in copy.groupBy("p_day").count().collect()}
+        wh.replace_days(spec.name, layout.by_day(copy, spec, sizes))
 
 
 def files_sorted(wh: Warehouse, spec: TableSpec = TRANSACTIONS) -> DataFrame:
@@ -168,17 +165,11 @@ def merge_distinct(wh: Warehouse, table: str, rows: DataFrame, spec: TableSpec =
     days = [r[0] for r in new.select("p_day").distinct().collect()]
     if not days:
         return
-    known = [d for d in days if d is not None]
-    stored_days = set(wh.days(table))
-    has_null_day = wh.scan(table).where(F.col("p_day").isNull()).limit(1).count() > 0 if None in days else False
-    if not (stored_days.intersection(known) or has_null_day):
-        # Nothing stored for these days yet: write the new rows directly.
+    stored = wh.scan(table).where(on_days("p_day", days))
+    if stored.isEmpty():
         wh.replace_days(table, new.distinct())
         return
-    touched = F.col("p_day").isin(known)
-    if None in days:
-        touched = touched | F.col("p_day").isNull()
-    merged = wh.scan(table).where(touched).unionByName(new).distinct()
+    merged = stored.unionByName(new).distinct()
     # The table is read and overwritten in one statement, so the merge goes
     # through a scratch copy first.
     with scratch_copy(merged, f"distinct-{table}") as copy:

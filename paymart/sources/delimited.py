@@ -39,20 +39,13 @@ def export_day(
     """Write day ``day`` of ``source`` under ``folder/p_day=<day>/`` as text files
     of at most ``max_lines`` lines; returns the number of lines.
 
-    Only the files of that day are replaced on a rerun (dynamic partition
-    overwrite); other days in ``folder`` stay.
+    The files of that day are replaced on a rerun, also when the day has no rows
+    any more; other days in ``folder`` stay.
     """
-    lines = day_lines(source, spec, day)
-    if max_lines is None:
-        max_lines = default_max_lines(lines.count())
-    (
-        lines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", max_lines)
-        .partitionBy("p_day")
-        .text(folder)
-    )
-    return max_lines
+    lines = day_lines(source, spec, day).select("line")
+    n = lines.count()
+    lines.write.mode("overwrite").option("maxRecordsPerFile", max_lines or default_max_lines(n)).text(f"{folder}/p_day={day}")
+    return n
 
 
 def _read_records(spark, folder: str, spec: TableSpec) -> DataFrame:

@@ -1,10 +1,9 @@
 """Day-partitioned warehouse tables: staging, quarantine and mart.
 
 A :class:`Warehouse` is one Spark database whose tables are managed Parquet
-tables partitioned by ``p_day``. Days are replaced with ``INSERT OVERWRITE``:
-a statement with a fixed ``PARTITION (p_day = ...)`` replaces that one day and
-clears it when the result is empty; a dynamic ``PARTITION (p_day)`` replaces
-exactly the days present in the result. Removing days uses
+tables partitioned by ``p_day``. Days are replaced with ``INSERT OVERWRITE`` and a
+dynamic ``PARTITION (p_day)``, which replaces exactly the days present in the
+result. Removing days uses
 ``ALTER TABLE ... DROP PARTITION``, so Spark itself removes the files.
 
 Results are first written to a scratch folder under ``spark.checkpoint.dir``
@@ -19,7 +18,7 @@ import contextlib
 import datetime as dt
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +35,8 @@ def _ident(name: str) -> str:
     return f"`{name}`"
 
 
-def _day_literal(day: dt.date) -> str:
-    return f"DATE'{day.isoformat()}'"
+def _day_literal(day: dt.date | None) -> str:
+    return f"DATE'{day.isoformat()}'" if day else "null"
 
 
 class Warehouse:
@@ -96,16 +95,6 @@ class Warehouse:
         finally:
             self.spark.catalog.dropTempView(view)
 
-    def replace_day(self, table: str, df: DataFrame, day: dt.date) -> None:
-        """Replace day ``day`` of ``table`` with ``df`` (without ``p_day``); an
-        empty ``df`` clears the day. Other days are not touched."""
-        cols = ", ".join(_ident(c) for c in self.columns(table) if c != "p_day")
-        with self._view(df) as view:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (p_day = {_day_literal(day)}) "
-                f"SELECT {cols} FROM {view}"
-            )
-
     def replace_days(self, table: str, df: DataFrame) -> None:
         """Replace every day present in ``df`` (which carries ``p_day``); days
         absent from ``df`` keep their rows."""
@@ -127,11 +116,18 @@ class Warehouse:
         with self._view(df) as view:
             self.spark.sql(f"INSERT INTO {self.name(table)} SELECT {cols} FROM {view}")
 
-    def drop_days(self, table: str, days: list[dt.date]) -> None:
-        """Remove the given days of ``table``; missing days are ignored."""
+    def reset(self, table: str, schema: StructType) -> None:
+        """Drop ``table`` with its rows, if it exists, and create it anew."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.create(table, schema)
+
+    def drop_days(self, table: str, days: Iterable[dt.date | None]) -> None:
+        """Remove the given days of ``table``; missing days are ignored. None
+        stands for the rows without a day."""
+        days = set(days)
         if not days:
             return
-        specs = ", ".join(f"PARTITION (p_day = {_day_literal(d)})" for d in sorted(set(days)))
+        specs = ", ".join(f"PARTITION (p_day = {_day_literal(d)})" for d in days)
         self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
 
 

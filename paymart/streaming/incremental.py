@@ -3,15 +3,14 @@
 Every stream here reads new files of a landing folder with Structured
 Streaming and handles each micro-batch in ``foreachBatch``:
 
-1. What the batch contributes is landed under the stream's state folder as
-   partitions ``batch=<id>/p_day=<day>``, written with dynamic partition
-   overwrite: the raw export lines for the line loads, and for the
-   operation marts a partial aggregate (per day, currency and sender, or per
-   window and sender), which is far smaller than the rows. A micro-batch
-   replayed after a failure has the same id and rows, so it replaces its own
-   partitions and nothing is doubled.
-2. The days the batch touched are rebuilt from the landed data of those days
-   and replaced in the output table. Late rows, even days late, therefore
+1. What the batch contributes is landed under the stream's state folder: its
+   export lines for the line loads, and for the operation marts a partial
+   aggregate (per day, currency and sender, or per window and sender), which is
+   far smaller than the rows, in partitions ``batch=<id>/p_day=<day>``. A
+   micro-batch replayed after a failure has the same id and rows, so it
+   replaces its own files and nothing is doubled.
+2. The days the batch touched are rebuilt and replaced in the output table, from
+   the landed aggregates or the stored outcomes of the lines. Late rows, even days late, therefore
    update their day instead of being dropped, and no event-time state is
    held in memory.
 
@@ -30,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from paymart.functions.columns import completed, day_of
+from paymart.functions.columns import completed, day_of, on_days
 from paymart.operators.metrics import converted_operations, mart_columns
 from paymart.plans import daily
 from paymart.schemas import GLOBAL_METRICS, TRANSACTIONS, TableSpec
@@ -48,31 +47,6 @@ class StreamFolders:
         self.raw = f"{self.root}/raw"
 
 
-def _land(batch: DataFrame, batch_id: int, day: F.Column, raw: str) -> list:
-    """Write the batch under raw/batch=<id>/p_day=<day>; return its days."""
-    rows = batch.withColumn("p_day", day).withColumn("batch", F.lit(batch_id))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch", "p_day")
-        .parquet(raw)
-    )
-    return [r[0] for r in rows.select("p_day").distinct().collect()]
-
-
-def _raw_days(spark: SparkSession, raw: str, schema: StructType, days: list) -> DataFrame:
-    """All landed rows of the given days (partition-pruned), without the
-    bookkeeping columns."""
-    known = [d for d in days if d is not None]
-    cond = F.col("p_day").isin(known)
-    if None in days:
-        cond = cond | F.col("p_day").isNull()
-    landed = spark.read.schema(
-        StructType(schema.fields + [StructField("batch", LongType()), StructField("p_day", DateType())])
-    ).parquet(raw)
-    return landed.where(cond).drop("batch", "p_day")
-
-
 def run(
     spark: SparkSession,
     landing: str,
@@ -111,14 +85,15 @@ def stream_lines(
 ) -> DataFrame:
     """Load export lines as they arrive; returns the outcome of every counted line.
 
-    Each batch reloads the load days it touched from all their landed lines, so
-    a delivery that replaces a chunk, even days later, replaces its lines.
+    Each batch parses only its own lines. A delivery that replaces a chunk, even
+    days later, replaces its lines; one cut between batches is joined up again.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        days = _land(batch, batch_id, F.col("load_day"), folders.raw)
-        if days:
-            line_loads.load_lines(wh, _raw_days(spark, folders.raw, lines_schema, days), spec)
+        # The batch belongs to a session of its own; the tables are in this one.
+        arrived = f"{folders.raw}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(arrived)
+        line_loads.load_lines(wh, spark.read.schema(lines_schema).parquet(arrived), spec)
 
     line_loads.create_line_tables(wh, spec)
     run(spark, landing, lines_schema, folders, handle, files_per_batch)
@@ -366,11 +341,7 @@ def stream_distinct_operations(
         new = rows
         if path_exists(spark, output):
             days = [r[0] for r in rows.select("p_day").distinct().collect()]
-            known = [d for d in days if d is not None]
-            touched = F.col("p_day").isin(known)
-            if None in days:
-                touched = touched | F.col("p_day").isNull()
-            prior = spark.read.schema(full).parquet(output).where(touched & (F.col("batch") < batch_id))
+            prior = spark.read.schema(full).parquet(output).where(on_days("p_day", days) & (F.col("batch") < batch_id))
             match = [rows[c].eqNullSafe(prior[c]) for c in cols] + [rows["p_day"].eqNullSafe(prior["p_day"])]
             new = rows.join(prior, match, "left_anti")
         (

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-SOURCE_TABLES = ("operations", "currencies", "operation_lines", "currency_lines")
+SOURCE_TABLES = ("operations", "currencies", "operation_lines", "currency_lines", "operation_arrivals")
 
 
 def duck(data_folder: str) -> duckdb.DuckDBPyConnection:

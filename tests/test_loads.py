@@ -22,9 +22,9 @@ from paymart.sources import delimited, lines, tables
 from paymart.sources.warehouse import Warehouse
 
 DAY = dt.date(2022, 10, 9)
-INT = re.compile(r"^[+-]?[0-9]+$")
-TIME = re.compile(r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?$")
-RATE = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
+INT = re.compile(r"^[+-]?[0-9]+\Z")
+TIME = re.compile(r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?\Z")
+RATE = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?\Z")
 
 
 def py_fields(line):
@@ -190,11 +190,10 @@ def test_backfill_equals_daily_runs(spark, small_dir):
 def test_export_loads_back_unchanged(spark, odd_dir, tmp_path):
     ops = tables.operations(spark, odd_dir)
     folder = str(tmp_path / "export")
-    max_lines = delimited.export_day(ops, TRANSACTIONS, DAY, folder, max_lines=7)
-    assert max_lines == 7
+    written = delimited.export_day(ops, TRANSACTIONS, DAY, folder, max_lines=7)
     counts = delimited.file_line_counts(spark, folder, TRANSACTIONS).collect()
     back = delimited.read_exported(spark, folder, TRANSACTIONS)
-    assert back.count() == ops.where(ops.transaction_dt.cast("date") == DAY).count()
+    assert back.count() == written == ops.where(ops.transaction_dt.cast("date") == DAY).count()
     assert counts and all(r["lines"] <= 7 for r in counts)
     fake = back.selectExpr("1L AS batch_id", "0 AS line_no", "p_day AS load_day", "line")
     parsed = lines.parse_lines(fake, TRANSACTIONS).where("rejected_reason IS NULL")
