@@ -35,34 +35,39 @@ SHARD_WORDS = 5_000_000
 QUERIES_AT_ONCE = 16_384
 
 
-def word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_counts(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, word, count) of each distinct word of each text, in order of both, and all texts' lengths in words."""
-    found, lengths = [], []
-    for block in blocks(texts):
-        n = np.diff(block.word_offsets)
-        lengths.append(n)
-        text, word = np.repeat(np.arange(block.n_texts), n), block.word_hashes().view(np.int64)
-        order = np.lexsort((word, text))
-        text, word = text[order], word[order]
-        first = np.flatnonzero(np.concatenate((np.ones(min(len(text), 1), bool), (text[1:] != text[:-1]) | (word[1:] != word[:-1]))))
-        found.append((text[first] + block.first_row, word[first], np.diff(np.append(first, len(text)))))
-    if not found:
-        return (*(np.zeros(0, np.int64),) * 3, np.zeros(0, np.int64))
+    found, lengths, row = [(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int32))], [np.zeros(0, np.int64)], 0
+    for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
+        for block in blocks(chunk):
+            n = np.diff(block.word_offsets)
+            lengths.append(n)
+            text, word = np.repeat(np.arange(row, row + block.n_texts, dtype=np.int32), n), block.word_hashes().view(np.int64)
+            order = np.lexsort((word, text))
+            text, word = text[order], word[order]
+            first = np.flatnonzero(_new(text) | _new(word))
+            found.append((text[first], word[first], np.diff(np.append(first, len(text))).astype(np.int32)))
+            row += block.n_texts
     return (*(np.concatenate(x) for x in zip(*found)), np.concatenate(lengths))
 
 
+def _new(x: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it."""
+    return np.concatenate((np.ones(min(len(x), 1), bool), x[1:] != x[:-1]))
+
+
 class Shard:
     """An inverted index over some documents, with the largest weight of each block."""
 
-    def __init__(self, texts: pa.Array, mean_length: float):
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, mean_length: float):
         doc, word, count, length = word_counts(texts)
         norm = K1 * (1 - B + B * length / max(mean_length, 1e-9))
-        order = np.lexsort((doc, word))
-        self.doc, word = doc[order], word[order]
-        self.weight = (count * (K1 + 1) / (count + norm[doc]))[order]
+        weight = count * (K1 + 1) / (count + norm[doc])
+        order = np.argsort(word, kind="stable")  # documents stay in order within a word
+        self.doc, word, self.weight = doc[order], word[order], weight[order]
         block = self.doc // BLOCK_DOCS
         #: One entry for each word and block: its postings are at[i] up to at[i + 1].
-        self.at = np.flatnonzero(np.concatenate((np.ones(min(len(word), 1), bool), (word[1:] != word[:-1]) | (block[1:] != block[:-1]))))
+        self.at = np.flatnonzero(_new(word) | _new(block))
         self.most = np.maximum.reduceat(self.weight, self.at) if len(self.at) else np.zeros(0)
         self.block, of_entry = block[self.at], word[self.at]
         self.at = np.append(self.at, len(word))
@@ -123,8 +128,16 @@ def top_documents(docs: DataFrame, queries: Column, k: int = TOP) -> DataFrame:
     known = counts.join(asked.select("word").distinct().union(spark.range(1).select(F.col("id").alias("word"))), "word", "left_semi").checkpoint()
     whole = known.where("word = 0").agg(F.max("n"), F.max("total")).first()
     n_docs, mean_length = whole[0] or 0, (whole[1] or 0) / max(whole[0] or 1, 1)
-    idf = F.log1p((F.lit(n_docs) - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    weighed = asked.join(known.where("word != 0").select("word", idf.alias("idf")), "word").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("word", "idf"))).alias("words")).checkpoint()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A query's words and their document counts as bytes, since each shard gets a copy."""
+        for batch in batches:
+            lists = [x.values for x in batch.column("words")]
+            packed = [pa.array([np.asarray(x.field(c)).astype(kind).tobytes() for x in lists], pa.binary()) for c, kind in (("word", np.int64), ("n", np.int32))]
+            yield pa.RecordBatch.from_arrays([batch.column("query_id"), *packed], ["query_id", "words", "counts"])
+
+    listed = asked.join(known.where("word != 0").select("word", "n"), "word").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("words"))
+    weighed = listed.mapInArrow(pack, "query_id long, words binary, counts binary").checkpoint()
     shards, parts = max(-(-(whole[1] or 0) // SHARD_WORDS), 1), max(-(-weighed.count() // QUERIES_AT_ONCE), 1)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int")).withColumn("part", every(parts))
@@ -132,12 +145,12 @@ def top_documents(docs: DataFrame, queries: Column, k: int = TOP) -> DataFrame:
 
     def search(texts: pa.Table, wanted: pa.Table) -> pa.Table:
         ids = texts["doc_id"].to_pylist()
-        shard = Shard(texts["text"].combine_chunks(), mean_length)
+        shard = Shard(texts["text"], mean_length)
         ranks = np.array([2**63 - 1 if i is None else i for i in ids], np.int64)
         found = []
-        for words in wanted["words"]:
-            fields = words.values
-            best = shard.best(np.asarray(fields.field("word")), np.asarray(fields.field("idf")), ranks, k)
+        for words, counts in zip(wanted["words"], wanted["counts"]):
+            n = np.frombuffer(counts.as_buffer(), np.int32)
+            best = shard.best(np.frombuffer(words.as_buffer(), np.int64), np.log1p((n_docs - n + 0.5) / (n + 0.5)), ranks, k)
             found.append([{"below": -s, "no_id": ids[d] is None, "doc_id": ids[d]} for d, s in best])
         kind = pa.list_(pa.struct([("below", pa.float64()), ("no_id", pa.bool_()), ("doc_id", pa.int64())]))
         return pa.table({"query_id": wanted["query_id"], "best": pa.array(found, kind)})
