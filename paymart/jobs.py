@@ -132,6 +132,7 @@ unconverted_operations = _pairs_report(mart_reports.unconverted_operations)
 large_transfers = _pairs_report(mart_reports.large_transfers)
 account_net_position = _pairs_report(mart_reports.account_net_position)
 account_pair_flows = _pairs_report(mart_reports.account_pair_flows)
+mart_overcount = _pairs_report(mart_reports.mart_overcount)
 
 turnover_rolling_7d = _mart_report(mart_reports.turnover_rolling_7d)
 turnover_day_over_day = _mart_report(mart_reports.turnover_day_over_day)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paymart.functions.columns import round_to_long
 from paymart.operators.metrics import GLOBAL_METRICS_SQL, MART_COLUMNS, converted_operations, global_metrics_from
 from paymart.operators.rates import daily_rate_totals, daily_rates, join_rate_totals
 from paymart.operators.reports import counted_with_day
@@ -294,6 +295,60 @@ def account_pair_flows(operations: DataFrame, currencies: DataFrame) -> DataFram
     )
 
 
+MART_OVERCOUNT_SQL = f"""
+WITH dist AS (SELECT DISTINCT * FROM operations),
+last AS (SELECT operation_id, max(transaction_dt) AS last_dt FROM operations GROUP BY operation_id),
+latest AS (
+  SELECT dist.* FROM dist LEFT JOIN last USING (operation_id)
+  WHERE last_dt IS NULL OR transaction_dt IS NULL OR transaction_dt = last_dt
+), sets AS (
+  SELECT 'all' AS kind, * FROM operations
+  UNION ALL SELECT 'distinct', * FROM dist
+  UNION ALL SELECT 'latest', * FROM latest
+), {_DUCK_PAIRS.replace("FROM operations", "FROM sets")}
+SELECT day, currency_code AS currency_from,
+  count(*) FILTER (kind = 'all') AS cnt_transactions,
+  count(*) FILTER (kind = 'distinct') AS cnt_distinct,
+  count(*) FILTER (kind = 'latest') AS cnt_latest,
+  CAST(round(sum(value) FILTER (kind = 'all')) AS BIGINT) AS amount_total,
+  CAST(round(sum(value) FILTER (kind = 'distinct')) AS BIGINT) AS amount_distinct,
+  CAST(round(sum(value) FILTER (kind = 'latest')) AS BIGINT) AS amount_latest
+FROM pairs GROUP BY ALL
+"""
+
+
+def mart_overcount(operations: DataFrame, currencies: DataFrame) -> DataFrame:
+    """How much rows sent again and outdated versions of operations inflate the
+    mart: count and turnover per day and currency over all rows, over distinct
+    rows, and over the latest version of each operation alone.
+
+    Copies become one row with their number, so the join and the sums see each
+    distinct row once. Only completed ones are joined to their operation's last
+    time, which any later version sets, completed or not.
+    """
+    last = operations.where("operation_id IS NOT NULL").groupBy("operation_id").agg(F.max("transaction_dt").alias("last_dt"))
+    rows = operations.groupBy(*operations.columns).agg(F.count(F.lit(1)).alias("copies"))
+    converted = converted_operations(rows.join(last, "operation_id", "left"), currencies)
+    latest = F.coalesce(F.col("transaction_dt") >= F.col("last_dt"), F.lit(True))
+    return (
+        converted.groupBy("day", F.col("currency_code").alias("currency_from"))
+        .agg(
+            F.sum("copies").alias("cnt_transactions"),
+            F.count(F.lit(1)).alias("cnt_distinct"),
+            F.count_if(latest).alias("cnt_latest"),
+            F.sum(F.col("value") * F.col("copies")).alias("all_value"),
+            F.sum("value").alias("distinct_value"),
+            F.sum(F.when(latest, F.col("value"))).alias("latest_value"),
+        )
+        .select(
+            "day", "currency_from", "cnt_transactions", "cnt_distinct", "cnt_latest",
+            round_to_long("all_value").alias("amount_total"),
+            round_to_long("distinct_value").alias("amount_distinct"),
+            round_to_long("latest_value").alias("amount_latest"),
+        )
+    )
+
+
 MART_INTEGRITY_CHECK_SQL = f"""
 WITH {_DUCK_MART.split(', m AS')[0]},
 n AS (

@@ -39,6 +39,7 @@ CASES = [
     ("large_transfers", jobs.large_transfers, mr.LARGE_TRANSFERS_SQL),
     ("account_net_position", jobs.account_net_position, mr.ACCOUNT_NET_POSITION_SQL),
     ("account_pair_flows", jobs.account_pair_flows, mr.ACCOUNT_PAIR_FLOWS_SQL),
+    ("mart_overcount", jobs.mart_overcount, mr.MART_OVERCOUNT_SQL),
     ("turnover_rolling_7d", jobs.turnover_rolling_7d, mr.TURNOVER_ROLLING_7D_SQL),
     ("turnover_day_over_day", jobs.turnover_day_over_day, mr.TURNOVER_DAY_OVER_DAY_SQL),
     ("currency_share_of_day", jobs.currency_share_of_day, mr.CURRENCY_SHARE_OF_DAY_SQL),
