@@ -18,7 +18,7 @@ from paymart import workspace
 from paymart.operators import graph, mart_reports, metrics, models, quality, rate_reports, reports, sketches
 from paymart.functions.columns import BASE_CURRENCY, completed, day_range
 from paymart.operators.rates import rates_to_base as _rates_to_base
-from paymart.plans import daily, maintenance
+from paymart.plans import daily, history, maintenance
 from paymart.schemas import CURRENCIES, TRANSACTIONS
 from paymart.sources import delimited, lines, tables
 from paymart.sources.warehouse import Warehouse
@@ -345,8 +345,15 @@ def cluster_staging_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_operation_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per operation_id with its latest version."""
     wh = Warehouse.fresh(spark, "current_state")
-    maintenance.merge_versions(wh, tables.operations(spark, data_dir))
-    return maintenance.current_state(wh.scan(maintenance.VERSIONS).drop("p_day"))
+    history.merge_operations(wh, tables.operations(spark, data_dir))
+    return history.current_state(wh)
+
+
+def operation_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each operation had each status, late versions in their place."""
+    wh = Warehouse.fresh(spark, "status_history")
+    history.merge_statuses(wh, tables.read_table(spark, data_dir, "operation_arrivals"))
+    return history.status_periods(wh)
 
 
 # Sketches, samples, bursts and graphs.

@@ -465,37 +465,46 @@ def _micros(ts: str):
     return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
 
 
-def velocity_bursts(
-    operations: DataFrame, window_minutes: int = 10, min_ops: int = 10, bucket_minutes: int = 20
-) -> DataFrame:
+def velocity_bursts(operations: DataFrame, window_minutes: int = 10, min_ops: int = 10) -> DataFrame:
     """Senders whose completed operations reach ``min_ops`` within a sliding
     window of ``window_minutes`` ([t, t + window) for each of their rows t).
 
-    A sender can hold a large part of all rows, so the window is not keyed by
-    sender alone: rows are keyed by (sender, bucket of ``bucket_minutes``), and
-    each bucket also receives copies of the first ``window_minutes`` of the
-    next bucket, which are counted but not used as window starts. Every window
-    is thus complete inside one key; the largest key holds one sender's rows
-    of half an hour, at the cost of copying half of the rows once.
+    A sender can hold a large part of all rows, so rows meet only within a
+    minute. The window of t holds the whole minutes from its own on, less the
+    rows of its minute before t, plus those of the minute in which it ends that
+    come before its end. Rows are counted per time first, so repeats cost nothing.
     """
-    span = window_minutes * 60_000_000
-    bucket = bucket_minutes * 60_000_000
-    rows = counted_with_day(operations).select("sender", "transaction_dt", _micros("transaction_dt").alias("us"))
-    own = rows.withColumn("bucket", F.floor(F.col("us") / bucket)).withColumn("anchor", F.lit(True))
-    spill = (
-        own.where(F.col("us") - F.col("bucket") * bucket < span)
-        .withColumn("bucket", F.col("bucket") - 1)
-        .withColumn("anchor", F.lit(False))
+    minute, span = 60_000_000, window_minutes * 60_000_000
+    times = (
+        counted_with_day(operations)
+        .groupBy("sender", "transaction_dt")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("us", _micros("transaction_dt"))
+        .withColumn("minute", F.floor(F.col("us") / minute))
+    )
+    # At most one row per minute of a sender, however many operations it holds.
+    following = Window.partitionBy("sender").orderBy("minute").rangeBetween(0, window_minutes - 1)
+    whole = times.groupBy("sender", "minute").agg(F.sum("n").alias("n")).select("sender", "minute", F.sum("n").over(following).alias("whole"))
+    own = times.select("sender", "minute", "us", "transaction_dt", "n", (-F.col("n")).alias("change"))
+    ends = times.select(
+        "sender",
+        (F.col("minute") - window_minutes).alias("minute"),
+        (F.col("us") - span).alias("us"),
+        F.lit(None).cast("timestamp_ntz").alias("transaction_dt"),
+        F.lit(0).cast("long").alias("n"),
+        F.col("n").alias("change"),
     )
-    w = Window.partitionBy("sender", "bucket").orderBy("us").rangeBetween(0, span - 1)
+    before = Window.partitionBy("sender", "minute").orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
     counted = (
-        own.unionByName(spill)
-        .withColumn("ops", F.count(F.lit(1)).over(w))
-        .where(F.col("anchor"))
+        own.unionByName(ends)
+        .withColumn("change", F.coalesce(F.sum("change").over(before), F.lit(0)))
+        .where(F.col("n") > 0)
+        .join(whole, ["sender", "minute"])
+        .withColumn("ops", F.col("whole") + F.col("change"))
     )
     best = F.max(F.struct(F.col("ops"), F.bitwise_not("us").alias("inv"), F.col("transaction_dt")))
     per_sender = counted.groupBy("sender").agg(
-        best.alias("best"), F.count_if(F.col("ops") >= min_ops).alias("bursts")
+        best.alias("best"), F.sum(F.when(F.col("ops") >= min_ops, F.col("n")).otherwise(0)).alias("bursts")
     )
     return per_sender.where(F.col("best.ops") >= min_ops).select(
         "sender",

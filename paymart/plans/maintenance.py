@@ -1,6 +1,5 @@
 """Maintenance of stored tables: calendar compaction, purging days, clustered
-rewrites, guarded appends, upserts by id, and the current-state table of
-operations.
+rewrites, guarded appends and upserts by id.
 
 Each job touches only the days (or id buckets) its input names: days are
 replaced or dropped as whole partitions, never edited row by row.
@@ -139,83 +138,9 @@ def merge_by_key(wh: Warehouse, table: str, new_rows: DataFrame, key: str = "id"
     keys = new_rows.select(key).distinct()
     replaced_days = stored.join(keys, key, "left_semi").select("p_day")
     days = [r[0] for r in new_rows.select("p_day").union(replaced_days).distinct().collect()]
-    kept = stored.where(F.col("p_day").isin(days)).join(keys, key, "left_anti")
+    kept = stored.where(on_days("p_day", days)).join(keys, key, "left_anti")
     merged = kept.unionByName(new_rows.select(*stored.columns))
     with scratch_copy(merged, f"merge-{table}") as rows:
         wh.replace_days(table, rows)
         present = {r[0] for r in rows.select("p_day").distinct().collect()}
         wh.drop_days(table, [d for d in days if d not in present])
-
-
-# --- current state of operations -------------------------------------------
-
-VERSIONS = "operation_versions"
-
-
-def merge_distinct(wh: Warehouse, table: str, rows: DataFrame, spec: TableSpec = TRANSACTIONS) -> None:
-    """Merge rows into a table of distinct rows partitioned by the day of the
-    spec's time column (rows without a time in their own partition).
-
-    Each day present in ``rows`` is replaced by the distinct union of its stored
-    and new rows, so merging the same rows again changes nothing and the order
-    of merges does not matter. Only the touched days are read and rewritten.
-    """
-    wh.create(table, spec.schema)
-    new = rows.select(*spec.columns).withColumn("p_day", day_of(spec.day_column))
-    days = [r[0] for r in new.select("p_day").distinct().collect()]
-    if not days:
-        return
-    stored = wh.scan(table).where(on_days("p_day", days))
-    if stored.isEmpty():
-        wh.replace_days(table, new.distinct())
-        return
-    merged = stored.unionByName(new).distinct()
-    # The table is read and overwritten in one statement, so the merge goes
-    # through a scratch copy first.
-    with scratch_copy(merged, f"distinct-{table}") as copy:
-        wh.replace_days(table, copy)
-
-
-def merge_versions(wh: Warehouse, operations: DataFrame, spec: TableSpec = TRANSACTIONS) -> None:
-    """Merge operations rows (any days, any order) into the table of distinct
-    row versions of identified operations."""
-    merge_distinct(wh, VERSIONS, operations.where(F.col("operation_id").isNotNull()), spec)
-
-
-def current_state(versions: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
-    """One row per operation_id from its distinct versions.
-
-    The latest versions are those with the greatest non-NULL time (all of them
-    when every time is NULL). Each column takes the value the latest versions
-    share (NULL counts as a value); where they differ it is NULL and
-    ``conflict`` is true. ``versions`` counts the id's distinct rows.
-
-    Agreement is tested with counts, minimum and maximum (all NULL, or no NULL
-    and minimum equal to maximum), so one plain hash aggregate does it; the
-    window and the aggregate share the shuffle by id.
-    """
-    key, t = "operation_id", spec.day_column
-    per_id = Window.partitionBy(key)
-    latest = (
-        versions.withColumn("n_versions", F.count(F.lit(1)).over(per_id))
-        .withColumn("latest_t", F.max(t).over(per_id))
-        .where(F.col("latest_t").isNull() | (F.col(t) == F.col("latest_t")))
-    )
-    others = [c for c in spec.columns if c != key]
-    aggs = [F.count(F.lit(1)).alias("n"), F.max("n_versions").alias("versions")]
-    for c in others:
-        aggs += [F.count(c).alias(f"nn_{c}"), F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
-    grouped = latest.groupBy(key).agg(*aggs)
-
-    def agree(c: str) -> F.Column:
-        return (F.col(f"nn_{c}") == 0) | ((F.col(f"nn_{c}") == F.col("n")) & (F.col(f"lo_{c}") == F.col(f"hi_{c}")))
-
-    conflict = F.lit(False)
-    for c in others:
-        conflict = conflict | ~agree(c)
-    return grouped.select(
-        key,
-        *[F.when(agree(c), F.col(f"lo_{c}")).alias(c) for c in others],
-        conflict.alias("conflict"),
-        "versions",
-    )

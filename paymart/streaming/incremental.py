@@ -6,9 +6,10 @@ Streaming and handles each micro-batch in ``foreachBatch``:
 1. What the batch contributes is landed under the stream's state folder: its
    export lines for the line loads, and for the operation marts a partial
    aggregate (per day, currency and sender, or per window and sender), which is
-   far smaller than the rows, in partitions ``batch=<id>/p_day=<day>``. A
-   micro-batch replayed after a failure has the same id and rows, so it
-   replaces its own files and nothing is doubled.
+   far smaller than the rows. It is merged with what earlier batches landed for
+   the same days, and stored as ``p_day=<day>/batch=<id>``. A micro-batch
+   replayed after a failure has the same id and rows, so it starts from the same
+   earlier files, replaces its own, and nothing is doubled.
 2. The days the batch touched are rebuilt and replaced in the output table, from
    the landed aggregates or the stored outcomes of the lines. Late rows, even days late, therefore
    update their day instead of being dropped, and no event-time state is
@@ -29,13 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from paymart.functions.columns import completed, day_of, on_days
+from paymart.functions.columns import completed, day_of
 from paymart.operators.metrics import converted_operations, mart_columns
 from paymart.plans import daily
 from paymart.schemas import GLOBAL_METRICS, TRANSACTIONS, TableSpec
 from paymart.sources import lines as line_loads
-from paymart.sources.warehouse import Warehouse
-from paymart.workspace import path_exists
+from paymart.sources.warehouse import Warehouse, scratch_copy
+from paymart.workspace import delete_own_folder, path_exists
 
 
 class StreamFolders:
@@ -103,38 +104,52 @@ def stream_lines(
 # --- operations: marts, windows, alerts, distinct rows -------------------------
 
 
+#: Measures of the partial aggregates, which add up over batches. The other columns are keys.
+MEASURES = ("total", "n", "amount")
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _land_partials(part: DataFrame, batch_id: int, folder: str) -> list:
-    """Write a partial aggregate carrying ``p_day`` under
-    folder/batch=<id>/p_day=<day>; return the days it touched, from the
-    folder listing rather than by recomputing the batch."""
+    """Merge a partial aggregate carrying ``p_day`` with the latest files of its days
+    from earlier batches, write folder/p_day=<day>/batch=<id>, and return the days."""
+    spark = part.sparkSession
+    with scratch_copy(part, "partials") as new:
+        days = [r[0] for r in new.select("p_day").distinct().collect()]
+        earlier = [f"{folder}/p_day={d}/batch={b[-1]}" for d in days if (b := _batches(spark, folder, d, batch_id))]
+        if earlier:
+            stored = spark.read.option("basePath", folder).schema(_landed_schema(part.schema)).parquet(*earlier)
+            new = stored.drop("batch").unionByName(new)
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in part.schema if f.name in MEASURES]
+        merged = new.groupBy(*[c for c in part.columns if c not in MEASURES]).agg(*sums)
+        _write_batch(merged, batch_id, folder)
+    return days
+
+
+def _write_batch(rows: DataFrame, batch_id: int, folder: str) -> None:
+    """Write rows under folder/p_day=<day>/batch=<id>, in place of an earlier try of the same batch."""
     (
-        part.withColumn("batch", F.lit(batch_id).cast("long"))
+        rows.withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch", "p_day")
+        .partitionBy("p_day", "batch")
         .parquet(folder)
     )
-    return _listed_days(part.sparkSession, f"{folder}/batch={batch_id}")
 
 
-def _listed_days(spark: SparkSession, folder: str) -> list:
-    """Days of the ``p_day=<day>`` subfolders of ``folder`` (none if it is missing)."""
-    if not path_exists(spark, folder):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    days = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("p_day=") and "__HIVE_DEFAULT_PARTITION__" not in name:
-            days.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-    return sorted(days)
+def _landed_schema(schema: StructType) -> StructType:
+    fields = [f for f in schema.fields if f.name != "p_day"]
+    return StructType([*fields, StructField("p_day", DateType()), StructField("batch", LongType())])
 
 
-def _partials_of_days(spark: SparkSession, folder: str, schema: StructType, days: list) -> DataFrame:
-    full = StructType(schema.fields + [StructField("batch", LongType()), StructField("p_day", DateType())])
-    return spark.read.schema(full).parquet(folder).where(F.col("p_day").isin(days)).drop("batch")
+def _batches(spark: SparkSession, folder: str, day: dt.date | None, below: int) -> list[int]:
+    """Earlier batches than ``below`` with files of a day (None: rows without one), in order."""
+    path = f"{folder}/p_day={day or NO_DAY}"
+    if not path_exists(spark, path):
+        return []
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return sorted(b for n in names if n.startswith("batch=") and (b := int(n.split("=", 1)[1])) < below)
 
 
 def _stream_partials(
@@ -152,16 +167,24 @@ def _stream_partials(
 
     Rows only ever arrive, so a day's result only grows: every touched day has
     result rows at least where it had them before, and replacing the days
-    present in the result is enough.
+    present in the result is enough. A replay needs a day's latest files from
+    before its batch; this run deletes those it wrote earlier than that.
     """
+    written: dict[dt.date, list[int]] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = partial(batch)
         days = _land_partials(part, batch_id, folders.raw)
         if not days:
             return
-        stored = _partials_of_days(spark, folders.raw, part.drop("p_day").schema, days)
-        wh.replace_days(table, final(stored).where(F.col("p_day").isin(days)))
+        paths = [f"{folders.raw}/p_day={d}/batch={batch_id}" for d in days]
+        stored = spark.read.option("basePath", folders.raw).schema(_landed_schema(part.schema)).parquet(*paths)
+        wh.replace_days(table, final(stored.drop("batch")))
+        for d in days:
+            own = [*written.get(d, []), batch_id]
+            for b in own[:-2]:
+                delete_own_folder(spark, f"{folders.raw}/p_day={d}/batch={b}")
+            written[d] = own[-2:]
 
     run(spark, landing, TRANSACTIONS.schema, folders, handle, files_per_batch)
 
@@ -328,29 +351,23 @@ def stream_distinct_operations(
 ) -> DataFrame:
     """Each distinct operations row once, however late its repeats arrive.
 
-    Output files live under ``output/batch=<id>/p_day=<day>``. A batch writes
+    Output files live under ``output/p_day=<day>/batch=<id>``. A batch writes
     only its distinct rows that no earlier batch stored for the same day (a
-    null-safe anti join against the touched days of earlier batches), so the
+    null-safe anti join against the files of the touched days alone), so the
     output is append-only, and a replayed batch rewrites exactly its own files.
     """
     cols = TRANSACTIONS.columns
-    full = StructType(TRANSACTIONS.schema.fields + [StructField("batch", LongType()), StructField("p_day", DateType())])
+    full = _landed_schema(TRANSACTIONS.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*cols).distinct().withColumn("p_day", day_of("transaction_dt"))
-        new = rows
-        if path_exists(spark, output):
-            days = [r[0] for r in rows.select("p_day").distinct().collect()]
-            prior = spark.read.schema(full).parquet(output).where(on_days("p_day", days) & (F.col("batch") < batch_id))
-            match = [rows[c].eqNullSafe(prior[c]) for c in cols] + [rows["p_day"].eqNullSafe(prior["p_day"])]
-            new = rows.join(prior, match, "left_anti")
-        (
-            new.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch", "p_day")
-            .parquet(output)
-        )
+        days = [r[0] for r in rows.select("p_day").distinct().collect()]
+        earlier = [f"{output}/p_day={d or NO_DAY}/batch={b}" for d in days for b in _batches(spark, output, d, batch_id)]
+        if earlier:
+            prior = spark.read.option("basePath", output).schema(full).parquet(*earlier)
+            match = [rows[c].eqNullSafe(prior[c]) for c in [*cols, "p_day"]]
+            rows = rows.join(prior, match, "left_anti")
+        _write_batch(rows, batch_id, output)
 
     run(spark, landing, TRANSACTIONS.schema, folders, handle, files_per_batch)
     if not path_exists(spark, output):

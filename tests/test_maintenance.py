@@ -11,7 +11,7 @@ from support import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from paymart import jobs, workspace
-from paymart.plans import daily, maintenance
+from paymart.plans import daily, history, maintenance
 from paymart.schemas import TRANSACTIONS
 from paymart.sources import tables
 from paymart.sources.warehouse import Warehouse
@@ -116,6 +116,44 @@ def test_current_state_matches_duckdb_and_merge_order(spark, odd_dir):
     wh = Warehouse.fresh(spark, "test_state")
     for d in days + days[:3]:
         part = ops.where(F.col("d").eqNullSafe(F.lit(d))).drop("d")
-        maintenance.merge_versions(wh, part)
-    one_by_one = maintenance.current_state(wh.scan(maintenance.VERSIONS).drop("p_day"))
+        history.merge_operations(wh, part)
+    one_by_one = history.current_state(wh)
     assert sorted(map(tuple, one_by_one.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)
+
+
+def test_current_state_keeps_conflicts_and_untouched_days(spark):
+    # Made-up versions of two operations.
+    at = lambda day, hour=1: dt.datetime(2022, 10, day, hour)
+    row = lambda i, status, t, amount=1: (i, 1, 2, 420, "c", status, "t", amount, t)
+    wh = Warehouse.fresh(spark, "test_state_conflict")
+    merges = [
+        [row("a", "pending", at(2)), row("b", "done", at(1))],
+        [row("a", "done", at(2)), row("a", "new", None)],
+        [row("a", None, at(2))],
+        [row("a", "late", at(1))],
+    ]
+    for rows in [*merges, merges[1]]:
+        history.merge_operations(wh, spark.createDataFrame(rows, TRANSACTIONS.schema))
+    got = {r["operation_id"]: (r["status"], r["amount"], r["transaction_dt"], r["conflict"], r["versions"]) for r in history.current_state(wh).collect()}
+    assert got == {"a": (None, 1, at(2), True, 5), "b": ("done", 1, at(1), False, 1)}
+    history.merge_operations(wh, spark.createDataFrame([row("a", "final", at(3))], TRANSACTIONS.schema))
+    got = {r["operation_id"]: (r["status"], r["conflict"], r["versions"]) for r in history.current_state(wh).collect()}
+    assert got == {"a": ("final", False, 6), "b": ("done", False, 1)}
+    assert wh.scan(history.STATE).where("p_day = DATE'2022-10-02'").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_status_history_matches_duckdb(spark, folder, request):
+    path = request.getfixturevalue(folder)
+    got = jobs.operation_status_history(spark, path)
+    assert_same_rows(got, duck(path).sql(history.STATUS_HISTORY_SQL).fetchall(), got.columns)
+
+
+def test_status_history_of_any_merge_order(spark, odd_dir):
+    arrivals = tables.read_table(spark, odd_dir, "operation_arrivals")
+    hour = F.pmod(F.hash("arrival_id"), F.lit(4))
+    wh = Warehouse.fresh(spark, "test_history")
+    for part in (2, 0, 3, 1, 0):
+        history.merge_statuses(wh, arrivals.where(hour == part))
+    want = jobs.operation_status_history(spark, odd_dir).collect()
+    assert sorted(map(tuple, history.status_periods(wh).collect()), key=repr) == sorted(map(tuple, want), key=repr)
