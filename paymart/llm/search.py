@@ -29,7 +29,7 @@ from paymart.workspace import checkpoint_root
 
 K1, B = 1.2, 0.75
 TOP = 10
-BLOCK_DOCS = 64
+BLOCK_DOCS = 256
 #: Words in a shard, and queries that one task runs over it: about as many, which bounds its memory.
 SHARD_WORDS = 5_000_000
 QUERIES_AT_ONCE = 16_384
@@ -56,21 +56,39 @@ def _new(x: np.ndarray) -> np.ndarray:
     return np.concatenate((np.ones(min(len(x), 1), bool), x[1:] != x[:-1]))
 
 
+def _alike(text: np.ndarray, word: np.ndarray, count: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The texts in the order of their most frequent word, and of their length."""
+    most = np.zeros(len(length), np.int64)
+    by_count = np.lexsort((count, text))
+    last = np.flatnonzero(np.append(_new(text[by_count])[1:], np.ones(min(len(text), 1), bool)))
+    most[text[by_count[last]]] = word[by_count[last]]
+    return np.lexsort((length, most))
+
+
 class Shard:
     """An inverted index over some documents, with the largest weight of each block."""
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, mean_length: float):
         doc, word, count, length = word_counts(texts)
+        #: The text at each place of the index. Neighbours share their most frequent word, so that
+        #: texts of one language and kind fill whole blocks, which queries of another one skip.
+        self.texts = _alike(doc, word, count, length)
+        place = np.empty(len(length), np.int64)
+        place[self.texts] = np.arange(len(length))
         norm = K1 * (1 - B + B * length / max(mean_length, 1e-9))
         weight = count * (K1 + 1) / (count + norm[doc])
-        order = np.argsort(word, kind="stable")  # documents stay in order within a word
+        doc = place[doc]
+        order = np.lexsort((doc, word, doc // BLOCK_DOCS))
+        #: The postings of a block lie together, those of a word in it next to each other.
         self.doc, word, self.weight = doc[order], word[order], weight[order]
         block = self.doc // BLOCK_DOCS
-        #: One entry for each word and block: its postings are at[i] up to at[i + 1].
-        self.at = np.flatnonzero(_new(word) | _new(block))
-        self.most = np.maximum.reduceat(self.weight, self.at) if len(self.at) else np.zeros(0)
-        self.block, of_entry = block[self.at], word[self.at]
-        self.at = np.append(self.at, len(word))
+        at = np.flatnonzero(_new(word) | _new(block))
+        most = np.maximum.reduceat(self.weight, at) if len(at) else np.zeros(0)
+        #: One entry for each word and block, in order of words: its first posting, their number and largest weight.
+        by_word = np.argsort(word[at], kind="stable")
+        self.at, self.size, self.most = at[by_word], np.diff(np.append(at, len(word)))[by_word], most[by_word]
+        # Small numbers sort faster.
+        self.block, of_entry = block[self.at].astype(np.min_scalar_type(-(-len(length) // BLOCK_DOCS))), word[self.at]
         self.words, self.entries = np.unique(of_entry, return_index=True)
         self.entries = np.append(self.entries, len(of_entry))
         self.n_blocks = -(-len(length) // BLOCK_DOCS)
@@ -93,11 +111,13 @@ class Shard:
             some = some[bound[some] >= floor * (1 - 1e-9)]
             done, step = done + step, step * 2
             chosen = entries_by_block[ranges(first[some], first[some + 1] - first[some])]
-            size = self.at[entries[chosen] + 1] - self.at[entries[chosen]]
+            size = self.size[entries[chosen]]
             postings = ranges(self.at[entries[chosen]], size)
-            total = np.bincount(self.doc[postings], self.weight[postings] * np.repeat(idf[chosen], size))
+            weights = np.repeat(idf[chosen], size)
+            weights *= self.weight[postings]
+            total = np.bincount(self.doc[postings], weights)
             new = np.flatnonzero(total > floor * (1 - 1e-9))
-            docs, scores = np.append(docs, new), np.append(scores, total[new].round(9))
+            docs, scores = np.append(docs, self.texts[new]), np.append(scores, total[new].round(9))
             keep = np.lexsort((ranks[docs], -scores))[:k]
             docs, scores = docs[keep], scores[keep]
             floor = scores[-1] if len(scores) == k else 0.0
