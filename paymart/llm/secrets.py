@@ -35,7 +35,8 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: An equals sign only pads the end, so the value in NAME=value is a string of its own.
+LONG = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 LEAST_VALUE = 8
 #: A truly random string fails each of the three tests this seldom.
 STRUCTURE_LEVEL = 0.001
@@ -108,7 +109,7 @@ def tested_strings(text: str, known: list[tuple[str, int, int]]) -> list[tuple[i
         start, end = m.span()
         value = m[0].rstrip("=")
         if not any(s < end and start < e for _, s, e in known):
-            found.append((start, end, ordinary(value) if len(value) >= 20 and "=" not in value and structure(value) >= STRUCTURE_LEVEL else 1.0))
+            found.append((start, end, ordinary(value) if structure(value) >= STRUCTURE_LEVEL else 1.0))
     return found
 
 
