@@ -2,15 +2,16 @@
 
 Known forms are assignments to names such as ``password``, access key ids and
 long hexadecimal strings. Every other long unbroken string is tested. Its
-encoding (hexadecimal, base32 or base64) follows from its characters, and three
-tests look for structure that a random key lacks: a chi-squared test for even
-use of the alphabet, a runs test and a serial correlation test.
+encoding (letters, hexadecimal, base32, base36 or base64) follows from its
+characters. A chi-squared test for even use of the alphabet, a runs test and a
+serial correlation test sort out strings that no random generator would make.
 
-A string that passes could still be an ordinary name. Those seldom change between
-small letters, capitals and digits, so the number of changes gives the
-probability of such a string being ordinary text, which shrinks with its
-length. The Benjamini-Hochberg rule over the strings of all documents then
-bounds the share of false finds, so short strings need stronger evidence.
+A string that passes could still be an ordinary name. The same three properties,
+which characters it uses, how often their kind changes and how they follow each
+other, are weighed: how much likelier are they in a random key of the encoding
+than in ordinary text? One over that ratio bounds the probability of ordinary text
+looking so random. The Benjamini-Hochberg rule over the strings of all documents
+then bounds the share of false finds, so short strings need stronger evidence.
 
 Odd input: a null text counts as empty and holds nothing. Spans are in code
 points, with the end exclusive. Columns of the input with the name of a result
@@ -42,13 +43,34 @@ LEAST_VALUE = 8
 STRUCTURE_LEVEL = 0.001
 #: The share of false finds among the strings found by their randomness.
 FALSE_SHARE = 0.01
-#: How often neighbouring characters of ordinary names differ in kind, at most.
-ORDINARY_CHANGES = 0.12
+#: Smallest first. All but base64 hold letters of one case, which may be either.
 ALPHABETS = {
     "hex": "0123456789abcdef",
-    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "letters": "abcdefghijklmnopqrstuvwxyz",
+    "base32": "abcdefghijklmnopqrstuvwxyz234567",
+    "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+#: How often a capital, small letter, digit or sign follows each of these in long names, paths and addresses.
+KIND_AFTER = {
+    "A": {"A": 0.60, "a": 0.24, "0": 0.03, "+": 0.13},
+    "a": {"A": 0.07, "a": 0.77, "0": 0.03, "+": 0.13},
+    "0": {"A": 0.05, "a": 0.10, "0": 0.70, "+": 0.15},
+    "+": {"A": 0.25, "a": 0.55, "0": 0.15, "+": 0.05},
+}
+#: How rarely each letter follows another, a row for each first letter: a digit d stands for a share of
+#: about 2**-d. Counted over words in Dutch, English, French, German, Italian, Polish and Spanish.
+_RARITY = """
+55447656575343759343566866 37782888369378379457398969 38573992375588379574599975 36662777377666369556477976
+56445657576453658334667686 37763468288577369455488978 36662755497564469445477988 27662777397566369454487988
+45453558766453468544767896 27652678485665469746467996 26673775396576369544486988 36652768387466369754478968
+24772878397756349756588978 36433637386665469743567967 65546657686442549345564986 38673776498477359355488979
+48776989599878778776196999 36552757396655369544577965 46463765385566448643476966 37662775397667469455577957
+45554657466443659334777886 28781989399777389678689999 27663886397775479657698947 46453666396655539657653677
+35355667565544549534575987 27662977387764469766495946
+""".split()
+_SHARES = np.array([[2.0 ** -int(d) for d in row] for row in _RARITY])
+LETTER_AFTER = _SHARES / _SHARES.sum(axis=1, keepdims=True)
 MASK = "[secret]"
 
 
@@ -64,21 +86,21 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
 
 def encoding_of(value: str) -> str:
     """The smallest alphabet that covers a string; url-safe signs count as those of base64."""
-    if not set(value.lower()) - set(ALPHABETS["hex"]) and (value.islower() or value.isupper() or value.isdigit()):
-        return "hex"
-    return "base32" if not set(value) - set(ALPHABETS["base32"]) else "base64"
+    one_case = value in (value.lower(), value.upper())
+    return next((k for k, alphabet in ALPHABETS.items() if one_case and not set(value.lower()) - set(alphabet)), "base64")
 
 
 def structure(value: str) -> float:
     """The smallest p-value of the three tests for a random string of the inferred encoding."""
     kind = encoding_of(value)
     alphabet = ALPHABETS[kind]
-    clean = value.lower() if kind == "hex" else value.replace("-", "+").replace("_", "/")
+    clean = value.replace("-", "+").replace("_", "/") if kind == "base64" else value.lower()
     x = np.array([alphabet.index(c) for c in clean], float)
     n, size = len(x), len(alphabet)
-    # Chi-squared over eight equal parts of the alphabet, by Wilson and Hilferty's normal approximation.
+    # Chi-squared over eight parts of the alphabet, by Wilson and Hilferty's normal approximation.
     counts = np.bincount((x * 8 // size).astype(int), minlength=8)
-    chi = ((counts - n / 8) ** 2).sum() / (n / 8)
+    expected = n / size * np.bincount(np.arange(size) * 8 // size)
+    chi = ((counts - expected) ** 2 / expected).sum()
     uneven = ((chi / 7) ** (1 / 3) - (1 - 2 / 63)) / math.sqrt(2 / 63)
     high = x >= size / 2
     a, b = int(high.sum()), int(n - high.sum())
@@ -92,13 +114,23 @@ def structure(value: str) -> float:
 
 
 def ordinary(value: str) -> float:
-    """The probability that an ordinary name of this length changes between kinds of
-    characters this often. A capital before small letters is how words begin, so it doesn't count."""
+    """A bound on the probability that ordinary text looks this much like a random key of its encoding.
+
+    The ratio of a string's probabilities as a key and as ordinary text is 1 on
+    average over ordinary text, so it exceeds r there with a probability of at
+    most 1/r. The best of several encodings counts, hence their number as a factor.
+    """
     kinds = ["A" if c.isupper() else "a" if c.islower() else "0" if c.isdigit() else "+" for c in value]
-    changes = sum(a != b and "+" not in (a, b) and (a, b) != ("A", "a") for a, b in zip(kinds, kinds[1:]))
-    n, p = len(value) - 1, ORDINARY_CHANGES
-    log_p = [math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) + k * math.log(p) + (n - k) * math.log(1 - p) for k in range(changes, n + 1)]
-    return min(1.0, sum(map(math.exp, log_p)))
+    codes = [ord(c) - ord("a") for c in value.lower()]
+    as_text = 0.0
+    for i in range(1, len(value)):
+        as_text += math.log(KIND_AFTER[kinds[i - 1]][kinds[i]])
+        if kinds[i] in "0+":
+            as_text -= math.log(10 if kinds[i] == "0" else 4)
+        else:
+            as_text += math.log(LETTER_AFTER[codes[i - 1], codes[i]] if kinds[i - 1] in "Aa" else 1 / 26)
+    as_key = -(len(value) - 1) * math.log(len(ALPHABETS[encoding_of(value)]))
+    return math.exp(min(0.0, as_text - as_key + math.log(len(ALPHABETS))))
 
 
 def tested_strings(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int, float]]:
