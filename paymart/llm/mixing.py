@@ -6,11 +6,14 @@ of one of the three after another until all hold at once. The ratio of the raked
 the present weight, scaled to 1 at most, is the probability with which a document
 of the combination stays. A hash of the document decides, so reruns agree.
 
+Every source has a target of its own, however many there are: their weights stay in
+a DataFrame. Languages and topics are few, so the driver rakes their combinations.
+
 Topics are clusters of the documents' word use, found over all of them.
 
 Odd input: a null source or language is a group of its own. Documents without
 words stay with the probability of their combination, or always if no document
-of it has words. An empty table gives an empty result.
+of its source, or of its language and topic, has words. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,9 +33,8 @@ from paymart.workspace import checkpoint_root
 TOPICS = 8
 WORD_CODES = 512
 DIMENSIONS = 12
-#: Groups of each kind with a target share of their own. The smaller ones share one, as a single group.
-MOST_GROUPS = 256
-OTHER = "(other)"
+#: Up to so many sources are sent to every executor; more are joined by a shuffle.
+MOST_SENT = 1_000_000
 #: Targets are the present shares to this power, so that small groups gain and large ones lose.
 EVENNESS = 0.9
 TOLERANCE = 1e-6
@@ -96,17 +98,69 @@ def rake(cells: list[tuple[tuple[str, ...], float]], targets: list[dict[str, flo
 
 
 class Mix:
-    """What decides whether a document stays: the topics' centres, and a probability for each combination."""
+    """What decides whether a document stays: the topics' centres, a factor for each
+    language and topic, and one for each source in the DataFrame ``sources`` (source, factor)."""
+
+    def __init__(self, centres: np.ndarray, factors: dict[tuple[str, int], float], sources: DataFrame):
+        self.centres, self.factors, self.sources = centres, factors, sources
+
+
+def nearest(centres: np.ndarray, use: np.ndarray) -> np.ndarray:
+    return ((use[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+
 
-    def __init__(self, centres: np.ndarray, named: list[set[str]], chances: dict[tuple[str, str, str], float]):
-        self.centres, self.named, self.chances = centres, named, chances
+def _source_targets(cells: DataFrame, named: dict[str, float] | None) -> DataFrame:
+    """source, its cells, and ``target``, its share of the words. Sources that are not
+    ``named`` keep their present share of what the named ones leave."""
+    by_source = cells.groupBy("source").agg(F.collect_list("cell").alias("cell"), F.collect_list("n").alias("n"), F.sum("n").alias("words"))
+    if not named:
+        raised = by_source.withColumn("target", F.pow("words", F.lit(EVENNESS)))
+    else:
+        given = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in named.items()], "source string, given double")
+        by_source = by_source.join(F.broadcast(given), "source", "left").checkpoint()
+        left, taken = by_source.agg(F.sum(F.when(F.col("given").isNull(), F.col("words"))), F.sum("given")).first()
+        raised = by_source.withColumn("target", F.coalesce("given", F.col("words") / F.lit(left or 1.0) * F.lit(max(1 - (taken or 0.0), 0.0))))
+    raised = raised.select("source", "cell", "n", "target").checkpoint()
+    total = raised.agg(F.sum("target")).first()[0] or 1.0
+    return raised.withColumn("target", F.col("target") / F.lit(total))
 
-    def topics(self, use: np.ndarray) -> np.ndarray:
-        return ((use[:, None, :] - self.centres[None]) ** 2).sum(axis=2).argmin(axis=1)
 
-    def chance(self, source: str | None, lang: str | None, topic: int) -> float:
-        groups = [str(source), str(lang)]
-        return self.chances.get((*(g if g in named else OTHER for g, named in zip(groups, self.named)), str(topic)), 1.0)
+def _scaled(batch: pa.RecordBatch, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The factor that brings each source of a batch to its target; the source, number and words of each cell."""
+    cell, n = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("cell", "n"))
+    source = np.repeat(np.arange(batch.num_rows), batch.column("cell").value_lengths().to_numpy(zero_copy_only=False))
+    present = np.bincount(source, n * factors[cell], batch.num_rows)
+    return np.divide(batch.column("target").to_numpy(), present, out=np.zeros(batch.num_rows), where=present > 0), source, cell, n
+
+
+def _cell_weights(sources: DataFrame, factors: np.ndarray) -> np.ndarray:
+    """The weight of each language and topic once every source has its target."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = np.zeros(len(factors))
+        for batch in batches:
+            scale, source, cell, n = _scaled(batch, factors)
+            weights += np.bincount(cell, n * factors[cell] * scale[source], len(factors))
+        held = np.flatnonzero(weights)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), pa.array(weights[held])], ["cell", "weight"])
+
+    out = np.zeros(len(factors))
+    for r in sources.mapInArrow(run, "cell long, weight double").groupBy("cell").agg(F.sum("weight").alias("weight")).collect():
+        out[r["cell"]] = r["weight"]
+    return out
+
+
+def _source_factors(sources: DataFrame, before: np.ndarray, factors: np.ndarray) -> DataFrame:
+    """source, its factor, and the largest product with the factor of a language and topic that it has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scale, source, cell, _ = _scaled(batch, before)
+            most = np.zeros(batch.num_rows)
+            np.maximum.at(most, source, scale[source] * factors[cell])
+            yield pa.RecordBatch.from_arrays([batch.column("source"), pa.array(scale), pa.array(most)], ["source", "factor", "most"])
+
+    return sources.mapInArrow(run, "source string, factor double, most double")
 
 
 def plan_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, topics: int = TOPICS) -> Mix:
@@ -115,42 +169,54 @@ def plan_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None
     ``targets`` can name shares for groups of ``source``, ``lang`` and ``topic``; by
     default they follow from ``tempered_targets``.
     """
-    checkpoint_root(docs.sparkSession)
+    spark, targets = docs.sparkSession, targets or {}
+    checkpoint_root(spark)
     rows = described(docs).checkpoint()
     vectors = rows.select("source", "lang", "n_words", array_to_vector("use").alias("features"))
+    nothing = spark.createDataFrame([], "source string, factor double")
     if rows.isEmpty():
-        return Mix(np.zeros((1, DIMENSIONS)), [set(), set()], {})
+        return Mix(np.zeros((1, DIMENSIONS)), {}, nothing)
     model = KMeans(k=topics, seed=1, maxIter=10, initMode="random").fit(vectors)
     centres = np.array(model.clusterCenters())
-    of_topic = model.transform(vectors).select(F.coalesce("source", F.lit("None")).alias("source"), F.coalesce("lang", F.lit("None")).alias("lang"), F.col("prediction").cast("string").alias("topic"), "n_words")
-    counted = of_topic.groupBy("source", "lang", "topic").agg(F.sum("n_words").alias("n")).checkpoint()
-    named = [{r[0] for r in counted.groupBy(c).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), c).limit(MOST_GROUPS).collect()} for c in ("source", "lang")]
-    group = [F.when(F.col(c).isin(sorted(names)), F.col(c)).otherwise(OTHER).alias(c) for c, names in zip(("source", "lang"), named)]
-    # At most MOST_GROUPS + 1 sources and languages, so the driver gets a bounded number of combinations.
-    cells = [((r["source"], r["lang"], r["topic"]), float(r["n"])) for r in counted.select(*group, "topic", "n").groupBy("source", "lang", "topic").agg(F.sum("n").alias("n")).where("n > 0").collect()]
+    of_topic = model.transform(vectors).select(F.coalesce("source", F.lit("None")).alias("source"), F.coalesce("lang", F.lit("None")).alias("lang"), F.col("prediction").alias("topic"), "n_words")
+    counted = of_topic.groupBy("source", "lang", "topic").agg(F.sum("n_words").cast("double").alias("n")).where("n > 0").checkpoint()
+    groups = [(r["lang"], r["topic"], r["n"]) for r in counted.groupBy("lang", "topic").agg(F.sum("n").alias("n")).orderBy("lang", "topic").collect()]
+    if not groups:
+        return Mix(centres, {}, nothing)
+    numbered = spark.createDataFrame([(v, t, i) for i, (v, t, _) in enumerate(groups)], "lang string, topic int, cell long")
+    sources = _source_targets(counted.join(F.broadcast(numbered), ["lang", "topic"]), targets.get("source"))
     shares = []
-    for i, kind in enumerate(("source", "lang", "topic")):
+    for i, kind in enumerate(("lang", "topic")):
         words: dict[str, float] = {}
-        for cell, n in cells:
-            words[cell[i]] = words.get(cell[i], 0) + n
-        shares.append((targets or {}).get(kind) or tempered_targets(words))
-    raked = rake(cells, shares)
-    ratio = raked / np.array([n for _, n in cells])
-    chances = ratio / ratio.max(initial=1e-300)
-    return Mix(centres, named, dict(zip((c for c, _ in cells), chances.tolist())))
+        for group in groups:
+            words[str(group[i])] = words.get(str(group[i]), 0) + group[2]
+        shares.append(targets.get(kind) or tempered_targets(words))
+    factors, raked = np.ones(len(groups)), np.zeros(len(groups))
+    for _ in range(MOST_SWEEPS):
+        before, last = factors, raked
+        weights = _cell_weights(sources, factors)
+        raked = rake([((v, str(t)), w) for (v, t, _), w in zip(groups, weights.tolist())], shares)
+        factors = factors * np.divide(raked, weights, out=np.zeros(len(groups)), where=weights > 0)
+        if np.abs(raked - last).max() < TOLERANCE * raked.max():
+            break
+    fitted = _source_factors(sources, before, factors).checkpoint()
+    most = fitted.agg(F.max("most")).first()[0] or 1.0
+    return Mix(centres, {(v, t): f for (v, t, _), f in zip(groups, factors.tolist())}, fitted.select("source", (F.col("factor") / F.lit(most)).alias("factor")))
 
 
 def sample_mix(docs: DataFrame, mix: Mix, seed: int = 0, report: bool = False) -> DataFrame:
     """The documents that stay, with all their columns; with ``report`` instead doc_id,
     source, lang, topic, n_words, and ``chance``, by which each was drawn."""
-    names, place = docs.columns, free_name(docs, "drawn")
+    names, place, key, rate = docs.columns, *(free_name(docs, n) for n in ("drawn", "of_source", "factor"))
     drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    centres, factors = mix.centres, mix.factors
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [(np.diff(b.word_offsets), mix.topics(word_use(b))) for b in blocks(batch.column("text"))]
+            found = [(np.diff(b.word_offsets), nearest(centres, word_use(b))) for b in blocks(batch.column("text"))]
             n, topic = (np.concatenate(x) for x in zip(*found))
-            chance = np.array([mix.chance(s, v, t) for s, v, t in zip(batch.column("source").to_pylist(), batch.column("lang").to_pylist(), topic.tolist())])
+            pairs = zip(batch.column(rate).to_pylist(), batch.column("lang").to_pylist(), topic.tolist())
+            chance = np.array([1.0 if s is None or (str(v), t) not in factors else min(s * factors[str(v), t], 1.0) for s, v, t in pairs])
             keep = pa.array(np.asarray(batch.column(place)) < chance)
             columns = {c: batch.column(c) for c in (("doc_id", "source", "lang") if report else names)}
             if report:
@@ -158,4 +224,8 @@ def sample_mix(docs: DataFrame, mix: Mix, seed: int = 0, report: bool = False) -
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns)).filter(keep)
 
     schema = docs.select("doc_id", "source", "lang", F.lit(0).alias("topic"), F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("chance")).schema if report else docs.schema
-    return docs.withColumn(place, drawn).mapInArrow(run, schema)
+    sources = mix.sources.select(F.col("source").alias(key), F.col("factor").alias(rate))
+    if sources.limit(MOST_SENT + 1).count() <= MOST_SENT:
+        sources = F.broadcast(sources)
+    marked = docs.withColumn(place, drawn).join(sources, F.coalesce("source", F.lit("None")) == F.col(key), "left").drop(key)
+    return marked.mapInArrow(run, schema)

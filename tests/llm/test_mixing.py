@@ -40,6 +40,18 @@ def test_drawn_documents_come_near_the_targets(spark):
     assert drawn == mixing.sample_mix(docs, mix).collect()
 
 
+def test_every_source_has_its_own_target(spark):
+    sizes = {f"host{i}": 40 if i < 300 else 20 for i in range(400)}
+    rows = [(j, f"words of page {j} here", "en" if j % 3 else "de", host, 0) for host, n in sizes.items() for j in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    named = {"host0": 0.001, "host399": 0.003}
+    report = mixing.sample_mix(docs, mixing.plan_mix(docs, {"source": named}, topics=2), report=True)
+    chance = {(r["source"], r["lang"], r["topic"]): r["chance"] for r in report.collect()}
+    # The words of host399 weigh six times as much as those of host0, which has twice as many.
+    both = [(chance["host399", v, t], chance["host0", v, t]) for s, v, t in chance if s == "host0" and ("host399", v, t) in chance]
+    assert both and all(a / b == pytest.approx(6, rel=0.2) for a, b in both)
+
+
 def test_most_of_a_corpus_stays(spark, mid_dir):
     n = spark.read.parquet(f"{mid_dir}/documents.parquet").count()
     rows = jobs.mixed_documents(spark, mid_dir).collect()
