@@ -36,7 +36,7 @@ KEPT_FRAGMENTS = 400_000
 
 
 @cache
-def _byte_of() -> dict[str, int]:
+def bytes_of_characters() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in set(plain)]
@@ -54,7 +54,7 @@ class Codec:
         added = {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
         self._added = list(added.values())
         size = self._tokenizer.get_vocab_size()
-        byte_of = _byte_of()
+        byte_of = bytes_of_characters()
         self.token_bytes = [added.get(i) or bytes(byte_of[c] for c in self._tokenizer.id_to_token(i)) for i in range(size)]
         inside = np.zeros((256, 256), bool)
         for token in self.token_bytes:

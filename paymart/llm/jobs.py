@@ -12,10 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import bpe, language, minhash, mixing, quality, repeats, search, secrets, simhash, urls
+from paymart.llm import bpe, language, minhash, mixing, packing, quality, repeats, search, secrets, simhash, urls
 from paymart.llm.urls import Rule
 
 VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
 URL_RULES = [
     Rule("allow", "org", "/"),
     Rule("block", "example.org", "/es/"),
@@ -33,9 +34,9 @@ def _part(parts: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(parts))
 
 
-def vocabulary() -> str:
-    """The vocabulary file in the folder that TOKENIZER_DIR names."""
-    return bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+def vocabulary(name: str = VOCABULARY) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +93,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match best, for every fiftieth document as a query."""
     return search.top_documents(_table(spark, folder, "documents"), F.col("doc_id") % 50 == 0)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The training sequence and the place in it of each document, or of each piece of a long one."""
+    return packing.packing_report(_table(spark, folder, "documents"), vocabulary(WORD_VOCABULARY))
