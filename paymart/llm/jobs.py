@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.llm import bpe, language, minhash, mixing, packing, quality, repeats, search, secrets, simhash, urls
+from paymart.llm import bpe, language, minhash, mixing, packing, phrases, quality, repeats, search, secrets, simhash, urls
 from paymart.llm.urls import Rule
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -98,3 +98,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and the place in it of each document, or of each piece of a long one."""
     return packing.packing_report(_table(spark, folder, "documents"), vocabulary(WORD_VOCABULARY))
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
