@@ -40,7 +40,7 @@ TOP = 2000
 WITHIN_PERCENT = 80
 
 #: Words that a task holds at once.
-HELD_WORDS = 1_500_000
+HELD_WORDS = 600_000
 #: Occurrences that a hash partition is meant to have.
 PART_OCCURRENCES = 16_000_000
 #: Bits of the filter in all, and at most for each partition.
