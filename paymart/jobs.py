@@ -191,6 +191,22 @@ def backfill_range(
     )
 
 
+def refresh_recent_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart after every night on which a day of the source was among the last ones."""
+    wh = _warehouse(spark, "recent_days")
+    arrivals = tables.read_table(spark, data_dir, "operation_arrivals")
+    if span := _nights(arrivals):
+        daily.catch_up_nights(wh, arrivals, tables.currencies(spark, data_dir), *span)
+    return wh.scan(daily.MART).drop("p_day")
+
+
+def _nights(arrivals: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """The first and last night that import a day of ``arrivals``."""
+    day = F.col("transaction_dt").cast("date")
+    first, last = arrivals.agg(F.min(day), F.max(day)).first()
+    return first and (first + dt.timedelta(1), last + dt.timedelta(daily.RECENT_DAYS))
+
+
 # Export lines and their loads.
 
 def _load_lines(spark: SparkSession, raw: DataFrame, spec) -> DataFrame:
@@ -235,16 +251,10 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.duplicate_deliveries(tables.operation_lines(spark, data_dir))
 
 
-def _load_lines_and_publish(wh: Warehouse, operation_lines: DataFrame, currency_lines: DataFrame) -> None:
-    lines.load_lines(wh, operation_lines, TRANSACTIONS)
-    lines.load_lines(wh, currency_lines, CURRENCIES)
-    daily.rebuild_mart_days(wh, wh.days(TRANSACTIONS.name))
-
-
 def lines_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart built from what the operation and quote export lines load."""
     wh = _warehouse(spark, "lines_to_mart")
-    _load_lines_and_publish(wh, tables.operation_lines(spark, data_dir), tables.currency_lines(spark, data_dir))
+    daily.load_lines_to_mart(wh, tables.operation_lines(spark, data_dir), tables.currency_lines(spark, data_dir))
     return wh.scan(daily.MART).drop("p_day")
 
 
@@ -253,8 +263,8 @@ def catch_up_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     each day's mart ran, then caught up on just the days the others touch."""
     wh = _warehouse(spark, "catch_up")
     both = [tables.operation_lines(spark, data_dir), tables.currency_lines(spark, data_dir)]
-    _load_lines_and_publish(wh, *map(lines.delivered_by_mart_run, both))
-    daily.load_late_lines(wh, *map(lines.delivered_late, both))
+    daily.load_lines_to_mart(wh, *map(lines.delivered_by_mart_run, both))
+    daily.load_lines_to_mart(wh, *map(lines.delivered_late, both))
     return wh.scan(daily.MART).drop("p_day")
 
 
@@ -270,7 +280,7 @@ def mart_day_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "mart_day_diff")
     op_lines = tables.operation_lines(spark, data_dir)
     cur_lines = tables.currency_lines(spark, data_dir)
-    _load_lines_and_publish(wh, lines.delivered_by_mart_run(op_lines), lines.delivered_by_mart_run(cur_lines))
+    daily.load_lines_to_mart(wh, lines.delivered_by_mart_run(op_lines), lines.delivered_by_mart_run(cur_lines))
     lines.load_lines(wh, op_lines, TRANSACTIONS)
     lines.load_lines(wh, cur_lines, CURRENCIES)
     return mart_reports.mart_day_diff(

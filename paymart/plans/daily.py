@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.columns import BASE_CURRENCY, day_literal, day_of, day_range, on_days
+from paymart.functions.columns import BASE_CURRENCY, day_literal, day_of, day_range, ntz, on_days
 from paymart.operators.metrics import global_metrics
 from paymart.operators.quality import QUARANTINE_COLUMNS, MartCheckError, classify, violations_by_day
 from paymart.schemas import CURRENCIES, GLOBAL_METRICS, REJECTS_SCHEMA, TRANSACTIONS, TableSpec
@@ -28,6 +28,8 @@ from paymart.sources.warehouse import Warehouse, scratch_copy
 log = logging.getLogger(__name__)
 
 MART = GLOBAL_METRICS.name
+#: Days that the nightly job imports again.
+RECENT_DAYS = 3
 
 
 def rejects_table(spec: TableSpec) -> str:
@@ -81,7 +83,7 @@ def import_days(
             return []
         good = rows.where(F.col("rejected_reason").isNull()).select(*spec.columns, "p_day")
         bad = rows.where(F.col("rejected_reason").isNotNull()).select(*QUARANTINE_COLUMNS, "p_day")
-        wh.replace_days(spec.name, layout.by_day(good, spec, {d: n - b for d, (n, b) in counts.items()}))
+        wh.replace_days(spec.name, layout.by_day(good, spec, {d: n - b for d, (n, b) in counts.items()}), arranged=True)
         # A day whose source rows were all refused loads nothing: empty it.
         wh.drop_days(spec.name, [d for d, (n, b) in counts.items() if n == b])
         # Days with source rows but no rejects must lose their old rejects too.
@@ -105,46 +107,64 @@ def import_currencies_day(wh: Warehouse, currencies: DataFrame, day: dt.date) ->
     return import_days(wh, currencies, CURRENCIES, day)
 
 
-def _publish_mart(wh: Warehouse, result: DataFrame, days: list[dt.date]) -> dict[dt.date, int]:
-    """Check the computed mart days and publish them in date order.
+@dataclass
+class MartReport:
+    """Rows inserted per mart day, and what is wrong with days that keep their stored rows."""
+
+    inserted: dict[dt.date, int]
+    failed: dict[dt.date, dict[str, int]]
+
+
+def _publish_mart(wh: Warehouse, result: DataFrame, days: list[dt.date], go_on: bool = False) -> MartReport:
+    """Check the computed mart days and publish them.
 
-    Each day is checked on its own (non-NULL columns, unique id); the days
-    before the first failing day are published, then the failure is raised
-    naming that day, whose stored rows stay as they were. A day of ``days``
-    with no result rows is cleared.
+    Each day is checked on its own (non-NULL columns, unique id). A failing day keeps
+    its stored rows. The days after it are published only if the job is to ``go_on``;
+    otherwise the failure is raised once those before it are. A day of ``days`` with no
+    result rows is cleared.
     """
     with scratch_copy(result.withColumn("p_day", F.col("date_update").cast("date")), "mart") as rows:
         checks = violations_by_day(rows)
-        failed = next(((d, checks[d][1]) for d in sorted(checks) if checks[d][1]), None)
-        wh.replace_days(MART, rows.where(F.col("p_day") < day_literal(failed[0])) if failed else rows)
-        wh.drop_days(MART, [d for d in days if d not in checks and (not failed or d < failed[0])])
-    if failed:
-        raise MartCheckError(f"mart day {failed[0]} fails its checks {failed[1]}; it keeps its stored rows")
-    return {d: n for d, (n, _) in checks.items()}
-
-
-def rebuild_mart_days(wh: Warehouse, days: Iterable[dt.date | None], base: int = BASE_CURRENCY) -> dict[dt.date, int]:
-    """Rebuild just the given mart days from staging; returns rows inserted per
-    day. None, the rows without a day, has no mart day."""
+        failed = {d: checks[d][1] for d in sorted(checks) if checks[d][1]}
+        first = min(failed, default=None)
+        if go_on:
+            rows = rows.where(~on_days("p_day", failed))
+        elif failed:
+            rows = rows.where(F.col("p_day") < day_literal(first))
+        wh.replace_days(MART, rows)
+        wh.drop_days(MART, [d for d in days if d not in checks and (go_on or not failed or d < first)])
+    if failed and not go_on:
+        raise MartCheckError(f"mart day {first} fails its checks {failed[first]}; it keeps its stored rows")
+    return MartReport({d: n for d, (n, _) in checks.items() if d not in failed}, failed)
+
+
+def rebuild_mart_days(
+    wh: Warehouse, days: Iterable[dt.date | None], base: int = BASE_CURRENCY, go_on: bool = False
+) -> MartReport:
+    """Rebuild just the given mart days from staging. None, the rows without a day,
+    has no mart day. With ``go_on``, a day that fails its checks is reported and
+    the others are published."""
     days = sorted(set(days) - {None})
     ops, cur = (wh.scan(t.name).where(on_days("p_day", days)) for t in (TRANSACTIONS, CURRENCIES))
-    inserted = _publish_mart(wh, global_metrics(ops, cur, base=base), days)
-    for day, n in sorted(inserted.items()):
+    report = _publish_mart(wh, global_metrics(ops, cur, base=base), days, go_on)
+    for day, n in sorted(report.inserted.items()):
         log.info("mart %s: inserted %d", day, n)
-    return inserted
+    for day, wrong in report.failed.items():
+        log.error("mart %s: fails its checks %s, stored rows kept", day, wrong)
+    return report
 
 
 def refresh_mart_days(
-    wh: Warehouse, first: dt.date, last: dt.date | None = None, base: int = BASE_CURRENCY
-) -> dict[dt.date, int]:
+    wh: Warehouse, first: dt.date, last: dt.date | None = None, base: int = BASE_CURRENCY, go_on: bool = False
+) -> MartReport:
     """Rebuild mart days ``first``..``last``: those that staging or the mart holds."""
     stored = {*wh.days(TRANSACTIONS.name), *wh.days(MART)}
-    return rebuild_mart_days(wh, [d for d in stored if first <= d <= (last or first)], base)
+    return rebuild_mart_days(wh, [d for d in stored if first <= d <= (last or first)], base, go_on)
 
 
-def load_late_lines(wh: Warehouse, operation_lines: DataFrame, currency_lines: DataFrame) -> list[dt.date]:
-    """Load export lines that arrived after their day's mart was built, then
-    rebuild only the mart days they touch; returns those days.
+def load_lines_to_mart(wh: Warehouse, operation_lines: DataFrame, currency_lines: DataFrame) -> list[dt.date]:
+    """Load export lines, be they of new days or late ones, and rebuild just the
+    mart days they touch; returns those days.
 
     Touched are the lines' load days and every day on which rows of their chunks
     stood in staging before or stand there now.
@@ -197,3 +217,46 @@ def backfill_range(
     import_days(wh, currencies, CURRENCIES, first, last)
     refresh_mart_days(wh, first, last)
     return mart_rows(wh, first, last)
+
+
+def refresh_recent_days(
+    wh: Warehouse, arrivals: DataFrame, currencies: DataFrame, night: dt.date, days: int = RECENT_DAYS
+) -> MartReport:
+    """The nightly job: import the last ``days`` days again and rebuild their mart rows.
+
+    ``arrivals`` are operations with the time they reached the source (``arrived_at``);
+    the run at 00:00 of ``night`` sees those that were there before. So an operation
+    counts if it is up to ``days`` - 1 days late. A day that fails the mart's checks
+    keeps its earlier rows and the others go on. Repeating a night changes nothing.
+    """
+    first, last = night - dt.timedelta(days), night - dt.timedelta(1)
+    import_days(wh, arrivals.where(F.col("arrived_at") < ntz(night)), TRANSACTIONS, first, last)
+    import_days(wh, currencies, CURRENCIES, first, last)
+    return refresh_mart_days(wh, first, last, go_on=True)
+
+
+def catch_up_nights(
+    wh: Warehouse,
+    arrivals: DataFrame,
+    currencies: DataFrame,
+    first_night: dt.date,
+    last_night: dt.date,
+    days: int = RECENT_DAYS,
+    after_each: Callable[[int, MartReport], None] = lambda age, report: None,
+) -> list[MartReport]:
+    """Do what :func:`refresh_recent_days` would have done on each of many nights.
+
+    A mart day follows from the rows of that day alone. So instead of night by night,
+    all days are imported as they were one night later, then two nights later, and so
+    on: ``days`` passes over the source, however many nights there are. ``after_each``
+    is called with the number of nights and the report when a pass is done.
+    """
+    reports = []
+    for age in range(1, days + 1):
+        first, last = first_night - dt.timedelta(age), last_night - dt.timedelta(age)
+        seen = F.col("arrived_at") < F.date_add(day_of("transaction_dt"), age).cast("timestamp_ntz")
+        import_days(wh, arrivals.where(seen), TRANSACTIONS, first, last)
+        import_days(wh, currencies, CURRENCIES, first, last)
+        reports.append(refresh_mart_days(wh, first, last, go_on=True))
+        after_each(age, reports[-1])
+    return reports

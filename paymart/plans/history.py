@@ -32,13 +32,7 @@ def merge_distinct(wh: Warehouse, table: str, rows: DataFrame, days: list, spec:
     wh.create(table, spec.schema)
     new = rows.select(*spec.columns).withColumn("p_day", day_of(spec.day_column))
     stored = wh.scan(table).where(on_days("p_day", days))
-    if stored.isEmpty():
-        wh.replace_days(table, new.distinct())
-        return
-    # The table is read and overwritten in one statement, so the merge goes
-    # through a scratch copy first.
-    with scratch_copy(stored.unionByName(new).distinct(), f"distinct-{table}") as copy:
-        wh.replace_days(table, copy)
+    wh.replace_days(table, stored.unionByName(new).distinct())
 
 
 def latest_versions(rows: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
@@ -148,8 +142,7 @@ def merge_statuses(wh: Warehouse, arrivals: DataFrame) -> None:
     days = [r[0] for r in new.select("p_day").distinct().collect()]
     last = F.max(F.struct("arrived_at", "arrival_id", "status")).alias("last")
     merged = wh.scan(STATUSES).where(on_days("p_day", days)).unionByName(new).groupBy(KEY, "transaction_dt", "p_day").agg(last)
-    with scratch_copy(merged.select(KEY, "transaction_dt", "last.*", "p_day"), f"merge-{STATUSES}") as copy:
-        wh.replace_days(STATUSES, copy)
+    wh.replace_days(STATUSES, merged.select(KEY, "transaction_dt", "last.*", "p_day"))
 
 
 def status_periods(wh: Warehouse) -> DataFrame:

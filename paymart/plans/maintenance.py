@@ -75,14 +75,9 @@ def day_counts(wh: Warehouse, table: str) -> DataFrame:
 
 def cluster_layout(wh: Warehouse, spec: TableSpec = TRANSACTIONS) -> None:
     """Rewrite a staging table: rows of a day spread over files by the spec's
-    hash keys and each file sorted by (time, id), NULL ids first.
-
-    The rows go to a scratch copy first, because a table cannot be overwritten
-    while it is being read; they are sorted as they are written back.
-    """
-    with scratch_copy(wh.scan(spec.name), f"cluster-{spec.name}") as copy:
-        sizes = {r["p_day"]: r["count"] for r in copy.groupBy("p_day").count().collect()}
-        wh.replace_days(spec.name, layout.by_day(copy, spec, sizes))
+    hash keys and each file sorted by (time, id), NULL ids first."""
+    sizes = {r["p_day"]: r["count"] for r in wh.scan(spec.name).groupBy("p_day").count().collect()}
+    wh.replace_days(spec.name, layout.by_day(wh.scan(spec.name), spec, sizes), arranged=True)
 
 
 def files_sorted(wh: Warehouse, spec: TableSpec = TRANSACTIONS) -> DataFrame:
@@ -140,7 +135,5 @@ def merge_by_key(wh: Warehouse, table: str, new_rows: DataFrame, key: str = "id"
     days = [r[0] for r in new_rows.select("p_day").union(replaced_days).distinct().collect()]
     kept = stored.where(on_days("p_day", days)).join(keys, key, "left_anti")
     merged = kept.unionByName(new_rows.select(*stored.columns))
-    with scratch_copy(merged, f"merge-{table}") as rows:
-        wh.replace_days(table, rows)
-        present = {r[0] for r in rows.select("p_day").distinct().collect()}
-        wh.drop_days(table, [d for d in days if d not in present])
+    written = wh.replace_days(table, merged)
+    wh.drop_days(table, [d for d in days if d not in written])

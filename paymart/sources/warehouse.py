@@ -1,11 +1,15 @@
 """Day-partitioned warehouse tables: staging, quarantine and mart.
 
 A :class:`Warehouse` is one Spark database whose tables are managed Parquet
-tables partitioned by ``p_day``. Days are replaced with ``INSERT OVERWRITE`` and a
-dynamic ``PARTITION (p_day)``, which replaces exactly the days present in the
-result. Removing days uses
+tables partitioned by ``p_day``. To replace days, their new rows are first written
+to a folder of their own inside the table's; then the catalog is pointed at the new
+folder, day by day. A stop at any moment therefore leaves each day whole, either old
+or new, and a table may be read for its own replacement. Removing days uses
 ``ALTER TABLE ... DROP PARTITION``, so Spark itself removes the files.
 
+Replaced folders stay if an earlier run made them, since others may still read them;
+:meth:`Warehouse.replaced_folders` lists them for the storage's clean-up rules.
+
 Results are first written to a scratch folder under ``spark.checkpoint.dir``
 and checked there; only then is the table touched. A failed check therefore
 leaves the stored days as they were, and the scratch copy cuts the lineage so
@@ -26,6 +30,7 @@ from pyspark.sql.types import StructType
 
 from paymart import workspace
 
+_VERSION = "version-"
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -39,6 +44,12 @@ def _day_literal(day: dt.date | None) -> str:
     return f"DATE'{day.isoformat()}'" if day else "null"
 
 
+def _folder_day(name: str) -> dt.date | None:
+    """The day of a partition folder; rows without a day lie in Hive's default partition."""
+    value = name.split("=", 1)[1]
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value)
+
+
 class Warehouse:
     """A database of day-partitioned tables at ``location``."""
 
@@ -46,6 +57,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self._db = _ident(database)
+        self._made: dict[tuple[str, dt.date | None], str] = {}  # folders of days that this run wrote
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._db}{where}")
 
@@ -79,12 +91,17 @@ class Warehouse:
             df = df.where(F.col("p_day").between(F.lit(first), F.lit(last or first)))
         return df
 
+    def _partitions(self, table: str) -> set[dt.date | None]:
+        return {_folder_day(r[0]) for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
+
     def days(self, table: str) -> list[dt.date]:
         """Stored days of ``table``, from the catalog (no data is read)."""
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        values = [r[0].split("=", 1)[1] for r in rows]
-        # Rows without a day sit in Hive's default partition, which is no day.
-        return sorted(dt.date.fromisoformat(v) for v in values if v != "__HIVE_DEFAULT_PARTITION__")
+        return sorted(self._partitions(table) - {None})
+
+    def _location(self, table: str, partition: str = "") -> str:
+        """Where the catalog says that a table, or one partition of it, lies."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} {partition}").where("col_name = 'Location'")
+        return rows.first()["data_type"].rstrip("/")
 
     @contextlib.contextmanager
     def _view(self, df: DataFrame) -> Iterator[str]:
@@ -95,20 +112,37 @@ class Warehouse:
         finally:
             self.spark.catalog.dropTempView(view)
 
-    def replace_days(self, table: str, df: DataFrame) -> None:
-        """Replace every day present in ``df`` (which carries ``p_day``); days
-        absent from ``df`` keep their rows."""
-        cols = ", ".join(_ident(c) for c in self.columns(table))
-        conf = self.spark.conf
-        before = conf.get("spark.sql.sources.partitionOverwriteMode")
-        conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            with self._view(df) as view:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (p_day) SELECT {cols} FROM {view}"
-                )
-        finally:
-            conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    def replace_days(self, table: str, df: DataFrame, arranged: bool = False) -> set[dt.date | None]:
+        """Replace every day present in ``df`` (which carries ``p_day``) and return
+        these days; days absent from ``df`` keep their rows.
+
+        Rows are gathered by day into files of the size that adaptive execution aims
+        at, unless ``df`` is ``arranged`` as it is to be stored.
+        """
+        fields = self.spark.table(self.name(table)).schema.fields
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+        version = f"{self._location(table)}/{_VERSION}{uuid.uuid4().hex}"
+        (rows if arranged else rows.hint("rebalance", F.col("p_day"))).write.partitionBy("p_day").parquet(version)
+        folders = {_folder_day(f): f"{version}/{f}" for f in workspace.subfolders(self.spark, version)}
+        stored = self._partitions(table)
+        if new := [d for d in folders if d not in stored]:
+            specs = " ".join(f"PARTITION (p_day = {_day_literal(d)}) LOCATION '{folders[d]}'" for d in new)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {specs}")
+        for day in folders.keys() & stored:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION (p_day = {_day_literal(day)}) SET LOCATION '{folders[day]}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
+        for day, folder in folders.items():
+            if replaced := self._made.get((table, day)):
+                workspace.delete_own_folder(self.spark, replaced)
+            self._made[table, day] = folder
+        return set(folders)
+
+    def replaced_folders(self, table: str) -> list[str]:
+        """Folders of replaced days that no partition of ``table`` points at any more."""
+        root = self._location(table)
+        live = {self._location(table, f"PARTITION (p_day = {_day_literal(d)})") for d in self._partitions(table)}
+        versions = [f"{root}/{v}" for v in workspace.subfolders(self.spark, root) if v.startswith(_VERSION)]
+        return sorted(f for v in versions for f in (f"{v}/{d}" for d in workspace.subfolders(self.spark, v)) if f not in live)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows (with ``p_day``) without touching stored files."""
@@ -129,6 +163,8 @@ class Warehouse:
             return
         specs = ", ".join(f"PARTITION (p_day = {_day_literal(d)})" for d in days)
         self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
+        for day in days:
+            self._made.pop((table, day), None)
 
 
 @contextlib.contextmanager

@@ -69,8 +69,8 @@ def test_days_far_apart_neither_stop_nor_slow_the_mart(spark):
     assert (report.days[0]["loaded"], report.days[0]["rejected"]) == (4, 1)
     quotes = deliver(spark, *((1, ONE, f"{d} 00:00:00,410,420,2.5") for d in days[1:]))
     lines.load_lines(wh, quotes, CURRENCIES)
-    assert [str(d) for d in sorted(daily.rebuild_mart_days(wh, wh.days(TRANSACTIONS.name)))] == days[1:]
-    assert len(daily.refresh_mart_days(wh, dt.date.min, dt.date.max)) == 4
+    assert [str(d) for d in sorted(daily.rebuild_mart_days(wh, wh.days(TRANSACTIONS.name)).inserted)] == days[1:]
+    assert len(daily.refresh_mart_days(wh, dt.date.min, dt.date.max).inserted) == 4
 
 
 def test_trailing_line_breaks_are_refused(spark):
