@@ -18,7 +18,7 @@ from paymart import workspace
 from paymart.operators import graph, mart_reports, metrics, models, quality, rate_reports, reports, sketches
 from paymart.functions.columns import BASE_CURRENCY, completed, day_range
 from paymart.operators.rates import rates_to_base as _rates_to_base
-from paymart.plans import daily, history, maintenance
+from paymart.plans import daily, history, maintenance, senders
 from paymart.schemas import CURRENCIES, TRANSACTIONS
 from paymart.sources import delimited, lines, tables
 from paymart.sources.warehouse import Warehouse
@@ -366,6 +366,13 @@ def operation_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_periods(wh)
 
 
+def active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct senders over the last 1, 7 and 30 days, per day and currency, from stored summaries."""
+    wh = Warehouse.fresh(spark, "senders")
+    senders.summarise_senders(wh, tables.operations(spark, data_dir))
+    return senders.active_senders(wh)
+
+
 # Sketches, samples, bursts and graphs.
 
 approx_distinct_senders = _ops_report(sketches.approx_distinct_senders)
