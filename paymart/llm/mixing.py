@@ -14,10 +14,12 @@ Topics are clusters of the documents' word use, found over all of them.
 Odd input: a null source or language is a group of its own. Documents without
 words stay with the probability of their combination, or always if no document
 of its source, or of its language and topic, has words. An empty table gives an empty result.
+Targets that can't hold together are met as nearly as raking gets; the mix tells the gap.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,17 +30,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.buffers import Block, blocks, free_name, small_batches
-from paymart.workspace import checkpoint_root
+from paymart.workspace import checkpoint_root, new_run_dir
 
 TOPICS = 8
 WORD_CODES = 512
 DIMENSIONS = 12
-#: Up to so many sources are sent to every executor; more are joined by a shuffle.
-MOST_SENT = 1_000_000
 #: Targets are the present shares to this power, so that small groups gain and large ones lose.
 EVENNESS = 0.9
 TOLERANCE = 1e-6
 MOST_SWEEPS = 500
+#: A group that misses its target share by more than this gives a warning.
+NOTABLE_GAP = 0.001
 
 _MIX = np.random.default_rng(3).normal(0, 1 / np.sqrt(DIMENSIONS), (WORD_CODES, DIMENSIONS)).astype(np.float32)
 
@@ -71,22 +73,37 @@ def tempered_targets(words: dict[str, float], evenness: float = EVENNESS) -> dic
     return {k: v / total for k, v in raised.items()}
 
 
-def rake(cells: list[tuple[tuple[str, ...], float]], targets: list[dict[str, float]]) -> np.ndarray:
-    """The cells' weights, scaled until each kind of group has its target shares.
+def _shares(cells: list[tuple[tuple[str | None, ...], float]]) -> np.ndarray:
+    weights = np.array([w for _, w in cells], float)
+    return weights / max(weights.sum(), 1e-300)
 
-    ``cells`` has a group of each kind, and a weight. Groups without a target keep
-    their present share of what the targets leave.
-    """
-    start = np.array([w for _, w in cells], float)
-    weights = start / max(start.sum(), 1e-300)
-    kinds = []
+
+def _wanted(cells: list[tuple[tuple[str | None, ...], float]], targets: list[dict[str | None, float]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of group, the number of each cell's group and the share wanted for each group."""
+    weights, kinds = _shares(cells), []
     for i, target in enumerate(targets):
-        names, group = np.unique([c[i] for c, _ in cells], return_inverse=True)
+        names: dict[str | None, int] = {}
+        group = np.array([names.setdefault(c[i], len(names)) for c, _ in cells], np.int64)
         present = np.bincount(group, weights, len(names))
-        wanted = np.array([target.get(n, np.nan) for n in names.tolist()])
+        wanted = np.array([target.get(n, np.nan) for n in names], float)
         free = np.isnan(wanted)
         wanted[free] = present[free] / max(present[free].sum(), 1e-300) * max(1 - wanted[~free].sum(), 0)
         kinds.append((group, wanted / max(wanted.sum(), 1e-300)))
+    return kinds
+
+
+def _gap(weights: np.ndarray, kinds: list[tuple[np.ndarray, np.ndarray]]) -> float:
+    """By how much the group furthest from its target share misses it."""
+    return max(float(np.abs(np.bincount(group, weights, len(wanted)) - wanted).max(initial=0)) for group, wanted in kinds)
+
+
+def rake(cells: list[tuple[tuple[str | None, ...], float]], targets: list[dict[str | None, float]]) -> np.ndarray:
+    """The cells' weights, scaled until each kind of group has its target shares.
+
+    ``cells`` has a group of each kind, and a weight. Groups without a target keep
+    their present share of what the targets leave.
+    """
+    weights, kinds = _shares(cells), _wanted(cells, targets)
     for _ in range(MOST_SWEEPS):
         before = weights.copy()
         for group, wanted in kinds:
@@ -99,10 +116,11 @@ def rake(cells: list[tuple[tuple[str, ...], float]], targets: list[dict[str, flo
 
 class Mix:
     """What decides whether a document stays: the topics' centres, a factor for each
-    language and topic, and one for each source in the DataFrame ``sources`` (source, factor)."""
+    language and topic, and one for each source in the DataFrame ``sources`` (source, factor).
+    ``gap`` is the difference between share and target of the group that misses its target most."""
 
-    def __init__(self, centres: np.ndarray, factors: dict[tuple[str, int], float], sources: DataFrame):
-        self.centres, self.factors, self.sources = centres, factors, sources
+    def __init__(self, centres: np.ndarray, factors: dict[tuple[str | None, int], float], sources: DataFrame, gap: float = 0.0):
+        self.centres, self.factors, self.sources, self.gap = centres, factors, sources, gap
 
 
 def nearest(centres: np.ndarray, use: np.ndarray) -> np.ndarray:
@@ -116,8 +134,8 @@ def _source_targets(cells: DataFrame, named: dict[str, float] | None) -> DataFra
     if not named:
         raised = by_source.withColumn("target", F.pow("words", F.lit(EVENNESS)))
     else:
-        given = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in named.items()], "source string, given double")
-        by_source = by_source.join(F.broadcast(given), "source", "left").checkpoint()
+        given = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in named.items()], "name string, given double")
+        by_source = by_source.join(F.broadcast(given), F.col("source").eqNullSafe(F.col("name")), "left").checkpoint()
         left, taken = by_source.agg(F.sum(F.when(F.col("given").isNull(), F.col("words"))), F.sum("given")).first()
         raised = by_source.withColumn("target", F.coalesce("given", F.col("words") / F.lit(left or 1.0) * F.lit(max(1 - (taken or 0.0), 0.0))))
     raised = raised.select("source", "cell", "n", "target").checkpoint()
@@ -151,23 +169,26 @@ def _cell_weights(sources: DataFrame, factors: np.ndarray) -> np.ndarray:
 
 
 def _source_factors(sources: DataFrame, before: np.ndarray, factors: np.ndarray) -> DataFrame:
-    """source, its factor, and the largest product with the factor of a language and topic that it has."""
+    """source, its factor, the largest product with the factor of a language and topic
+    that it has, and the difference between its share and its target."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scale, source, cell, _ = _scaled(batch, before)
+            scale, source, cell, n = _scaled(batch, before)
             most = np.zeros(batch.num_rows)
             np.maximum.at(most, source, scale[source] * factors[cell])
-            yield pa.RecordBatch.from_arrays([batch.column("source"), pa.array(scale), pa.array(most)], ["source", "factor", "most"])
+            share = np.bincount(source, n * factors[cell] * scale[source], batch.num_rows)
+            gap = np.abs(share - batch.column("target").to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column("source"), pa.array(scale), pa.array(most), pa.array(gap)], ["source", "factor", "most", "gap"])
 
-    return sources.mapInArrow(run, "source string, factor double, most double")
+    return sources.mapInArrow(run, "source string, factor double, most double, gap double")
 
 
 def plan_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, topics: int = TOPICS) -> Mix:
     """Fit the probabilities over all documents.
 
     ``targets`` can name shares for groups of ``source``, ``lang`` and ``topic``; by
-    default they follow from ``tempered_targets``.
+    default they follow from ``tempered_targets``. The group of null is named None.
     """
     spark, targets = docs.sparkSession, targets or {}
     checkpoint_root(spark)
@@ -178,30 +199,40 @@ def plan_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None
         return Mix(np.zeros((1, DIMENSIONS)), {}, nothing)
     model = KMeans(k=topics, seed=1, maxIter=10, initMode="random").fit(vectors)
     centres = np.array(model.clusterCenters())
-    of_topic = model.transform(vectors).select(F.coalesce("source", F.lit("None")).alias("source"), F.coalesce("lang", F.lit("None")).alias("lang"), F.col("prediction").alias("topic"), "n_words")
+    of_topic = model.transform(vectors).select("source", "lang", F.col("prediction").alias("topic"), "n_words")
     counted = of_topic.groupBy("source", "lang", "topic").agg(F.sum("n_words").cast("double").alias("n")).where("n > 0").checkpoint()
     groups = [(r["lang"], r["topic"], r["n"]) for r in counted.groupBy("lang", "topic").agg(F.sum("n").alias("n")).orderBy("lang", "topic").collect()]
     if not groups:
         return Mix(centres, {}, nothing)
-    numbered = spark.createDataFrame([(v, t, i) for i, (v, t, _) in enumerate(groups)], "lang string, topic int, cell long")
-    sources = _source_targets(counted.join(F.broadcast(numbered), ["lang", "topic"]), targets.get("source"))
+    numbered = spark.createDataFrame([(v, t, i) for i, (v, t, _) in enumerate(groups)], "of_lang string, of_topic int, cell long")
+    same = F.col("lang").eqNullSafe(F.col("of_lang")) & (F.col("topic") == F.col("of_topic"))
+    sources = _source_targets(counted.join(F.broadcast(numbered), same), targets.get("source"))
     shares = []
     for i, kind in enumerate(("lang", "topic")):
-        words: dict[str, float] = {}
-        for group in groups:
-            words[str(group[i])] = words.get(str(group[i]), 0) + group[2]
+        words: dict[str | None, float] = {}
+        for v, t, n in groups:
+            name = str(t) if i else v
+            words[name] = words.get(name, 0) + n
         shares.append(targets.get(kind) or tempered_targets(words))
-    factors, raked = np.ones(len(groups)), np.zeros(len(groups))
+    factors, weights = np.ones(len(groups)), np.zeros(len(groups))
     for _ in range(MOST_SWEEPS):
-        before, last = factors, raked
+        before, last = factors, weights
         weights = _cell_weights(sources, factors)
-        raked = rake([((v, str(t)), w) for (v, t, _), w in zip(groups, weights.tolist())], shares)
+        cells = [((v, str(t)), w) for (v, t, _), w in zip(groups, weights.tolist())]
+        raked = rake(cells, shares)
         factors = factors * np.divide(raked, weights, out=np.zeros(len(groups)), where=weights > 0)
-        if np.abs(raked - last).max() < TOLERANCE * raked.max():
+        if np.abs(weights - last).max() < TOLERANCE * weights.max():
             break
-    fitted = _source_factors(sources, before, factors).checkpoint()
-    most = fitted.agg(F.max("most")).first()[0] or 1.0
-    return Mix(centres, {(v, t): f for (v, t, _), f in zip(groups, factors.tolist())}, fitted.select("source", (F.col("factor") / F.lit(most)).alias("factor")))
+    # As a written table its size is known, so Spark can tell whether to send it to every executor.
+    folder = new_run_dir(spark, "source-factors")
+    _source_factors(sources, before, factors).write.parquet(folder)
+    fitted = spark.read.parquet(folder)
+    most, gap = fitted.agg(F.max("most"), F.max("gap")).first()
+    gap = max(gap, _gap(raked, _wanted(cells, shares)))
+    if gap > NOTABLE_GAP:
+        warnings.warn(f"the targets can't all be met: a group misses its share of the words by {gap:.2%}", stacklevel=2)
+    of_source = fitted.select("source", (F.col("factor") / F.lit(most or 1.0)).alias("factor"))
+    return Mix(centres, {(v, t): f for (v, t, _), f in zip(groups, factors.tolist())}, of_source, gap)
 
 
 def sample_mix(docs: DataFrame, mix: Mix, seed: int = 0, report: bool = False) -> DataFrame:
@@ -216,7 +247,7 @@ def sample_mix(docs: DataFrame, mix: Mix, seed: int = 0, report: bool = False) -
             found = [(np.diff(b.word_offsets), nearest(centres, word_use(b))) for b in blocks(batch.column("text"))]
             n, topic = (np.concatenate(x) for x in zip(*found))
             pairs = zip(batch.column(rate).to_pylist(), batch.column("lang").to_pylist(), topic.tolist())
-            chance = np.array([1.0 if s is None or (str(v), t) not in factors else min(s * factors[str(v), t], 1.0) for s, v, t in pairs])
+            chance = np.array([1.0 if s is None or (v, t) not in factors else min(s * factors[v, t], 1.0) for s, v, t in pairs])
             keep = pa.array(np.asarray(batch.column(place)) < chance)
             columns = {c: batch.column(c) for c in (("doc_id", "source", "lang") if report else names)}
             if report:
@@ -225,7 +256,5 @@ def sample_mix(docs: DataFrame, mix: Mix, seed: int = 0, report: bool = False) -
 
     schema = docs.select("doc_id", "source", "lang", F.lit(0).alias("topic"), F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("chance")).schema if report else docs.schema
     sources = mix.sources.select(F.col("source").alias(key), F.col("factor").alias(rate))
-    if sources.limit(MOST_SENT + 1).count() <= MOST_SENT:
-        sources = F.broadcast(sources)
-    marked = docs.withColumn(place, drawn).join(sources, F.coalesce("source", F.lit("None")) == F.col(key), "left").drop(key)
+    marked = docs.withColumn(place, drawn).join(sources, F.col("source").eqNullSafe(F.col(key)), "left").drop(key)
     return marked.mapInArrow(run, schema)

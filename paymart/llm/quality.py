@@ -11,7 +11,8 @@ labels on a bounded sample of labelled documents; every document is scored.
 
 Odd input: a null or wordless text is a single passage without content and gets
 the score learned for such. Labels that are null are not learned from; of several
-labels or texts of one id, one is. A column ``score`` of the input gives way.
+labels or texts of one id, one is. Without labelled texts of both kinds there is nothing
+to tell documents apart by: all score 0.5 and are kept. A column ``score`` of the input gives way.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ PAIR_CODES = 240
 FEATURES = PAIR_CODES + 4
 ENCODING = 24
 ATTENTION = 16
-#: Labelled documents to learn from, at most: about as many of them are drawn by a hash of their id.
+#: Labelled documents to learn from, at most: about half as many of either label are drawn by a hash of their id.
 SAMPLE = 4000
 
 _PAIR_TABLE = np.random.default_rng(5).integers(0, PAIR_CODES, 1 << 16).astype(np.int64)
@@ -77,6 +78,13 @@ class AttentionModel:
         shapes = {"encode": (FEATURES, ENCODING), "shift": (ENCODING,), "value": (ENCODING, ATTENTION), "gate": (ENCODING, ATTENTION), "weigh": (ATTENTION,), "out": (ENCODING,), "bias": (1,)}
         self.parts = {k: (rng.normal(0, 1 / np.sqrt(s[0]), s) if len(s) > 1 or k in ("weigh", "out") else np.zeros(s)).astype(np.float32) for k, s in shapes.items()}
 
+    @classmethod
+    def undecided(cls) -> AttentionModel:
+        """A model that scores every document 0.5."""
+        model = cls()
+        model.parts["out"] = np.zeros_like(model.parts["out"])
+        return model
+
     def _forward(self, x: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
         p, size = self.parts, np.diff(np.append(at, len(x)))
         h = np.tanh(x @ p["encode"] + p["shift"])
@@ -123,10 +131,14 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks 0 or 1.
 
     ``learn_from`` is a condition on doc_id for the documents to use. Of those, about
-    ``sample`` are drawn by a hash of their id, which bounds what the driver holds.
+    ``sample`` are drawn by a hash of their id, up to half of them with either label,
+    which bounds what the driver holds and keeps a rare label.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & (F.lit(True) if learn_from is None else learn_from)).groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
-    share = sample / max(usable.count(), 1)
+    found = {r["quality"]: r["count"] for r in usable.groupBy("quality").count().collect()}
+    if len(found) < 2:
+        return AttentionModel.undecided()
+    share = F.lit(sample / 2) / F.when(F.col("quality") == 1, found[1]).otherwise(found[0])
     drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,8 +150,8 @@ def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
     rows = texts.mapInArrow(run, "doc_id long, quality int, bag binary").toArrow()
     rows = rows.take(np.lexsort([[crc32(b) for b in rows["bag"].to_pylist()], np.asarray(rows["doc_id"])])) if rows.num_rows else rows
     marks = np.array(rows["quality"].to_pylist(), np.int64)
-    if not len(marks):
-        return AttentionModel()
+    if len(set(marks.tolist())) < 2:
+        return AttentionModel.undecided()
     return AttentionModel().fit([np.frombuffer(b, np.float16).reshape(-1, FEATURES).astype(np.float32) for b in rows["bag"].to_pylist()], marks)
 
 

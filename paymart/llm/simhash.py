@@ -102,6 +102,15 @@ def segment_probes(most_bits: int, segments: int) -> list[tuple[int, int, int]]:
     return probes
 
 
+def fitting_segments(n: int, most_bits: int = MOST_BITS) -> int:
+    """The number of segments, up to ``SEGMENTS``, that costs least for n fingerprints.
+
+    Each lookup finds the fingerprints that share the value by chance, which grow
+    with n, so a large corpus needs wider segments, with more lookups.
+    """
+    return min(range(2, SEGMENTS + 1), key=lambda s: len(segment_probes(most_bits, s)) * (1 + n / 2 ** (64 // s)))
+
+
 def _lookups(prints: DataFrame, probes: list[tuple[int, int, int]], name: str) -> DataFrame:
     each = F.explode(F.array(*(F.struct(F.lit(i).alias("i"), F.lit(k).cast("long").alias("keep"), F.lit(f).cast("long").alias("flip")) for i, k, f in probes)))
     spread = prints.select(F.col("print").alias(name), each.alias("p"))
@@ -146,13 +155,16 @@ def _meetings(prints: DataFrame, most_bits: int) -> DataFrame:
     return ball.join(middle, "value").where(F.col("print") != F.col("b")).select(F.col("print").alias("a"), "b")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS, segments: int = SEGMENTS, crowd: int = CROWD) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS, segments: int | None = None, crowd: int = CROWD) -> DataFrame:
     """The columns of ``docs`` other than text, ``simhash``, ``component_id`` (the
-    smallest doc_id in the group) and ``group_print`` (a number of the group)."""
+    smallest doc_id in the group) and ``group_print`` (a number of the group).
+
+    The number of segments follows from that of the fingerprints unless it is
+    given; it changes the work, not the groups."""
     checkpoint_root(docs.sparkSession)
     marked = fingerprints(docs.drop("group_print", "component_id"), shingle_words).checkpoint()
     prints = marked.groupBy(F.col("simhash").alias("print")).agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected(links(prints, most_bits, segments, crowd))
+    roots = connected(links(prints, most_bits, segments or fitting_segments(prints.count(), most_bits), crowd))
     grouped = prints.join(roots, F.col("print") == F.col("node"), "left").select("print", "first_id", F.coalesce("root", "print").alias("group_print"))
     first = grouped.groupBy("group_print").agg(F.min("first_id").alias("component_id"))
     groups = grouped.join(first, "group_print").select(F.col("print").alias("simhash"), "group_print", "component_id")

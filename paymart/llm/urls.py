@@ -26,6 +26,8 @@ from paymart.workspace import checkpoint_root
 
 #: Labelled addresses to learn from, at most: about as many are drawn by a hash of the address.
 SAMPLE = 20_000
+#: Of a rarer verdict, about so many addresses are drawn all the same, or all there are.
+LEAST_SAMPLE = 2_000
 TREES = 12
 DEPTH = 4
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -102,7 +104,8 @@ def judge(pages: DataFrame, rules: list[Rule], sample: int = SAMPLE) -> DataFram
     described, names = _features(ruled)
     described = described.withColumn("suffix", suffix).join(suffixes, "suffix", "left").fillna({"f_suffix": 0.5, "f_suffix_seen": 0.0})
     vectors = VectorAssembler(inputCols=[*names, "f_suffix", "f_suffix_seen"], outputCol="x")
-    drawn = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < sample / sum(totals.values()) * 1_000_000
+    shares = {verdict: max(sample / sum(totals.values()), LEAST_SAMPLE / n) for verdict, n in totals.items()}
+    drawn = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) < F.when(F.col("ruled") == "block", shares["block"]).otherwise(shares["allow"]) * 1_000_000
     labelled = described.where(F.col("ruled").isNotNull() & drawn).dropDuplicates(["url"])
     learned = vectors.transform(labelled).select("x", (F.col("ruled") == "block").cast("double").alias("y"))
     model = GBTClassifier(featuresCol="x", labelCol="y", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(learned.checkpoint())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from corpus_rows import documents, no_documents, odd_documents
 
 from paymart.llm import jobs, language, quality
@@ -77,3 +78,20 @@ def test_odd_rows(spark):
     nothing = no_documents(spark)
     assert quality.score(nothing, quality.train(nothing, labels)).count() == 0
     assert language.identify(documents(spark, {1: "some text"}), language.train(nothing)).first()["lang_pred"] == "und"
+
+
+@pytest.mark.parametrize("marks", [[], [(1, 0), (2, 0), (3, 0)], [(1, 1), (2, 1)], [(1, None), (77, 1), (2, 0)]])
+def test_without_both_labels_every_document_stays(spark, marks):
+    docs = odd_documents(spark)
+    model = quality.train(docs, spark.createDataFrame(marks, "doc_id long, quality int"))
+    assert {r["score"] for r in quality.score(docs, model).collect()} == {0.5}
+    assert quality.keep_good(docs, model).count() == docs.count()
+
+
+def test_a_rare_label_is_learned_from(spark):
+    """A sample much smaller than the corpus still holds documents of a label that one in 200 has."""
+    rows = [(i, "zq xj " * 40 if i % 200 == 0 else f"plain words of page {i} " * 10, int(i % 200 > 0)) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(docs.drop("quality"), docs.drop("text"), sample=200)
+    kept = quality.keep_good(docs, model).groupBy("quality").count().collect()
+    assert [(r["quality"], r["count"]) for r in kept] == [(1, 5970)]

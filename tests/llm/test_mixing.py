@@ -68,3 +68,22 @@ def test_odd_rows(spark):
     assert all(r["_drawn"] == "kept" for r in rows)
     nothing = no_documents(spark)
     assert mixing.sample_mix(nothing, mixing.plan_mix(nothing)).count() == 0
+
+
+def test_null_sources_are_a_group_of_their_own(spark):
+    rows = [(i, "the same words", lang, source, 0) for i, (source, lang) in enumerate([(None, "en"), ("None", "en"), ("None", None), ("web", "en")] * 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mix = mixing.plan_mix(docs, {"source": {None: 0.2, "None": 0.4, "web": 0.4}}, topics=2)
+    assert mix.gap < 1e-4
+    assert {v for v, _ in mix.factors} == {"en", None}
+    chance = {(r["source"], r["lang"]): r["chance"] for r in mixing.sample_mix(docs, mix, report=True).collect()}
+    assert chance[None, "en"] == pytest.approx(chance["web", "en"] / 2, rel=1e-3)
+
+
+def test_targets_that_cannot_hold_are_reported(spark):
+    """Each source has one language, so their shares can't differ."""
+    rows = [(i, "some words", *(("en", "a") if i % 2 else ("de", "b")), 0) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    with pytest.warns(UserWarning, match="can't all be met"):
+        mix = mixing.plan_mix(docs, {"source": {"a": 0.7, "b": 0.3}, "lang": {"en": 0.5, "de": 0.5}}, topics=2)
+    assert mix.gap == pytest.approx(0.2, abs=0.01)

@@ -84,3 +84,7 @@ def test_odd_rows(spark):
     assert all(r["_id"] == r["simhash"] == "kept" for r in rows)
     assert simhash.near_duplicate_groups(docs).count() == docs.count()
     assert simhash.keep_one_per_group(no_documents(spark)).count() == 0
+
+
+def test_a_large_corpus_gets_wider_segments():
+    assert [simhash.fitting_segments(n) for n in (0, 1_000_000, 10**9)] == [3, 3, 2]
