@@ -325,6 +325,17 @@ def compact_calendar(spark: SparkSession, data_dir: str, as_of: dt.date = dt.dat
     return maintenance.compaction_summary(spark.read.parquet(folder), TRANSACTIONS)
 
 
+def compact_calendar_next_day(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2022, 12, 31)) -> DataFrame:
+    """(tier, period, row_count, rewritten) of a compacted copy of operations that was
+    made as of one day and brought up to date the day after: only periods that
+    became due or whose rows changed are written again."""
+    copy = maintenance.CompactedCopy(spark, workspace.new_run_dir(spark, "compacted-copy"))
+    operations = tables.operations(spark, data_dir)
+    copy.update(operations, as_of)
+    latest = copy.update(operations, as_of + dt.timedelta(days=1))
+    return copy.record().select("tier", "period", "row_count", (F.col("run") == latest).alias("rewritten"))
+
+
 STAGED_FIRST = dt.date(2022, 9, 24)
 STAGED_LAST = dt.date(2022, 10, 31)
 

@@ -473,6 +473,8 @@ def velocity_bursts(operations: DataFrame, window_minutes: int = 10, min_ops: in
     minute. The window of t holds the whole minutes from its own on, less the
     rows of its minute before t, plus those of the minute in which it ends that
     come before its end. Rows are counted per time first, so repeats cost nothing.
+    Only minutes that reach ``min_ops`` together with all those that the window can
+    touch are looked into; they are few.
     """
     minute, span = 60_000_000, window_minutes * 60_000_000
     times = (
@@ -483,23 +485,28 @@ def velocity_bursts(operations: DataFrame, window_minutes: int = 10, min_ops: in
         .withColumn("minute", F.floor(F.col("us") / minute))
     )
     # At most one row per minute of a sender, however many operations it holds.
-    following = Window.partitionBy("sender").orderBy("minute").rangeBetween(0, window_minutes - 1)
-    whole = times.groupBy("sender", "minute").agg(F.sum("n").alias("n")).select("sender", "minute", F.sum("n").over(following).alias("whole"))
-    own = times.select("sender", "minute", "us", "transaction_dt", "n", (-F.col("n")).alias("change"))
-    ends = times.select(
-        "sender",
+    following = Window.partitionBy("sender").orderBy("minute")
+    within = lambda minutes: F.sum("n").over(following.rangeBetween(0, minutes))
+    whole = (
+        times.groupBy("sender", "minute")
+        .agg(F.sum("n").alias("n"))
+        .select("sender", "minute", within(window_minutes - 1).alias("whole"), within(window_minutes).alias("most"))
+        .where(F.col("most") >= min_ops)
+    )
+    own = F.struct("minute", "us", "transaction_dt", "n", (-F.col("n")).alias("change"))
+    end = F.struct(
         (F.col("minute") - window_minutes).alias("minute"),
         (F.col("us") - span).alias("us"),
         F.lit(None).cast("timestamp_ntz").alias("transaction_dt"),
         F.lit(0).cast("long").alias("n"),
         F.col("n").alias("change"),
     )
+    events = times.select("sender", F.explode(F.array(own, end)).alias("event")).select("sender", "event.*")
     before = Window.partitionBy("sender", "minute").orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
     counted = (
-        own.unionByName(ends)
+        events.join(whole, ["sender", "minute"])
         .withColumn("change", F.coalesce(F.sum("change").over(before), F.lit(0)))
         .where(F.col("n") > 0)
-        .join(whole, ["sender", "minute"])
         .withColumn("ops", F.col("whole") + F.col("change"))
     )
     best = F.max(F.struct(F.col("ops"), F.bitwise_not("us").alias("inv"), F.col("transaction_dt")))

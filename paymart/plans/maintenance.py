@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paymart import workspace
 from paymart.functions.columns import day_of, on_days
 from paymart.schemas import TRANSACTIONS, TableSpec
 from paymart.sources import layout
@@ -41,12 +42,16 @@ def compact_calendar(source: DataFrame, spec: TableSpec, as_of: dt.date, folder:
     Each period is written into as many files as its rows ask for. Rows are dealt
     to them by a hash of the whole row, so a retried task writes the same rows.
     """
-    day = day_of(spec.day_column)
-    tier, period = calendar_tier(day, as_of)
-    rows = source.where(F.col(spec.day_column).isNotNull()).select(
-        "*", tier.alias("tier"), period.alias("period")
-    )
-    sizes = {r["period"]: r["count"] for r in rows.groupBy("period").count().collect()}
+    rows = _with_period(source, spec, as_of)
+    _write_periods(rows, {r["period"]: r["count"] for r in rows.groupBy("period").count().collect()}, folder)
+
+
+def _with_period(source: DataFrame, spec: TableSpec, as_of: dt.date) -> DataFrame:
+    tier, period = calendar_tier(day_of(spec.day_column), as_of)
+    return source.where(F.col(spec.day_column).isNotNull()).select("*", tier.alias("tier"), period.alias("period"))
+
+
+def _write_periods(rows: DataFrame, sizes: dict[dt.date, int], folder: str) -> None:
     # The copy goes to a new folder; an existing one is refused, never replaced.
     dealt = rows.repartition("tier", "period", layout.file_number(rows, "period", sizes, []))
     dealt.write.partitionBy("tier", "period").parquet(folder)
@@ -60,6 +65,58 @@ def compaction_summary(copy: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+class CompactedCopy:
+    """A compacted copy that is kept up to date: each run writes only the periods
+    whose rows changed since the run before, or that have just become due.
+
+    Each run has a record of all periods, with their row counts, checksums and the
+    run that wrote them. It is written last, so a run that stops halfway changes
+    nothing for readers. Files that no record in use points at stay, since others
+    may still read them. Only one run may write at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec = TRANSACTIONS):
+        self.spark, self.folder, self.spec = spark, folder, spec
+
+    def _runs(self) -> list[int]:
+        """Numbers of the runs that were completed."""
+        if not workspace.path_exists(self.spark, f"{self.folder}/records"):
+            return []
+        runs = [int(name) for name in workspace.subfolders(self.spark, f"{self.folder}/records")]
+        return sorted(r for r in runs if workspace.path_exists(self.spark, f"{self.folder}/records/{r}/_SUCCESS"))
+
+    def record(self) -> DataFrame:
+        """tier, period, row_count, checksum, and the ``run`` that wrote the period."""
+        return self.spark.read.parquet(f"{self.folder}/records/{self._runs()[-1]}")
+
+    def update(self, source: DataFrame, as_of: dt.date) -> int:
+        """Bring the copy to the rows of ``source`` that have a time, in periods as of
+        the given date, and return the number of the run."""
+        rows, columns = _with_period(source, self.spec, as_of), source.columns
+        # Hashes pass over NULLs, so which columns are NULL is hashed as well. A sum tells repeated rows.
+        row_hash = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns)).cast("decimal(20,0)")
+        found = rows.groupBy("tier", "period").agg(F.count(F.lit(1)).alias("row_count"), F.sum(row_hash).alias("checksum")).collect()
+        runs = self._runs()
+        written = {tuple(r[:4]): r["run"] for r in self.record().select("tier", "period", "row_count", "checksum", "run").collect()} if runs else {}
+        # A run that stopped may have left files under the next number: names are never used twice.
+        started = [int(n.split("=")[1]) for n in workspace.subfolders(self.spark, f"{self.folder}/data")] if workspace.path_exists(self.spark, f"{self.folder}/data") else []
+        run = max([*runs, *started], default=0) + 1
+        changed = {r["period"]: r["row_count"] for r in found if tuple(r) not in written}
+        if changed:
+            _write_periods(rows.where(F.col("period").isin(list(changed))), changed, f"{self.folder}/data/run={run}")
+        record = [(*r, written.get(tuple(r), run)) for r in found]
+        schema = "tier string, period date, row_count long, checksum decimal(30,0), run long"
+        self.spark.createDataFrame(record, schema).coalesce(1).write.parquet(f"{self.folder}/records/{run}")
+        return run
+
+    def read(self) -> DataFrame:
+        """The rows of the copy, with ``tier`` and ``period``."""
+        paths = [f"{self.folder}/data/run={r['run']}/tier={r['tier']}/period={r['period']}" for r in self.record().collect()]
+        schema = f"{self.spec.schema.toDDL()}, run long, tier string, period date"
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/data")
+        return (reader.parquet(*paths) if paths else self.spark.createDataFrame([], schema)).drop("run")
+
+
 # --- purge and clustered rewrite -------------------------------------------
 
 

@@ -157,3 +157,49 @@ def test_status_history_of_any_merge_order(spark, odd_dir):
         history.merge_statuses(wh, arrivals.where(hour == part))
     want = jobs.operation_status_history(spark, odd_dir).collect()
     assert sorted(map(tuple, history.status_periods(wh).collect()), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_compacted_copy_rewrites_only_what_changed(spark, odd_dir):
+    ops = spark.read.parquet(f"{odd_dir}/operations.parquet")
+    timed = ops.where("transaction_dt is not null")
+    copy = maintenance.CompactedCopy(spark, workspace.new_run_dir(spark, "test-copy"))
+
+    def written_by(run: int) -> set:
+        return {(r["tier"], str(r["period"])) for r in copy.record().where(F.col("run") == run).collect()}
+
+    def holds(rows) -> bool:
+        kept = copy.read().select(*rows.columns)
+        return kept.exceptAll(rows).isEmpty() and rows.exceptAll(kept).isEmpty()
+
+    first = copy.update(ops, dt.date(2022, 12, 31))
+    assert ("month", "2022-09-01") in written_by(first) and holds(timed)
+    assert written_by(copy.update(ops, dt.date(2022, 12, 31))) == set()
+    # October is three months back from the next day on; September is stored as a month already.
+    assert written_by(copy.update(ops, dt.date(2023, 1, 1))) == {("month", "2022-10-01")}
+    assert holds(timed)
+    # A repeated row changes its period, whatever the row holds.
+    late = ops.unionByName(timed.where("transaction_dt < '2022-10-01'").limit(1))
+    assert written_by(copy.update(late, dt.date(2023, 1, 2))) == {("month", "2022-09-01")}
+    assert copy.read().count() == timed.count() + 1
+
+
+def test_compacted_copy_after_a_stopped_run(spark, odd_dir, monkeypatch):
+    ops = spark.read.parquet(f"{odd_dir}/operations.parquet")
+    copy = maintenance.CompactedCopy(spark, workspace.new_run_dir(spark, "test-copy"))
+    copy.update(ops, dt.date(2022, 12, 31))
+    before = copy.record().collect()
+    write = maintenance._write_periods
+
+    def stops(*args):
+        write(*args)
+        raise RuntimeError("stopped before the record")
+
+    monkeypatch.setattr(maintenance, "_write_periods", stops)
+    with pytest.raises(RuntimeError):
+        copy.update(ops, dt.date(2023, 1, 1))
+    assert copy.record().collect() == before
+    monkeypatch.undo()
+    copy.update(ops, dt.date(2023, 1, 1))
+    assert copy.read().count() == ops.where("transaction_dt is not null").count()
+    copy.update(ops.limit(0), dt.date(2023, 1, 1))
+    assert copy.read().count() == 0
