@@ -93,11 +93,15 @@ def stratified_sample(
     fewer than ``keep_below`` rows are kept whole (NULL is its own stratum).
 
     The stratum sizes are one aggregate, which Spark broadcasts if it is small;
-    each row is then kept or dropped on its own, so nothing is gathered.
+    each row is then kept or dropped on its own, so nothing is gathered. Its number
+    is drawn as the table is read, before the join can change the order of rows, so
+    a task that runs again draws the same ones.
     """
+    names = operations.columns
     sizes = operations.groupBy(stratum).agg(F.count(F.lit(1)).alias("__n"))
-    joined = operations.join(
-        sizes, operations[stratum].eqNullSafe(sizes[stratum]), "inner"
+    drawn = operations.withColumn("__draw", F.rand(seed))
+    joined = drawn.join(
+        sizes, drawn[stratum].eqNullSafe(sizes[stratum]), "inner"
     ).drop(sizes[stratum])
-    keep = (F.col("__n") < keep_below) | (F.rand(seed) < F.lit(fraction))
-    return joined.where(keep).select(*operations.columns)
+    keep = (F.col("__n") < keep_below) | (F.col("__draw") < F.lit(fraction))
+    return joined.where(keep).select(*names)

@@ -95,6 +95,8 @@ def stream_lines(
         arrived = f"{folders.raw}/batch={batch_id}"
         batch.write.mode("overwrite").parquet(arrived)
         line_loads.load_lines(wh, spark.read.schema(lines_schema).parquet(arrived), spec)
+        # Loaded and stored: a replay of the batch would write its copy anew.
+        delete_own_folder(spark, arrived)
 
     line_loads.create_line_tables(wh, spec)
     run(spark, landing, lines_schema, folders, handle, files_per_batch)

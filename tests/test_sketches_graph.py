@@ -86,6 +86,14 @@ def test_stratified_sample_bounds(spark, mid_dir):
             assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 3
     # Sampled rows are input rows, never more copies than the input holds.
     assert sample.exceptAll(ops).count() == 0
+    # The seed alone chooses them, however the join arranges the rows.
+    usual = sorted(map(str, sample.collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(str, sketches.stratified_sample(ops, seed=7).collect())) == usual
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not sketches.stratified_sample(ops, seed=8).exceptAll(sample).isEmpty()
 
 
 def test_velocity_bursts_brute_force(spark):
