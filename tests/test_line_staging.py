@@ -161,3 +161,13 @@ def test_reject_summary_counts_refused_lines(spark, odd_dir):
             want[key] = want.get(key, 0) + 1
     got = {tuple(r)[:3]: (r["rejected_lines"], r["share"]) for r in jobs.reject_summary(spark, odd_dir).collect()}
     assert got == {k: (n, pytest.approx(n / counted[k[0]])) for k, n in want.items()}
+
+
+def test_repeated_deliveries_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    texts = [line(f"op{i}", "2022-10-01") for i in range(30)]
+    once = [(b, ONE, c, i, dt.datetime(2022, 10, 5, b), t) for c, b in ((0, 1), (0, 2), (1, 3), (1, 4), (2, 5)) for i, t in enumerate(texts)]
+    changed = [(*r[:5], r[5] + "9") if r[0] == 4 and r[3] == 7 else r for r in once]
+    monkeypatch.setattr(lines, "LINES_AT_ONCE", 10)
+    found = lines.duplicate_deliveries(spark.createDataFrame(changed, SCHEMA))
+    assert ", 12), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["chunk_no"]: (r["deliveries"], r["identical"]) for r in found.collect()} == {0: (2, True), 1: (2, False)}
