@@ -15,12 +15,14 @@ from pyspark.sql.types import ArrayType, StructType
 from paymart.functions.columns import day_of, on_days
 from paymart.plans.maintenance import merge_by_key
 from paymart.schemas import TRANSACTIONS, TableSpec
+from paymart.sources import layout
 from paymart.sources.warehouse import Warehouse, scratch_copy
 
 KEY = "operation_id"
 VERSIONS = "operation_versions"
 STATE = "operation_state"
 STATUSES = "operation_statuses"
+_DAYS = ArrayType(StructType().add("day", "date").add("n", "long"))
 
 
 # --- current state -----------------------------------------------------------
@@ -31,21 +33,32 @@ def merge_distinct(wh: Warehouse, table: str, rows: DataFrame, days: list, spec:
     of the spec's time column (rows without a time in their own partition)."""
     wh.create(table, spec.schema)
     new = rows.select(*spec.columns).withColumn("p_day", day_of(spec.day_column))
-    stored = wh.scan(table).where(on_days("p_day", days))
-    wh.replace_days(table, stored.unionByName(new).distinct())
+    both = wh.scan(table).where(on_days("p_day", days)).unionByName(new)
+    sizes = {r["p_day"]: r["count"] for r in both.groupBy("p_day").count().collect()}
+    wh.replace_days(table, distinct_by_file(both, sizes), arranged=True)
 
 
-def latest_versions(rows: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
+def distinct_by_file(rows: DataFrame, sizes: dict) -> DataFrame:
+    """The distinct ``rows``, dealt into the files they are stored in. Equal rows belong to
+    the same file, so one shuffle does for both."""
+    if max(sizes.values(), default=0) <= layout.ROWS_PER_FILE:
+        return rows.repartition("p_day").distinct()
+    return rows.withColumn("file", layout.file_number(rows, "p_day", sizes, [KEY])).repartition("p_day", "file").distinct()
+
+
+def latest_states(rows: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
     """One row per operation_id, from its rows with the greatest time (or without
     any, if none has one). A column on which they differ is NULL and sets ``conflict``.
+    ``days`` are the numbers of versions by day.
 
-    ``rows`` can themselves be results of this function, beside single versions,
-    whose ``conflict`` is false: NULL differs from every value, so a column in
-    conflict stays NULL whatever is merged with it.
+    ``rows`` are single versions, whose ``conflict`` is false and ``n`` 1, and can
+    also be results of this function, whose ``n`` is 0 and whose ``days`` are those
+    to keep: NULL differs from every value, so a column in conflict stays NULL
+    whatever is merged with it. All rows of an id are brought together once.
     """
     t = spec.day_column
     others = [c for c in spec.columns if c not in (KEY, t)]
-    aggs = [F.count(F.lit(1)).alias("rows"), F.max("conflict").alias("conflict")]
+    aggs = [F.count(F.lit(1)).alias("rows"), F.max("conflict").alias("conflict"), F.sum("n").alias("n"), F.max("days").alias("days")]
     for c in others:
         aggs += [F.count(c).alias(f"known_{c}"), F.min(c).alias(f"least_{c}"), F.max(c).alias(f"most_{c}")]
     conflict, values = F.col("conflict"), []
@@ -55,8 +68,12 @@ def latest_versions(rows: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFram
         conflict = conflict | ~agree
         values.append(F.when(agree, F.col(f"least_{c}")).alias(c))
     # One row per time is left, so the greatest structure is that of the greatest time.
-    moments = rows.groupBy(KEY, t).agg(*aggs).select(KEY, F.struct(t, *values, conflict.alias("conflict")).alias("at"))
-    return moments.groupBy(KEY).agg(F.max("at").alias("at")).select(KEY, "at.*")
+    moments = rows.repartition(KEY).groupBy(KEY, t).agg(*aggs)
+    moments = moments.select(KEY, day_of(t).alias("day"), "n", "days", F.struct(t, *values, conflict.alias("conflict")).alias("at"))
+    by_day = moments.groupBy(KEY, "day").agg(F.sum("n").alias("n"), F.max("days").alias("days"), F.max("at").alias("at"))
+    counted = F.collect_list(F.when(F.col("n") > 0, F.struct("day", "n")))
+    latest = by_day.groupBy(KEY).agg(F.max("at").alias("at"), F.max("days").alias("kept"), counted.alias("counted"))
+    return latest.select(KEY, "at.*", F.when(F.col("kept").isNull(), F.col("counted")).otherwise(F.concat("kept", "counted")).alias("days"))
 
 
 def merge_operations(wh: Warehouse, operations: DataFrame, spec: TableSpec = TRANSACTIONS) -> None:
@@ -79,13 +96,11 @@ def merge_operations(wh: Warehouse, operations: DataFrame, spec: TableSpec = TRA
     if not first:
         ids = rows.select(KEY).distinct()
         touched, stored = (df.join(ids, KEY, "left_semi") for df in (touched, stored))
-    versions = touched.withColumn("conflict", F.lit(False)).select(*spec.columns, "conflict")
-    latest = latest_versions(versions.unionByName(stored.select(*versions.columns)), spec)
-    counts = touched.groupBy(KEY, "p_day").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.select(KEY, F.struct(F.col("p_day").alias("day"), "n").alias("d"))
-    kept = stored.select(KEY, F.explode("days").alias("d")).where(~on_days("d.day", days))
-    per_id = counts.union(kept).groupBy(KEY).agg(F.collect_list("d").alias("days"))
-    state = latest.join(per_id, KEY).withColumn("p_day", day_of(spec.day_column))
+    versions = touched.select(*spec.columns, F.lit(False).alias("conflict"), F.lit(1).alias("n"), F.lit(None).cast(_DAYS).alias("days"))
+    if not first:
+        kept = F.filter("days", lambda d: ~on_days(d["day"], days))
+        versions = versions.unionByName(stored.select(*spec.columns, "conflict", F.lit(0).alias("n"), kept.alias("days")))
+    state = latest_states(versions, spec).withColumn("p_day", day_of(spec.day_column))
     if first:
         wh.replace_days(STATE, state)
         return
@@ -94,8 +109,7 @@ def merge_operations(wh: Warehouse, operations: DataFrame, spec: TableSpec = TRA
 
 
 def _state_schema(spec: TableSpec) -> StructType:
-    days = ArrayType(StructType().add("day", "date").add("n", "long"))
-    return StructType([*spec.schema.fields]).add("conflict", "boolean").add("days", days)
+    return StructType([*spec.schema.fields]).add("conflict", "boolean").add("days", _DAYS)
 
 
 def current_state(wh: Warehouse, spec: TableSpec = TRANSACTIONS) -> DataFrame:

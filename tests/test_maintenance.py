@@ -203,3 +203,18 @@ def test_compacted_copy_after_a_stopped_run(spark, odd_dir, monkeypatch):
     assert copy.read().count() == ops.where("transaction_dt is not null").count()
     copy.update(ops.limit(0), dt.date(2023, 1, 1))
     assert copy.read().count() == 0
+
+
+def test_versions_and_states_shuffle_whole_rows_once(spark, small_dir, monkeypatch):
+    def exchanges(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    rows = tables.operations(spark, small_dir).withColumn("p_day", F.col("transaction_dt").cast("date"))
+    sizes = {r["p_day"]: r["count"] for r in rows.groupBy("p_day").count().collect()}
+    for most in (max(sizes.values()), 5):
+        monkeypatch.setattr(history.layout, "ROWS_PER_FILE", most)
+        found = history.distinct_by_file(rows, sizes)
+        assert exchanges(found) == 1
+        assert found.count() == rows.distinct().count()
+    versions = rows.selectExpr(*TRANSACTIONS.columns, "false AS conflict", "1 AS n", "CAST(NULL AS ARRAY<STRUCT<day: DATE, n: BIGINT>>) AS days")
+    assert exchanges(history.latest_states(versions)) == 1
