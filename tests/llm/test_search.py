@@ -82,3 +82,10 @@ def test_odd_rows(spark):
     every = search.top_documents(docs, F.lit(True), 3).collect()
     assert {r["query_id"] for r in every} == {1, 5, 6, 7, -8, None}
     assert search.top_documents(no_documents(spark), F.lit(True)).count() == 0
+
+
+def test_shards_and_queries_meet_without_copies(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_WORDS", 20)
+    found = search.top_documents(documents(spark, [(i, f"one two w{i}") for i in range(60)]), F.col("doc_id") % 50 == 0)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "sequence(" not in plan
