@@ -77,6 +77,20 @@ def test_skipped_blocks_hold_no_better_document():
     assert {d for d, _ in found} == {0, 5001}
 
 
+def test_blocks_below_the_best_documents_are_not_scored(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    monkeypatch.setattr(search, "COMMON_WORDS", 1)
+    shard = search.Shard(pa.array(["Rare common"] * 10 + ["common"] * 5000), 1.0)
+    rare = int(np.argmin(np.diff(shard.entries)))
+    others = np.setdiff1d(np.arange(shard.n_blocks), np.flatnonzero(shard.texts < 10) // search.BLOCK_DOCS)
+    shard.rough[others] = np.nan
+    found = shard.best(shard.words[[rare, 1 - rare]], np.array([1.0, 1.2]), np.arange(5010), 10)
+    assert len(others) > 70 and [d for d, _ in found] == list(range(10))
+    assert found[0][1] == pytest.approx(2.2 * 2.2 / (1 + search.K1 * (1 - search.B + search.B * 2)))
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     every = search.top_documents(docs, F.lit(True), 3).collect()
